@@ -1,0 +1,20 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    The small side is counted first; above ``limit`` rows the join is left to
+    a shuffle join (with AQE's skew handling) instead.
+    """
+    if small.count() <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
