@@ -8,7 +8,6 @@ from pluvio.operators import stations as S
 from pluvio.sources import tables as T
 
 STALE_AS_OF = "2026-12-31 00:00:00"
-WEATHER_BASE_URL = "http://weather.invalid/data/2.5/weather"
 
 
 def station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,11 +18,6 @@ def station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 STATION_TABLE_SQL = "SELECT city, name, country FROM stations WHERE active"
 
 
-def station_requests(spark: SparkSession, tables_dir: str, base_url: str = WEATHER_BASE_URL) -> DataFrame:
-    """Metric-units weather request address per active station, without the access key."""
-    return S.station_requests(T.stations(spark, tables_dir), base_url)
-
-
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day: readings, clock hours with a reading and coverage."""
     return S.station_coverage(T.readings(spark, tables_dir))
