@@ -16,6 +16,7 @@ from pluvio.functions.columns import (
     interval_start_hour,
     iso_z,
     offset_text,
+    partition_of,
     round2_exact_binary,
     round2_half_away,
     run_name,
@@ -43,6 +44,7 @@ __all__ = [
     "landed_reason",
     "observation_fields",
     "offset_text",
+    "partition_of",
     "round2_exact_binary",
     "round2_half_away",
     "run_name",

@@ -32,6 +32,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.to_date(col_(ts))
 
 
+def partition_of(ts: Column | str, grain: str = "month") -> Column:
+    """Storage partition of an instant or date: its UTC day or the first day of its month."""
+    d = F.to_date(col_(ts))
+    return d if grain == "day" else F.trunc(d, grain)
+
+
 def day_start(day: Column | str) -> Column:
     """Midnight UTC at the start of a date, as a timestamp."""
     return F.to_timestamp(col_(day))

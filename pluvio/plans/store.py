@@ -2,12 +2,12 @@
 
 Layout under one root folder (on storage every executor can reach):
 
-- ``readings/batch=<id>/day=<date>/``: readings appended by loads.  A batch
+- ``readings/batch=<id>/part=<date>/``: readings appended by loads.  A batch
   folder is written whole by one job and is visible only once its id is
   recorded in ``readings_log``; a rerun of an unrecorded batch overwrites
   the same folder, so a retried load never writes a row twice.
 - ``readings_log``: one row per committed batch.
-- ``hourly/version=<n>/day=<date>/``: published versions of the hourly
+- ``hourly/version=<n>/part=<date>/``: published versions of the hourly
   table; ``hourly_log`` records each published version.  Readers take the
   highest recorded version, so a publish switches them from one complete
   version to the next; older versions stay readable.
@@ -16,6 +16,11 @@ Layout under one root folder (on storage every executor can reach):
 
 The readings a store serves are the base table it was opened on plus its
 committed batches.
+
+Tables are partitioned by event time at a chosen grain (``month`` by
+default, ``day`` for very large stations networks): a partition should hold
+enough rows to make files of a useful size, and day-level rewrites replace
+the touched partitions while keeping every other day's rows.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions import utc_day
+from pluvio.functions import partition_of, utc_day
 from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
@@ -48,10 +53,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class TableStore:
     """Readings batches, hourly versions, validation results and quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str, base_readings: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base_readings: DataFrame | None = None,
+        grain: str = "month",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base_readings
+        self.grain = grain
 
     # -- paths -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -82,7 +94,7 @@ class TableStore:
     def appended_readings(self, exclude_batch: str | None = None) -> DataFrame:
         """Rows of committed batches (optionally leaving one batch out)."""
         rows = read_or_empty(
-            self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, day DATE"
+            self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, part DATE"
         )
         done = self.committed_batches().select("batch")
         if exclude_batch is not None:
@@ -106,11 +118,11 @@ class TableStore:
         """Write one batch folder whole (replacing an unrecorded earlier attempt)."""
         (
             rows.select(*READINGS_COLUMNS)
-            .withColumn("day", utc_day("record_ts"))
-            .repartition("day")
+            .withColumn("part", partition_of("record_ts", self.grain))
+            .repartition("part")
             .sortWithinPartitions("city", "record_ts")
             .write.mode("overwrite")
-            .partitionBy("day")
+            .partitionBy("part")
             .parquet(f"{self.path('readings')}/batch={batch}")
         )
 
@@ -122,7 +134,7 @@ class TableStore:
 
     def batch_rows(self, batch: str) -> DataFrame:
         return read_or_empty(
-            self.spark, f"{self.path('readings')}/batch={batch}", READINGS_SCHEMA + ", day DATE"
+            self.spark, f"{self.path('readings')}/batch={batch}", READINGS_SCHEMA + ", part DATE"
         ).select(*READINGS_COLUMNS)
 
     # -- hourly ----------------------------------------------------------
@@ -135,15 +147,16 @@ class TableStore:
         value = self.hourly_versions().agg(F.max("version")).first()[0]
         return None if value is None else int(value)
 
-    def hourly(self, version: int | None = None) -> DataFrame:
+    def hourly(self, version: int | None = None, with_part: bool = False) -> DataFrame:
         """The published hourly table (the latest version unless one is named)."""
         if version is None:
             version = self.current_version()
+        cols = HOURLY_COLUMNS + (["part"] if with_part else [])
         if version is None:
-            return self.spark.createDataFrame([], HOURLY_SCHEMA)
+            return self.spark.createDataFrame([], HOURLY_SCHEMA + ", part DATE").select(*cols)
         return read_or_empty(
-            self.spark, f"{self.path('hourly')}/version={version}", HOURLY_SCHEMA + ", day DATE"
-        ).select(*HOURLY_COLUMNS)
+            self.spark, f"{self.path('hourly')}/version={version}", HOURLY_SCHEMA + ", part DATE"
+        ).select(*cols)
 
     def publish_hourly(self, hourly: DataFrame) -> int:
         """Write a new complete version beside the old ones, then switch readers to it.
@@ -156,11 +169,11 @@ class TableStore:
         target = f"{self.path('hourly')}/version={version}"
         (
             hourly.select(*HOURLY_COLUMNS)
-            .withColumn("day", utc_day("hour_ts"))
-            .repartition("day")
+            .withColumn("part", partition_of("hour_ts", self.grain))
+            .repartition("part")
             .sortWithinPartitions("city", "hour_ts")
             .write.mode("overwrite")
-            .partitionBy("day")
+            .partitionBy("part")
             .parquet(target)
         )
         rows = self.spark.read.parquet(target).count()
@@ -173,25 +186,35 @@ class TableStore:
     def replace_hourly_days(self, rows: DataFrame, days: DataFrame) -> int:
         """Replace the given days of the current hourly version, keeping all others.
 
-        The new rows are staged first, then written over only their own day
+        The partitions holding a touched day are rebuilt from their untouched
+        days' rows plus the new rows, staged, and written over only those
         partitions (dynamic partition overwrite).  With no version yet, the
-        rows become version 1.
+        rows become version 1.  ``days`` is one row per calendar day, bounded
+        by the time span, and is broadcast.
         """
         version = self.current_version()
         if version is None:
             return self.publish_hourly(rows)
+        day_list = F.broadcast(days.select("day").distinct())
+        parts = day_list.select(partition_of("day", self.grain).alias("part")).distinct()
+        old = self.hourly(version, with_part=True).join(F.broadcast(parts), "part", "left_semi")
+        kept = old.withColumn("day", utc_day("hour_ts")).join(day_list, "day", "left_anti").drop("day")
+        fresh = (
+            rows.select(*HOURLY_COLUMNS)
+            .withColumn("day", utc_day("hour_ts"))
+            .join(day_list, "day", "left_semi")
+            .drop("day")
+            .withColumn("part", partition_of("hour_ts", self.grain))
+        )
         stage = f"{self.root}/staging/hourly-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-        rows.select(*HOURLY_COLUMNS).withColumn("day", utc_day("hour_ts")).join(
-            F.broadcast(days.select("day")), "day", "left_semi"
-        ).write.mode("overwrite").parquet(stage)
+        kept.unionByName(fresh).write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (
-            staged.select(*HOURLY_COLUMNS, "day")
-            .repartition("day")
+            staged.repartition("part")
             .sortWithinPartitions("city", "hour_ts")
             .write.mode("overwrite")
-            .partitionBy("day")
+            .partitionBy("part")
             .parquet(f"{self.path('hourly')}/version={version}")
         )
         return version

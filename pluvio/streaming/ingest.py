@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pluvio.functions import utc_day
+from pluvio.functions import partition_of, utc_day
 from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators import quality as Q
@@ -95,12 +95,12 @@ class LandingLoader:
         if ok:
             passed = self.gate_log().where("success").agg(F.max("batch")).first()[0]
             loaded = read_or_empty(
-                spark, self.store.path("readings"), "batch STRING, day DATE, city STRING"
+                spark, self.store.path("readings"), "record_ts TIMESTAMP, batch STRING, part DATE"
             )
             since = loaded.where(F.col("batch") <= name)
             if passed is not None:
                 since = since.where(F.col("batch") > passed)
-            days = since.select("day").distinct()
+            days = since.select(utc_day("record_ts").alias("day")).distinct()
             self.store.replace_hourly_days(H.refresh_rows_for_days(readings, days), days)
         spark.createDataFrame([(name, as_of, ok, int(failed))], GATE_LOG_SCHEMA).write.mode(
             "append"
@@ -169,7 +169,7 @@ class ObservationLoader:
         new = I.unseen(firsts, stored).select(
             *I.KEY, F.col("rainfall_mm").cast("decimal(6,2)").alias("rainfall_mm"), "response_id"
         )
-        new.withColumn("day", utc_day("record_ts")).write.mode("overwrite").partitionBy("day").parquet(
+        new.withColumn("part", partition_of("record_ts")).write.mode("overwrite").partitionBy("part").parquet(
             f"{self.store.path('observations')}/batch={name}"
         )
         self.store.commit_batch(name, 0)
@@ -181,7 +181,7 @@ OBSERVATIONS_SCHEMA = "city STRING, record_ts TIMESTAMP, rainfall_mm DECIMAL(6,2
 def observations(store: TableStore, exclude_batch: str | None = None) -> DataFrame:
     """Readings loaded from streamed answers, from recorded batches only."""
     rows = read_or_empty(
-        store.spark, store.path("observations"), OBSERVATIONS_SCHEMA + ", batch STRING, day DATE"
+        store.spark, store.path("observations"), OBSERVATIONS_SCHEMA + ", batch STRING, part DATE"
     )
     done = store.committed_batches().select("batch")
     if exclude_batch is not None:

@@ -8,10 +8,11 @@ reading never replaces a newer latest value.
 
 Each micro-batch emits the keys it changed (update mode); ``foreachBatch``
 upserts them into a result table.  Hourly and daily tables are partitioned
-by day and only the touched days are rewritten (dynamic partition
-overwrite), so the cost of a micro-batch follows the days it touches, not
-the size of the table.  Rewriting a day from (old rows minus updated keys)
-plus updates gives the same day when a micro-batch is replayed.
+by month and only the touched months are rewritten (dynamic partition
+overwrite), so the cost of a micro-batch follows the partitions (months)
+it touches, not the size of the table.  Rewriting a partition from (old rows
+minus updated keys) plus updates gives the same partition when a
+micro-batch is replayed.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pluvio.functions import hour_start, utc_day
+from pluvio.functions import hour_start, partition_of, utc_day
 from pluvio.plans.store import read_or_empty
 
-HOURLY_SCHEMA = "city STRING, hour_ts TIMESTAMP, rainfall_mm DECIMAL(6,2), day DATE"
-DAILY_SCHEMA = "city STRING, total_mm DECIMAL(16,2), hours INT, day DATE"
+HOURLY_SCHEMA = "city STRING, hour_ts TIMESTAMP, rainfall_mm DECIMAL(6,2), part DATE"
+DAILY_SCHEMA = "city STRING, day DATE, total_mm DECIMAL(16,2), hours INT, part DATE"
 LATEST_SCHEMA = "city STRING, latest_ts TIMESTAMP, latest_mm DECIMAL(6,2)"
 
 
@@ -43,12 +44,12 @@ def latest_updates(readings: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite_days(spark: SparkSession, path: str, rows: DataFrame, stage: str) -> None:
-    """Stage rows, then overwrite only their day partitions of the table at ``path``."""
+def _rewrite_parts(spark: SparkSession, path: str, rows: DataFrame, stage: str) -> None:
+    """Stage rows, then overwrite only their partitions of the table at ``path``."""
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    staged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
 class HourlyUpserter:
@@ -75,22 +76,25 @@ class HourlyUpserter:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         stage = f"{self.root}/staging/{batch_id:010d}"
-        updates.withColumn("day", utc_day("hour_ts")).write.mode("overwrite").parquet(f"{stage}/updates")
+        updates.withColumn("part", partition_of("hour_ts")).write.mode("overwrite").parquet(
+            f"{stage}/updates"
+        )
         changed = self.spark.read.parquet(f"{stage}/updates")
         if changed.isEmpty():
             return
-        days = changed.select("day").distinct()
-        old = self.hourly().join(F.broadcast(days), "day", "left_semi")
+        # One row per touched month: bounded by the calendar span.
+        parts = F.broadcast(changed.select("part").distinct())
+        old = self.hourly().join(parts, "part", "left_semi")
         kept = old.join(changed.select("city", "hour_ts"), ["city", "hour_ts"], "left_anti")
-        merged = kept.unionByName(changed.select("city", "hour_ts", "rainfall_mm", "day"))
-        _rewrite_days(self.spark, self.hourly_path, merged, f"{stage}/hourly")
+        merged = kept.unionByName(changed.select("city", "hour_ts", "rainfall_mm", "part"))
+        _rewrite_parts(self.spark, self.hourly_path, merged, f"{stage}/hourly")
         if self.with_daily:
-            fresh = self.hourly().join(F.broadcast(days), "day", "left_semi")
-            totals = fresh.groupBy("city", "day").agg(
+            fresh = self.hourly().join(parts, "part", "left_semi")
+            totals = fresh.groupBy("city", utc_day("hour_ts").alias("day"), "part").agg(
                 F.sum("rainfall_mm").cast("decimal(16,2)").alias("total_mm"),
                 F.count(F.lit(1)).cast("int").alias("hours"),
             )
-            _rewrite_days(self.spark, self.daily_path, totals, f"{stage}/daily")
+            _rewrite_parts(self.spark, self.daily_path, totals, f"{stage}/daily")
 
 
 class LatestUpserter:
