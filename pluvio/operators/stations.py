@@ -44,20 +44,35 @@ def ingestion_lag(readings: DataFrame, late_after_s: int = 3600) -> DataFrame:
 def reading_gaps(readings: DataFrame, min_gap_s: int = 3600) -> DataFrame:
     """Outages: consecutive readings of a station more than ``min_gap_s`` apart.
 
-    ``lead`` over a window partitioned by station.  The window sorts each
-    station's readings in one task; a station's own history is the unit of
-    this question, and AQE keeps other stations off that task.
+    No task sorts a station's whole history.  Consecutive pairs are found
+    within each (station, UTC day) -- a window whose size is one station-day
+    of readings -- and across days through one (first, last) row per
+    station and day, whose window follows the calendar span.  Together they
+    are exactly the consecutive pairs of each station's full sequence.
     """
-    w = Window.partitionBy("city").orderBy("record_ts")
-    nxt = readings.where(F.col("record_ts").isNotNull()).select(
+    r = readings.where(F.col("record_ts").isNotNull()).select(
+        "city", "record_ts", utc_day("record_ts").alias("day")
+    )
+    in_day = Window.partitionBy("city", "day").orderBy("record_ts")
+    within = r.select(
         "city",
         F.col("record_ts").alias("gap_start"),
-        F.lead("record_ts").over(w).alias("gap_end"),
+        F.lead("record_ts").over(in_day).alias("gap_end"),
+    )
+    days = r.groupBy("city", "day").agg(
+        F.min("record_ts").alias("first_ts"), F.max("record_ts").alias("last_ts")
     )
+    by_day = Window.partitionBy("city").orderBy("day")
+    across = days.select(
+        "city",
+        F.col("last_ts").alias("gap_start"),
+        F.lead("first_ts").over(by_day).alias("gap_end"),
+    )
+    pairs = within.unionByName(across).where(F.col("gap_end").isNotNull())
     gap = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
-    return nxt.where(F.col("gap_end").isNotNull()).select(
-        "city", "gap_start", "gap_end", gap.cast("bigint").alias("gap_s")
-    ).where(F.col("gap_s") > min_gap_s)
+    return pairs.select("city", "gap_start", "gap_end", gap.cast("bigint").alias("gap_s")).where(
+        F.col("gap_s") > min_gap_s
+    )
 
 
 def orphan_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The raw landing zone: cleaned readings kept as JSON records for audit.
 
-Records are JSON Lines partitioned by UTC event day, one object per line
+Records are JSON Lines partitioned by UTC event month, one object per line
 with the file-name key ``raw_name`` beside the reading.  A name is the
 lower-cased display name and the epoch seconds, so same-named stations in
 different countries share names; before a write, the latest record per
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions import offset_text, utc_day
+from pluvio.functions import offset_text, partition_of
 from pluvio.functions.records import RECORD_TS_FORMAT
 
 # Declared schema of a landed record; it covers both record shapes.
@@ -35,7 +35,7 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     """Write ``[raw_name, city, record_ts, rainfall_mm]`` records as JSON Lines.
 
     ``record_ts`` is written as offset text (``2026-12-20 10:05:31+00:00``).
-    Partitioned by UTC event day so loaders can read one day at a time.
+    Partitioned by UTC event month so loaders can read a period at a time.
     """
     (
         records.select(
@@ -43,12 +43,12 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
             "city",
             offset_text("record_ts").alias("record_ts"),
             "rainfall_mm",
-            utc_day("record_ts").alias("day"),
+            partition_of("record_ts").alias("part"),
         )
-        .repartition("day")
+        .repartition("part")
         .sortWithinPartitions("raw_name")
         .write.mode("overwrite")
-        .partitionBy("day")
+        .partitionBy("part")
         .json(path)
     )
 
