@@ -252,3 +252,39 @@ def live_rain_panel(readings: DataFrame) -> DataFrame:
     return latest_reading(readings).select(
         "city", "latest_ts", "latest_mm", amount_text("latest_mm").alias("latest_text")
     ).orderBy("city")
+
+
+def filter_station(df: DataFrame, city: str) -> DataFrame:
+    """Rows of one station: exact, case-sensitive match on the station key."""
+    return df.where(F.col("city") == F.lit(city))
+
+
+def list_stations(readings: DataFrame) -> DataFrame:
+    """Distinct station keys of the readings table, ascending in byte order."""
+    return station_keys(readings).orderBy("city")
+
+
+def ordered_series(df: DataFrame, *keys: str) -> DataFrame:
+    """A result in ascending order of the given keys (station, then day or hour)."""
+    return df.orderBy(*keys)
+
+
+def hour_intervals(hourly: DataFrame) -> DataFrame:
+    """Hourly values labelled with the hour each covers: ``start_hour`` -> ``end_hour``.
+
+    A value covers the hour ending at ``hour_ts``; the 00:00 value is
+    labelled 23 -> 0 and still belongs to the day that starts at 00:00.
+    """
+    from pluvio.functions import interval_end_hour, interval_start_hour
+
+    return hourly.select(
+        "*",
+        interval_start_hour("hour_ts").cast("int").alias("start_hour"),
+        interval_end_hour("hour_ts").cast("int").alias("end_hour"),
+    )
+
+
+def amount_display(x) -> "F.Column":
+    """Display text of an amount: two decimals, or an en dash when there is no reading."""
+    c = F.col(x) if isinstance(x, str) else x
+    return F.coalesce(amount_text(c), F.lit("–"))

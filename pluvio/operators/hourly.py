@@ -149,3 +149,29 @@ def pending_refresh_days(readings: DataFrame, last_publish) -> DataFrame:
         .groupBy(utc_day("record_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("loaded"), F.count_distinct("city").alias("cities"))
     )
+
+
+def default_range(as_of=None, days: int = 30) -> tuple:
+    """The default dashboard range: ``days`` before the as-of date up to that date, both included.
+
+    With the end included this spans ``days + 1`` calendar days.
+    """
+    import datetime as dt
+
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc)
+    elif isinstance(as_of, str):
+        as_of = dt.datetime.fromisoformat(as_of)
+    end = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    return end - dt.timedelta(days=days), end
+
+
+def filter_date_range(hourly: DataFrame, start=None, end=None, as_of=None, ts_col: str = "hour_ts") -> DataFrame:
+    """Keep ``start`` 00:00 up to, not including, ``end`` + 1 day (both dates included).
+
+    Without bounds, the range is the 30 days before ``as_of`` (default: today,
+    UTC) up to ``as_of``'s date.
+    """
+    if start is None or end is None:
+        start, end = default_range(as_of)
+    return in_date_range(hourly, start, end, ts_col)

@@ -246,3 +246,12 @@ def as_timestamp(value) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
     return dt.datetime.fromisoformat(str(value)).replace(tzinfo=dt.timezone.utc)
+
+
+def gate_decision(results: DataFrame) -> DataFrame:
+    """``[success, evaluated, failed]``: whether every rule of a run passed."""
+    return results.agg(
+        F.coalesce(F.bool_and("success"), F.lit(True)).alias("success"),
+        F.count(F.lit(1)).alias("evaluated"),
+        F.count_if(~F.col("success")).alias("failed"),
+    )

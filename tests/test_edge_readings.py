@@ -178,3 +178,25 @@ def test_schema_check_rejects_bad_batches(spark, row):
 def test_schema_check_rejects_empty_batch(spark):
     with pytest.raises(I.EmptyBatch):
         I.enforce_schema(spark.createDataFrame([], "city string, record_ts timestamp, rainfall_mm double"))
+
+
+def test_small_user_operators(spark, readings):
+    import datetime as _dt
+
+    assert [r.city for r in D.list_stations(readings).collect()] == ["A,XX", "B,YY", "C,ZZ"]
+    assert D.filter_station(readings, "a,xx").count() == 0
+    assert D.filter_station(readings, "A,XX").count() == 7
+    start, end = H.default_range("2025-03-31 08:00:00")
+    assert (start, end) == (_dt.date(2025, 3, 1), _dt.date(2025, 3, 31))
+    in_range = H.filter_date_range(H.hourly_first_reading(readings), as_of="2025-03-31 08:00:00")
+    assert in_range.count() == 8
+    labelled = D.hour_intervals(H.hourly_for_day(readings, "2025-03-01").where("city = 'A,XX'"))
+    assert sorted((r.start_hour, r.end_hour) for r in labelled.collect()) == [(22, 23), (23, 0)]
+    shown = spark.createDataFrame([("1.5",), (None,)], "x string").select(
+        D.amount_display(F.col("x").cast("decimal(6,2)"))
+    )
+    assert [r[0] for r in shown.collect()] == ["1.50", "–"]
+    results = Q.validate(Q.trailing_window(readings, "2025-03-06 07:00:01"), Q.DEFAULT_RULES)
+    assert Q.gate_decision(results).first().success is True
+    results = Q.validate(Q.trailing_window(readings, "2025-03-05 12:00:00"), Q.DEFAULT_RULES)
+    assert Q.gate_decision(results).first().success is False
