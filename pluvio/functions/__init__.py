@@ -23,9 +23,17 @@ from pluvio.functions.columns import (
     to_amount,
     utc_day,
 )
-from pluvio.functions.records import landed_fields, landed_reason, observation_fields
+from pluvio.functions.records import (
+    PARSED_BODY,
+    landed_fields,
+    landed_reason,
+    observation_fields,
+    with_parsed,
+)
 
 __all__ = [
+    "PARSED_BODY",
+    "with_parsed",
     "AMOUNT_LIMIT",
     "AMOUNT_TYPE",
     "amount_text",

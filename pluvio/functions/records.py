@@ -60,8 +60,8 @@ def as_double(v: Column) -> Column:
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def landed_fields(body: Column | str) -> dict[str, Column]:
-    """Columns of one landed raw record, either shape.
+def landed_fields(v: Column) -> dict[str, Column]:
+    """Columns of one landed raw record, either shape, from its parsed body ``v``.
 
     - ``parsed``: the body is a JSON object.
     - ``city``: its ``"city"`` string, as written.
@@ -70,8 +70,12 @@ def landed_fields(body: Column | str) -> dict[str, Column]:
     - ``rainfall_mm``: the ``"rainfall_mm"`` number, null when absent, null
       or not a number.
     - ``shape``: ``legacy`` when ``"timestamp"`` is present, else ``current``.
+
+    ``v`` is a column holding ``parse_body(body)``, selected in a projection
+    of its own (see :func:`with_parsed`) so that the text is parsed once and
+    every field reads the same value.  Fields of a body that is not an
+    object come out null on their own.
     """
-    v = parse_body(body)
     parsed = is_object(v)
     city_v = field(v, "$.city")
     ts_text = F.try_variant_get(v, "$.record_ts", "string")
@@ -80,18 +84,30 @@ def landed_fields(body: Column | str) -> dict[str, Column]:
     record_ts = F.coalesce(
         F.try_to_timestamp(ts_text, F.lit(RECORD_TS_FORMAT)), F.timestamp_seconds(epoch)
     )
-    rain = as_double(field(v, "$.rainfall_mm"))
-    shape = F.when(epoch_v.isNotNull(), F.lit("legacy")).otherwise(F.lit("current"))
+    shape = F.when(parsed, F.when(epoch_v.isNotNull(), F.lit("legacy")).otherwise(F.lit("current")))
     city = F.when(kind(city_v) == "STRING", F.try_variant_get(city_v, "$", "string"))
     return {
         "parsed": parsed,
-        "shape": F.when(parsed, shape),
-        "city": F.when(parsed, city),
-        "record_ts": F.when(parsed, record_ts),
-        "rainfall_mm": F.when(parsed, rain),
+        "shape": shape,
+        "city": city,
+        "record_ts": record_ts,
+        "rainfall_mm": as_double(field(v, "$.rainfall_mm")),
     }
 
 
+PARSED_BODY = "_parsed_body"
+
+
+def with_parsed(df, body: str = "body"):
+    """``df`` plus the body parsed once into a VARIANT column ``_parsed_body``.
+
+    The optimizer does not inline an expensive expression that later
+    expressions reference many times, so the parse stays in this projection
+    and each field extraction reads its result.
+    """
+    return df.withColumn(PARSED_BODY, parse_body(body))
+
+
 def landed_reason(
     parsed: Column | str,
     city: Column | str,
@@ -115,8 +131,8 @@ def landed_reason(
     )
 
 
-def observation_fields(body: Column | str) -> dict[str, Column]:
-    """Fields of a weather-API answer body used by the loader.
+def observation_fields(v: Column) -> dict[str, Column]:
+    """Fields of a weather-API answer used by the loader, from its parsed body ``v``.
 
     - ``is_object``, ``has_dt``: the body is a JSON object with a ``"dt"``.
     - ``dt``: observation epoch seconds.
@@ -124,7 +140,6 @@ def observation_fields(body: Column | str) -> dict[str, Column]:
     - ``rain_1h_present``: ``"rain"`` holds a ``"1h"`` key (any value).
     - ``rain_1h``: that value when it is a number, else null.
     """
-    v = parse_body(body)
     obj = is_object(v)
     dt_v = field(v, "$.dt")
     rain_v = field(v, "$.rain")

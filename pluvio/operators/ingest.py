@@ -19,7 +19,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import cycle_start, landed_fields, landed_reason, to_amount
+from pluvio.sources.tables import spread
+from pluvio.functions import (
+    PARSED_BODY,
+    cycle_start,
+    landed_fields,
+    landed_reason,
+    to_amount,
+    with_parsed,
+)
 
 KEY = ["city", "record_ts"]
 
@@ -45,9 +53,18 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     ``[raw_name, modified_ts, body, parsed, shape, city, record_ts,
     rainfall_mm, reason]``; ``reason`` is null for a good record.  Both record
     shapes are read with declared field types; nothing is inferred.
+
+    Each body is parsed once.  The fields leave the parsing step through a
+    one-row ``inline`` generator: the optimizer cannot push a filter on them
+    (such as ``reason IS NULL``) below a generator, so such a filter runs on
+    the parsed fields instead of being rewritten onto the raw text, where
+    every condition would parse the body again.
     """
-    fields = landed_fields("body")
-    parsed = landed.select("raw_name", "modified_ts", "body", *[c.alias(n) for n, c in fields.items()])
+    fields = landed_fields(F.col(PARSED_BODY))
+    record = F.struct(*[c.alias(n) for n, c in fields.items()])
+    parsed = with_parsed(spread(landed)).select(
+        "raw_name", "modified_ts", "body", F.inline(F.array(record))
+    )
     return parsed.withColumn(
         "reason", landed_reason("parsed", "city", "record_ts", "rainfall_mm")
     )

@@ -62,3 +62,19 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, RULE_SUITE)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over all cores before CPU-heavy per-row work.
+
+    A table stored as one large file with one row group scans as a single
+    task.  When the input has fewer partitions than the cluster has cores,
+    its rows are dealt round-robin over that many partitions (Spark sorts
+    before such a repartition, so a retried task sees the same rows); an
+    input already split into enough partitions is left alone, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -15,7 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import display_name, iso_z, observation_fields, round2_exact_binary
+from pluvio.sources.tables import spread
+from pluvio.functions import (
+    PARSED_BODY,
+    display_name,
+    iso_z,
+    observation_fields,
+    round2_exact_binary,
+    with_parsed,
+)
 
 # A transport sends one GET and returns (HTTP status, body text).
 Transport = Callable[[str, float], tuple[int, str | None]]
@@ -28,7 +36,7 @@ def observation_checks(responses: DataFrame) -> DataFrame:
     usable answer): ``http_error``, ``no_body``, ``not_json``, ``no_dt``,
     ``rain_null``, ``rain_1h_invalid``.
     """
-    f = observation_fields("body")
+    f = observation_fields(F.col(PARSED_BODY))
     problem = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("body").isNull(), F.lit("no_body"))
@@ -37,13 +45,16 @@ def observation_checks(responses: DataFrame) -> DataFrame:
         .when(f["rain_null"], F.lit("rain_null"))
         .when(f["rain_1h_present"] & f["rain_1h"].isNull(), F.lit("rain_1h_invalid"))
     )
-    return responses.select(
-        "*",
+    record = F.struct(
         f["dt"].alias("dt"),
         f["rain_1h"].alias("rain_1h"),
         f["rain_1h_present"].alias("rain_1h_present"),
         problem.alias("problem"),
     )
+    # The fields leave through a one-row generator so that filters on them
+    # are not pushed back onto the raw text (see ``parse_landed``).
+    cols = [F.col(c) for c in responses.columns]
+    return with_parsed(spread(responses)).select(*cols, F.inline(F.array(record)))
 
 
 def parse_observations(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pluvio.functions import (
+    PARSED_BODY,
     amount_text,
     calendar,
     chart_ceiling,
@@ -20,6 +21,7 @@ from pluvio.functions import (
     landed_reason,
     round2_exact_binary,
     round2_half_away,
+    with_parsed,
 )
 
 
@@ -116,8 +118,8 @@ BODIES = [
 
 
 def test_landed_record_parsing(spark):
-    df = spark.createDataFrame([(b,) for b, _ in BODIES], "body string")
-    f = landed_fields("body")
+    df = with_parsed(spark.createDataFrame([(b,) for b, _ in BODIES], "body string"))
+    f = landed_fields(F.col(PARSED_BODY))
     cols = [f[k].alias(k) for k in ("parsed", "shape", "city", "record_ts", "rainfall_mm")]
     parsed = df.select(*cols)
     got = parsed.select("*", landed_reason("parsed", "city", "record_ts", "rainfall_mm").alias("r"))
