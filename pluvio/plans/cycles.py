@@ -44,6 +44,7 @@ from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators.quality import Rule
 from pluvio.plans.joins import join_bounded
+from pluvio.plans.load import stored_in_span
 from pluvio.plans.store import READINGS_COLUMNS, TableStore, read_or_empty
 
 CYCLES_LOG_SCHEMA = (
@@ -200,7 +201,7 @@ def run_cycles(
     outcomes = spark.read.parquet(f"{stage}/outcomes")
 
     stored = store.readings(exclude_batch=batch)
-    inserted = cycle_inserts(rows, outcomes, stored)
+    inserted = cycle_inserts(rows, outcomes, stored_in_span(stored, rows))
     inserted.write.mode("overwrite").parquet(f"{stage}/inserted")
     inserted = spark.read.parquet(f"{stage}/inserted")
 

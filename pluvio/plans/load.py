@@ -13,6 +13,19 @@ from pluvio.operators import ingest as I
 from pluvio.plans.store import TableStore
 
 
+def stored_in_span(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored readings within the event-time span of ``rows`` (for key lookups).
+
+    Only stored keys inside the incoming span can collide with it, so the
+    stored side of the anti join is cut to that span: a plain range on
+    ``record_ts`` that the Parquet scan uses to skip row groups and files.
+    """
+    lo, hi = rows.agg(F.min("record_ts"), F.max("record_ts")).first()
+    if lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("record_ts").between(F.lit(lo), F.lit(hi)))
+
+
 @dataclass
 class LoadResult:
     """Outcome of one load: the inserted rows (read back) and the counts."""
@@ -52,8 +65,9 @@ def load_raw_zone(
     I.parse_landed(landed).write.mode("overwrite").parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
     store.quarantine(I.bad_records(parsed), batch)
-    stored = store.readings(exclude_batch=batch)
-    insert = I.insert_batch(I.good_records(parsed), stored)
+    good = I.good_records(parsed)
+    stored = stored_in_span(store.readings(exclude_batch=batch), good)
+    insert = I.insert_batch(good, stored)
     insert.write.mode("overwrite").parquet(f"{folder}/insert")
     insert = spark.read.parquet(f"{folder}/insert")
     n = insert.count()

@@ -26,6 +26,7 @@ from pluvio.functions import partition_of, utc_day
 from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators import quality as Q
+from pluvio.plans.load import stored_in_span
 from pluvio.plans.store import TableStore, read_or_empty
 from pluvio.sources.tables import API_RESPONSES_SCHEMA, LANDED_SCHEMA
 from pluvio.sources import weather_api as W
@@ -67,7 +68,8 @@ class LandingLoader:
             return  # empty micro-batch
         parsed = I.parse_landed(rows)
         stored = self.store.readings(exclude_batch=name)
-        insert = I.insert_batch(I.good_records(parsed), stored)
+        good = I.good_records(parsed)
+        insert = I.insert_batch(good, stored_in_span(stored, good))
         insert.write.mode("overwrite").parquet(f"{stage}/insert")
         insert = spark.read.parquet(f"{stage}/insert")
         n = insert.count()
