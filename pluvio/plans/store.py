@@ -209,11 +209,11 @@ class TableStore:
         stage = f"{self.root}/staging/hourly-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
         kept.unionByName(fresh).write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (
             staged.repartition("part")
             .sortWithinPartitions("city", "hour_ts")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("part")
             .parquet(f"{self.path('hourly')}/version={version}")
         )

@@ -48,8 +48,13 @@ def _rewrite_parts(spark: SparkSession, path: str, rows: DataFrame, stage: str)
     """Stage rows, then overwrite only their partitions of the table at ``path``."""
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    (
+        staged.repartition("part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(path)
+    )
 
 
 class HourlyUpserter:
