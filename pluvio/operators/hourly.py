@@ -78,30 +78,29 @@ def hourly_revisions(readings: DataFrame, since) -> DataFrame:
 
     Before = readings with ``ingestion_ts`` earlier than ``since`` (a null
     load time counts as not before); after = all readings.  Only hours that
-    hold a reading loaded since can change, so both sides are computed for
-    those hours only.  Output ``[city, hour_ts, old_mm, new_mm]``; old_mm is
+    hold a reading loaded since can change, so readings are first cut to
+    those (station, hour) keys with a semi join, and only they are
+    aggregated.  ``min_by`` ignores rows whose ordering value is null, which
+    gives the "before" value in the same pass.  Output ``[city, hour_ts, old_mm, new_mm]``; old_mm is
     null for a new hour, and unchanged hours are absent.
     """
     since_ts = F.to_timestamp(F.lit(str(since)))
-    r = readings.select(
+    loaded_since = F.col("ingestion_ts").isNull() | (F.col("ingestion_ts") >= since_ts)
+    r = readings.where(F.col("record_ts").isNotNull()).select(
         "city",
         "record_ts",
         "rainfall_mm",
         hour_start("record_ts").alias("hour_ts"),
-        F.coalesce(F.col("ingestion_ts") < since_ts, F.lit(False)).alias("before"),
-    ).where(F.col("record_ts").isNotNull())
-    per_hour = r.groupBy("city", "hour_ts").agg(
+        (~loaded_since).alias("before"),
+    )
+    touched = r.where(~F.col("before")).select("city", "hour_ts").distinct()
+    per_hour = r.join(touched, ["city", "hour_ts"], "left_semi").groupBy("city", "hour_ts").agg(
         F.min_by(F.col("rainfall_mm"), F.col("record_ts")).alias("new_mm"),
-        F.min_by(
-            F.col("rainfall_mm"),
-            F.when(F.col("before"), F.col("record_ts")),
-        ).alias("old_mm"),
+        F.min_by(F.col("rainfall_mm"), F.when(F.col("before"), F.col("record_ts"))).alias("old_mm"),
         F.max(F.col("before")).alias("had_before"),
-        F.min(F.col("before")).alias("all_before"),
     )
     return per_hour.where(
-        ~F.col("all_before")
-        & (~F.col("had_before") | (F.col("old_mm") != F.col("new_mm")))
+        ~F.col("had_before") | (F.col("old_mm") != F.col("new_mm"))
     ).select(
         "city",
         "hour_ts",
