@@ -190,7 +190,17 @@ def run_cycles(
     """
     spark: SparkSession = store.spark
     store.ensure_tables()
-    batch = f"cycles-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    # The batch is named after its first pending cycle, so a rerun after a
+    # crash (nothing recorded yet) rewrites the same folders instead of
+    # adding new ones.
+    last_done = cycles_log(store).agg(F.max("cycle_ts")).first()[0]
+    first = landed.select(cycle_start("modified_ts", minutes).alias("c"))
+    if last_done is not None:
+        first = first.where(F.col("c") > F.lit(last_done))
+    first = first.agg(F.min("c")).first()[0]
+    if first is None:
+        return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
+    batch = f"cycles-{first:%Y%m%dT%H%M%S}"
     stage = f"{store.root}/staging/{batch}"
 
     rows = _pending(I.parse_landed(landed), store, minutes, max_cycles)
@@ -228,7 +238,9 @@ def run_cycles(
         sweep = gate_sweep(stored, inserted, accepted, rules, minutes, hours)
         sweep.write.mode("overwrite").parquet(f"{stage}/sweep")
         sweep = spark.read.parquet(f"{stage}/sweep")
-        store.store_results(cycle_results(sweep, rules, minutes))
+        cycle_results(sweep, rules, minutes).write.mode("overwrite").parquet(
+            f"{store.path('cycle_results')}/batch={batch}"
+        )
         failed = sum((F.col(f"b{r.rule_id}") > 0).cast("int") for r in rules)
         gates = sweep.select("cycle_ts", (failed == 0).alias("gate_passed"))
         summary = summary.join(gates, "cycle_ts", "left")
@@ -256,3 +268,12 @@ def run_cycles(
 def stored_keys(store: TableStore) -> DataFrame:
     """The readings a store serves, without ids or load times."""
     return store.readings().select(*[c for c in READINGS_COLUMNS if c in ("city", "record_ts", "rainfall_mm")])
+
+
+def cycle_rule_results(store: TableStore) -> DataFrame:
+    """Per-rule validation results of every recorded cycle (pass or fail)."""
+    from pluvio.plans.store import RESULTS_SCHEMA
+
+    rows = read_or_empty(store.spark, store.path("cycle_results"), RESULTS_SCHEMA + ", batch STRING")
+    done = store.committed_batches().select("batch")
+    return rows.join(F.broadcast(done), "batch", "left_semi").drop("batch")

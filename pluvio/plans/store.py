@@ -36,6 +36,7 @@ from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
 HOURLY_COLUMNS = ["city", "hour_ts", "rainfall_mm"]
+LOG_SCHEMA = "batch STRING, committed_ts TIMESTAMP, rows BIGINT, max_id BIGINT"
 RESULTS_SCHEMA = (
     "run_name STRING, run_ts TIMESTAMP, rule_id INT, rule_type STRING, column_name STRING, "
     "element_count BIGINT, unexpected_count BIGINT, unexpected_percent DOUBLE, success BOOLEAN"
@@ -64,6 +65,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base = base_readings
         self.grain = grain
+        self._base_max_id: int | None = None
 
     # -- paths -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -73,7 +75,7 @@ class TableStore:
     def ensure_tables(self) -> None:
         """Create the readings log, hourly log and results tables if absent."""
         for name, schema in (
-            ("readings_log", "batch STRING, committed_ts TIMESTAMP, rows BIGINT"),
+            ("readings_log", LOG_SCHEMA),
             ("hourly_log", "version BIGINT, published_ts TIMESTAMP, rows BIGINT"),
             ("validation_results", RESULTS_SCHEMA),
         ):
@@ -88,7 +90,7 @@ class TableStore:
     # -- readings --------------------------------------------------------
     def committed_batches(self) -> DataFrame:
         return read_or_empty(
-            self.spark, self.path("readings_log"), "batch STRING, committed_ts TIMESTAMP, rows BIGINT"
+            self.spark, self.path("readings_log"), LOG_SCHEMA
         )
 
     def appended_readings(self, exclude_batch: str | None = None) -> DataFrame:
@@ -110,9 +112,16 @@ class TableStore:
         return self.base.select(*READINGS_COLUMNS).unionByName(appended)
 
     def last_id(self) -> int:
-        """Greatest stored id (0 when empty); one number read on the driver."""
-        value = self.readings().agg(F.max("id")).first()[0]
-        return int(value or 0)
+        """Greatest stored id (0 when empty); one number read on the driver.
+
+        Each committed batch records its greatest id in the batch log, so only
+        the base table is scanned for ids, and only once per store.
+        """
+        if self._base_max_id is None:
+            base = self.base.agg(F.max("id")).first()[0] if self.base is not None else None
+            self._base_max_id = int(base or 0)
+        logged = self.committed_batches().agg(F.max("max_id")).first()[0]
+        return max(self._base_max_id, int(logged or 0))
 
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         """Write one batch folder whole (replacing an unrecorded earlier attempt)."""
@@ -126,10 +135,12 @@ class TableStore:
             .parquet(f"{self.path('readings')}/batch={batch}")
         )
 
-    def commit_batch(self, batch: str, rows: int) -> None:
+    def commit_batch(self, batch: str, rows: int | None = None) -> None:
+        """Record a written batch; from now on its rows are part of the readings table."""
+        n, max_id = self.batch_rows(batch).agg(F.count(F.lit(1)), F.max("id")).first()
         self.spark.createDataFrame(
-            [(batch, dt.datetime.now(dt.timezone.utc), int(rows))],
-            "batch STRING, committed_ts TIMESTAMP, rows BIGINT",
+            [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id)],
+            LOG_SCHEMA,
         ).write.mode("append").parquet(self.path("readings_log"))
 
     def batch_rows(self, batch: str) -> DataFrame:

@@ -75,8 +75,7 @@ class LandingLoader:
         n = insert.count()
         if n:
             I.enforce_schema(insert)
-            last_id = stored.agg(F.max("id")).first()[0]
-            self.store.write_batch(name, I.stamp_ingestion(insert, last_id, as_of))
+            self.store.write_batch(name, I.stamp_ingestion(insert, self.store.last_id(), as_of))
         self.store.commit_batch(name, n)
         if self.rules is not None:
             self._gate(name, as_of)
