@@ -125,11 +125,15 @@ def station_rain_ranking(hourly: DataFrame, top: int = 10) -> DataFrame:
 def daily_peak_hour(hourly: DataFrame) -> DataFrame:
     """Per station and day: the wettest hour, its value, the day total and its share.
 
-    Ties go to the earliest hour: ``max_by`` over ``(value, -epoch)`` picks the
-    greatest value and, among equals, the least hour -- one hash aggregate,
-    no sort.
+    Ties go to the earliest hour.  Within one station-day the hour of day
+    (0-23) orders the hours, so the value in hundredths and the hour pack
+    into one long -- ``cents * 32 + (31 - hour)`` -- and ``max_by`` over it
+    picks the greatest value and, among equals, the earliest hour.  A
+    fixed-width ordering keeps this a hash aggregate (a struct ordering
+    would force a sort-based one).
     """
-    order = F.struct(F.col("rainfall_mm"), (-F.unix_micros("hour_ts")).alias("neg_ts"))
+    cents = (F.col("rainfall_mm") * 100).cast("bigint")
+    order = cents * 32 + (31 - F.hour("hour_ts"))
     agg = hourly.groupBy("city", utc_day("hour_ts").alias("day")).agg(
         F.max_by(F.col("hour_ts"), order).alias("peak_hour_ts"),
         F.max("rainfall_mm").alias("peak_mm"),

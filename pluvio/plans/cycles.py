@@ -211,7 +211,7 @@ def run_cycles(
     outcomes = spark.read.parquet(f"{stage}/outcomes")
 
     stored = store.readings(exclude_batch=batch)
-    inserted = cycle_inserts(rows, outcomes, stored_in_span(stored, rows))
+    inserted = cycle_inserts(rows, outcomes, stored_in_span(store, rows, exclude_batch=batch))
     inserted.write.mode("overwrite").parquet(f"{stage}/inserted")
     inserted = spark.read.parquet(f"{stage}/inserted")
 

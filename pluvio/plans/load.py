@@ -13,17 +13,24 @@ from pluvio.operators import ingest as I
 from pluvio.plans.store import TableStore
 
 
-def stored_in_span(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def event_span(rows: DataFrame):
+    """``(lo, hi)``: least and greatest ``record_ts`` of ``rows`` (None when empty)."""
+    lo, hi = rows.agg(F.min("record_ts"), F.max("record_ts")).first()
+    return None if lo is None else (lo, hi)
+
+
+def stored_in_span(store: TableStore, rows: DataFrame, exclude_batch: str | None = None) -> DataFrame:
     """Stored readings within the event-time span of ``rows`` (for key lookups).
 
     Only stored keys inside the incoming span can collide with it, so the
-    stored side of the anti join is cut to that span: a plain range on
-    ``record_ts`` that the Parquet scan uses to skip row groups and files.
+    stored side of the anti join is cut to that span: a range on
+    ``record_ts`` the Parquet scan uses to skip row groups, plus the same
+    bound on the store's partition column, which skips whole folders.
     """
-    lo, hi = rows.agg(F.min("record_ts"), F.max("record_ts")).first()
-    if lo is None:
-        return stored.where(F.lit(False))
-    return stored.where(F.col("record_ts").between(F.lit(lo), F.lit(hi)))
+    span = event_span(rows)
+    if span is None:
+        return store.readings(exclude_batch).where(F.lit(False))
+    return store.readings(exclude_batch, span=span)
 
 
 @dataclass
@@ -66,7 +73,7 @@ def load_raw_zone(
     parsed = spark.read.parquet(f"{folder}/parsed")
     store.quarantine(I.bad_records(parsed), batch)
     good = I.good_records(parsed)
-    stored = stored_in_span(store.readings(exclude_batch=batch), good)
+    stored = stored_in_span(store, good, exclude_batch=batch)
     insert = I.insert_batch(good, stored)
     insert.write.mode("overwrite").parquet(f"{folder}/insert")
     insert = spark.read.parquet(f"{folder}/insert")

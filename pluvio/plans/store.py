@@ -93,23 +93,37 @@ class TableStore:
             self.spark, self.path("readings_log"), LOG_SCHEMA
         )
 
-    def appended_readings(self, exclude_batch: str | None = None) -> DataFrame:
-        """Rows of committed batches (optionally leaving one batch out)."""
+    def appended_readings(self, exclude_batch: str | None = None, span=None) -> DataFrame:
+        """Rows of committed batches (optionally leaving one batch out).
+
+        With ``span = (lo, hi)`` only rows with ``lo <= record_ts <= hi`` are
+        read; the bound is also put on the partition column, so folders of
+        other months are never listed or opened.
+        """
         rows = read_or_empty(
             self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, part DATE"
         )
+        if span is not None:
+            lo, hi = (F.lit(v) for v in span)
+            rows = rows.where(
+                F.col("part").between(partition_of(lo, self.grain), partition_of(hi, self.grain))
+                & F.col("record_ts").between(lo, hi)
+            )
         done = self.committed_batches().select("batch")
         if exclude_batch is not None:
             done = done.where(F.col("batch") != exclude_batch)
         # The batch log has one row per load: small, bounded by the number of loads.
         return rows.join(F.broadcast(done), "batch", "left_semi").select(*READINGS_COLUMNS)
 
-    def readings(self, exclude_batch: str | None = None) -> DataFrame:
-        """The readings table: base rows plus committed batches."""
-        appended = self.appended_readings(exclude_batch)
+    def readings(self, exclude_batch: str | None = None, span=None) -> DataFrame:
+        """The readings table: base rows plus committed batches (optionally one span)."""
+        appended = self.appended_readings(exclude_batch, span)
         if self.base is None:
             return appended
-        return self.base.select(*READINGS_COLUMNS).unionByName(appended)
+        base = self.base.select(*READINGS_COLUMNS)
+        if span is not None:
+            base = base.where(F.col("record_ts").between(F.lit(span[0]), F.lit(span[1])))
+        return base.unionByName(appended)
 
     def last_id(self) -> int:
         """Greatest stored id (0 when empty); one number read on the driver.

@@ -67,9 +67,8 @@ class LandingLoader:
         if as_of is None:
             return  # empty micro-batch
         parsed = I.parse_landed(rows)
-        stored = self.store.readings(exclude_batch=name)
         good = I.good_records(parsed)
-        insert = I.insert_batch(good, stored_in_span(stored, good))
+        insert = I.insert_batch(good, stored_in_span(self.store, good, exclude_batch=name))
         insert.write.mode("overwrite").parquet(f"{stage}/insert")
         insert = spark.read.parquet(f"{stage}/insert")
         n = insert.count()
