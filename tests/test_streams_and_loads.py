@@ -19,13 +19,21 @@ from pluvio.streaming import state as SS
 
 
 def split_by_time(df, col: str, parts: int, path: str) -> str:
-    """Write a table as several files in time order, to feed a file stream."""
-    (
-        df.repartitionByRange(parts, col)
-        .sortWithinPartitions(col)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    """Write a table as several files in time order, to feed a file stream.
+
+    A file stream reads files in modification-time order, so the ranges are
+    appended one after another, one file each.
+    """
+    value = F.col(col).cast("double") if dict(df.dtypes)[col] != "timestamp" else F.unix_micros(col)
+    cuts = df.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)], 10_000)).first()[0]
+    bounds = [None, *sorted(set(cuts)), None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(value >= lo)
+        if hi is not None:
+            part = part.where(value < hi)
+        part.coalesce(1).sortWithinPartitions(col).write.mode("append").parquet(path)
     return path
 
 
