@@ -45,7 +45,7 @@ from pluvio.operators import ingest as I
 from pluvio.operators.quality import Rule
 from pluvio.plans.joins import join_bounded
 from pluvio.plans.load import stored_in_span
-from pluvio.plans.store import READINGS_COLUMNS, TableStore, read_or_empty
+from pluvio.plans.store import RESULTS_SCHEMA, TableStore, read_or_empty
 
 CYCLES_LOG_SCHEMA = (
     "cycle_ts TIMESTAMP, attempted BIGINT, inserted BIGINT, rejected BOOLEAN, gate_passed BOOLEAN"
@@ -265,15 +265,8 @@ def run_cycles(
     return CycleRun(summary, version)
 
 
-def stored_keys(store: TableStore) -> DataFrame:
-    """The readings a store serves, without ids or load times."""
-    return store.readings().select(*[c for c in READINGS_COLUMNS if c in ("city", "record_ts", "rainfall_mm")])
-
-
 def cycle_rule_results(store: TableStore) -> DataFrame:
     """Per-rule validation results of every recorded cycle (pass or fail)."""
-    from pluvio.plans.store import RESULTS_SCHEMA
-
     rows = read_or_empty(store.spark, store.path("cycle_results"), RESULTS_SCHEMA + ", batch STRING")
     done = store.committed_batches().select("batch")
     return rows.join(F.broadcast(done), "batch", "left_semi").drop("batch")

@@ -77,6 +77,11 @@ def test_ingest_cycles_equal_sequential_run(spark, small_dir, setup, tmp_path):
     run = C.run_cycles(store, landed, rules)
     got = {r.cycle_ts: (r.attempted, r.inserted, r.rejected, r.gate_passed) for r in run.cycles.collect()}
     assert got == expected
+    results = C.cycle_rule_results(store)
+    validated = sum(1 for v in expected.values() if not v[2])
+    assert results.count() == validated * len(rules)
+    failed_runs = {r.run_ts for r in results.where("NOT success").collect()}
+    assert len(failed_runs) == sum(1 for v in expected.values() if v[3] is False)
     appended = {(r.city, r.record_ts): r.rainfall_mm for r in store.appended_readings().collect()}
     assert appended == inserted
     hourly = {(r.city, r.hour_ts): r.rainfall_mm for r in store.hourly().collect()}
