@@ -12,6 +12,7 @@ from pluvio.functions.columns import (
     display_name,
     fits_amount,
     hour_start,
+    instant,
     interval_end_hour,
     interval_start_hour,
     iso_z,
@@ -45,6 +46,7 @@ __all__ = [
     "display_name",
     "fits_amount",
     "hour_start",
+    "instant",
     "interval_end_hour",
     "interval_start_hour",
     "iso_z",

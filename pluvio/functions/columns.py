@@ -38,6 +38,20 @@ def partition_of(ts: Column | str, grain: str = "month") -> Column:
     return d if grain == "day" else F.trunc(d, grain)
 
 
+def instant(value) -> Column:
+    """A time parameter as a timestamp literal.
+
+    Text such as ``"2026-12-30 12:00:00"`` is read in the session time zone
+    (UTC); a ``datetime`` -- for example one collected from a table -- is
+    passed as it is, so it keeps its instant.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        return F.lit(value)
+    return F.to_timestamp(F.lit(str(value)))
+
+
 def day_start(day: Column | str) -> Column:
     """Midnight UTC at the start of a date, as a timestamp."""
     return F.to_timestamp(col_(day))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.functions import instant
+
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
 from pluvio.plans.store import TableStore
@@ -203,7 +205,7 @@ def validate_recent_readings(
     store.ensure_tables()
     results = validate_readings(spark, tables_dir, as_of)
     store.store_results(Q.stamp_results(results, as_of))
-    stored = store.results().where(F.col("run_ts") == F.to_timestamp(F.lit(str(as_of))))
+    stored = store.results().where(F.col("run_ts") == instant(as_of))
     return Q.run_summary(stored, as_of)
 
 

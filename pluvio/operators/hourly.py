@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import hour_start, utc_day
+from pluvio.functions import hour_start, instant, utc_day
 
 
 def first_in_group(value: str, order: Column | str) -> Column:
@@ -44,7 +44,7 @@ def in_date_range(hourly: DataFrame, start, end, ts_col: str = "hour_ts") -> Dat
     Both dates are included.  The bound is a plain range on the timestamp
     so it reaches the Parquet scan as a pushed filter.
     """
-    lo = F.to_timestamp(F.lit(str(start)))
+    lo = instant(start)
     hi = F.to_timestamp(F.date_add(F.lit(str(end)).cast("date"), 1))
     return hourly.where((F.col(ts_col) >= lo) & (F.col(ts_col) < hi))
 
@@ -84,7 +84,7 @@ def hourly_revisions(readings: DataFrame, since) -> DataFrame:
     gives the "before" value in the same pass.  Output ``[city, hour_ts, old_mm, new_mm]``; old_mm is
     null for a new hour, and unchanged hours are absent.
     """
-    since_ts = F.to_timestamp(F.lit(str(since)))
+    since_ts = instant(since)
     loaded_since = F.col("ingestion_ts").isNull() | (F.col("ingestion_ts") >= since_ts)
     r = readings.where(F.col("record_ts").isNotNull()).select(
         "city",
@@ -111,7 +111,7 @@ def hourly_revisions(readings: DataFrame, since) -> DataFrame:
 
 def touched_days(readings: DataFrame, since) -> DataFrame:
     """UTC event days holding a reading loaded at or after ``since`` (or unstamped)."""
-    since_ts = F.to_timestamp(F.lit(str(since)))
+    since_ts = instant(since)
     return (
         readings.where(
             F.col("ingestion_ts").isNull() | (F.col("ingestion_ts") >= since_ts)
@@ -139,7 +139,7 @@ def pending_refresh_days(readings: DataFrame, last_publish) -> DataFrame:
     ``[day, loaded, cities]`` per UTC event day; unstamped rows count as
     loaded since.
     """
-    since_ts = F.to_timestamp(F.lit(str(last_publish)))
+    since_ts = instant(last_publish)
     return (
         readings.where(
             F.col("ingestion_ts").isNull() | (F.col("ingestion_ts") >= since_ts)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions import run_name
+from pluvio.functions import instant, run_name
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def trailing_window(readings: DataFrame, as_of, hours: int = 24) -> DataFrame:
 
     No upper bound: rows dated after ``as_of`` stay in scope.
     """
-    lo = F.to_timestamp(F.lit(str(as_of))) - F.expr(f"INTERVAL {hours} HOURS")
+    lo = instant(as_of) - F.expr(f"INTERVAL {hours} HOURS")
     return readings.where(F.col("record_ts") >= lo)
 
 
@@ -149,7 +149,7 @@ def check_not_before(readings: DataFrame, column="record_ts", bound="2025-01-01"
 
 def run_summary(results: DataFrame, as_of) -> DataFrame:
     """``[run_name, evaluated, rules_failed, success]`` from per-rule results."""
-    as_of_ts = F.to_timestamp(F.lit(str(as_of)))
+    as_of_ts = instant(as_of)
     return results.agg(
         F.max("element_count").alias("evaluated"),
         F.count_if(~F.col("success")).cast("int").alias("rules_failed"),
@@ -163,7 +163,7 @@ def run_summary(results: DataFrame, as_of) -> DataFrame:
 
 def stamp_results(results: DataFrame, as_of) -> DataFrame:
     """Per-rule results with the run's name and time, for the results store."""
-    as_of_ts = F.to_timestamp(F.lit(str(as_of)))
+    as_of_ts = instant(as_of)
     return results.select(
         run_name(as_of_ts).alias("run_name"), as_of_ts.alias("run_ts"), *results.columns
     )
@@ -206,8 +206,8 @@ def quality_gate(
     one row per run time) with per-rule breaking counts, and suffix sums over
     that histogram give every run's scope size and failed rules.
     """
-    t0 = F.to_timestamp(F.lit(str(first_run)))
-    t1 = F.to_timestamp(F.lit(str(last_run)))
+    t0 = instant(first_run)
+    t1 = instant(last_run)
     n_runs_col = ((F.unix_seconds(t1) - F.unix_seconds(t0)) / 3600).cast("bigint")
     reach = F.unix_seconds("record_ts") + F.lit(hours * 3600) - F.unix_seconds(t0)
     k = F.least(F.floor(reach / 3600), n_runs_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions import display_name, hour_start, utc_day
+from pluvio.functions import display_name, hour_start, instant, utc_day
 
 
 def station_table(stations: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def stale_stations(stations: DataFrame, readings: DataFrame, as_of, silent_after
 
     Only readings at or before ``as_of`` under the exact station key count.
     """
-    as_of_ts = F.to_timestamp(F.lit(str(as_of)))
+    as_of_ts = instant(as_of)
     last = (
         readings.where(F.col("record_ts") <= as_of_ts)
         .groupBy("city")

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from pluvio.functions import instant
+
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
 from pluvio.plans.store import TableStore
@@ -25,7 +27,7 @@ def validate_and_store(store: TableStore, rules: list[Q.Rule], as_of) -> tuple[s
     store.ensure_tables()
     results = Q.validate(Q.trailing_window(store.readings(), as_of), rules)
     store.store_results(Q.stamp_results(results, as_of))
-    ran = store.results().where(F.col("run_ts") == F.to_timestamp(F.lit(str(as_of))))
+    ran = store.results().where(F.col("run_ts") == instant(as_of))
     summary = Q.run_summary(ran, as_of).first()
     return summary["run_name"], summary["evaluated"], summary["rules_failed"], summary["success"]
 
@@ -48,3 +50,33 @@ def refresh_days_since(store: TableStore, since) -> int:
     readings = store.readings()
     days = H.touched_days(readings, since)
     return store.replace_hourly_days(H.refresh_rows_for_days(readings, days), days)
+
+
+@dataclass
+class CycleOutcome:
+    attempted: int
+    inserted: int
+    gate: GateOutcome
+
+
+def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, refresh_by_day: bool = True) -> CycleOutcome:
+    """One pass over a landed batch: load, validate, keep results, gate, publish.
+
+    Safe to repeat: a replayed batch inserts nothing.  The hourly table is
+    refreshed only when the gate passes -- by day (the days loaded since the
+    last passing publish, so days loaded during failed cycles are caught up)
+    or in full; a failed gate leaves it unchanged and the loaded rows stay.
+    """
+    from pluvio.plans.load import load_raw_zone
+
+    store.ensure_tables()
+    loaded = load_raw_zone(store, landed)
+    name, evaluated, failed, ok = validate_and_store(store, rules, as_of)
+    version = None
+    if ok:
+        if refresh_by_day and store.current_version() is not None:
+            last = store.hourly_versions().agg(F.max("published_ts")).first()[0]
+            version = refresh_days_since(store, last)
+        else:
+            version = store.publish_hourly(H.hourly_first_reading(store.readings()))
+    return CycleOutcome(loaded.attempted, loaded.inserted, GateOutcome(name, evaluated, failed, ok, version))
