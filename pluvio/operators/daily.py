@@ -221,16 +221,26 @@ def rolling_24h_rainfall(hourly: DataFrame) -> DataFrame:
     """Per station hour: the sum and count of hourly values in the 24 hours ending there.
 
     A range frame over epoch hours (``[h - 23, h]``) counts missing hours as
-    nothing.
+    nothing.  The lookback of an hour never reaches further than the
+    previous day, so every day's hours (except 00:00) are also copied into
+    the next day, and the window is partitioned by (station, day): each
+    partition holds at most 47 rows and the work spreads over station-days
+    instead of stations.  Only each day's own rows are kept.
     """
-    h = (F.unix_seconds("hour_ts") / 3600).cast("bigint")
-    w = Window.partitionBy("city").orderBy(h).rangeBetween(-23, 0)
-    return hourly.select(
+    h = hourly.select("city", "hour_ts", "rainfall_mm", utc_day("hour_ts").alias("day"))
+    own = h.withColumn("own", F.lit(True))
+    carried = h.where(F.hour("hour_ts") >= 1).select(
+        "city", "hour_ts", "rainfall_mm", F.date_add("day", 1).alias("day"), F.lit(False).alias("own")
+    )
+    epoch_hour = (F.unix_seconds("hour_ts") / 3600).cast("bigint")
+    w = Window.partitionBy("city", "day").orderBy(epoch_hour).rangeBetween(-23, 0)
+    return own.unionByName(carried).select(
         "city",
         "hour_ts",
+        "own",
         F.sum("rainfall_mm").over(w).cast("decimal(16,2)").alias("rain_24h_mm"),
         F.count(F.lit(1)).over(w).cast("int").alias("hours_24h"),
-    )
+    ).where("own").drop("own")
 
 
 def hour_of_day_profile(hourly: DataFrame) -> DataFrame:

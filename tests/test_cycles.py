@@ -61,15 +61,19 @@ def sequential(parsed_rows, base_rows, validate=True):
     return out, {(c, t): m for (c, t, m, _) in inserted_rows}, last_pass_state
 
 
-@pytest.fixture(scope="module")
-def setup(spark, small_dir):
-    landed = T.landed_records(spark, small_dir)
+def load_setup(spark, tables_dir):
+    landed = T.landed_records(spark, tables_dir)
     parsed = [r.asDict() for r in I.parse_landed(landed).collect()]
-    base = [(r.city, r.record_ts, r.rainfall_mm) for r in T.readings(spark, small_dir).collect()]
-    rules = Q.load_rules(T.rule_suite(spark, small_dir))
+    base = [(r.city, r.record_ts, r.rainfall_mm) for r in T.readings(spark, tables_dir).collect()]
+    rules = Q.load_rules(T.rule_suite(spark, tables_dir))
     return landed, parsed, base, rules
 
 
+@pytest.fixture(scope="module")
+def setup(spark, small_dir):
+    return load_setup(spark, small_dir)
+
+
 def test_ingest_cycles_equal_sequential_run(spark, small_dir, setup, tmp_path):
     landed, parsed, base, rules = setup
     expected, inserted, last_state = sequential(parsed, base)
@@ -122,3 +126,14 @@ def test_rebuild_from_empty_equals_sequential(spark, setup, tmp_path):
     again = C.run_cycles(store, landed, None, validate=False)
     assert again.cycles.count() == 0
     assert store.readings().count() == len(inserted)
+
+
+def test_cycles_on_odd_tables_equal_sequential_run(spark, odd_dir, tmp_path):
+    landed, parsed, base, rules = load_setup(spark, odd_dir)
+    expected, inserted, _ = sequential(parsed, base)
+    store = TableStore(spark, str(tmp_path / "store"), T.readings(spark, odd_dir))
+    run = C.run_cycles(store, landed, rules)
+    got = {r.cycle_ts: (r.attempted, r.inserted, r.rejected, r.gate_passed) for r in run.cycles.collect()}
+    assert got == expected
+    appended = {(r.city, r.record_ts): r.rainfall_mm for r in store.appended_readings().collect()}
+    assert appended == inserted

@@ -200,3 +200,18 @@ def test_small_user_operators(spark, readings):
     assert Q.gate_decision(results).first().success is True
     results = Q.validate(Q.trailing_window(readings, "2025-03-05 12:00:00"), Q.DEFAULT_RULES)
     assert Q.gate_decision(results).first().success is False
+
+
+def test_gap_fill_keeps_totals_and_gives_every_day(spark, mid_dir):
+    from pluvio.jobs import analytics as A
+
+    filled = A.fill_missing_days(spark, mid_dir, "2026-12-01", "2026-12-31")
+    per_city = {r.city: (r.n, r.s) for r in filled.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_mm").alias("s")).collect()}
+    unfilled = {r.city: float(r.s) for r in A.daily_totals(spark, mid_dir, "2026-12-01", "2026-12-31")
+                .groupBy("city").agg(F.sum("total_mm").alias("s")).collect()}
+    stations = {r.city for r in spark.read.parquet(f"{mid_dir}/readings.parquet").select("city").distinct().collect()}
+    assert set(per_city) == stations
+    for city, (n, s) in per_city.items():
+        assert n == 31
+        assert abs(s - unfilled.get(city, 0.0)) < 1e-6
