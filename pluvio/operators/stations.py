@@ -41,34 +41,40 @@ def ingestion_lag(readings: DataFrame, late_after_s: int = 3600) -> DataFrame:
     )
 
 
+def consecutive_pairs(df: DataFrame, ts_col: str, value_col: str | None = None) -> DataFrame:
+    """Each station's consecutive rows by ``ts_col``: ``[city, prev_ts, next_ts(, prev_v, next_v)]``.
+
+    No task sorts a station's whole history.  Pairs are found within each
+    (station, UTC day) -- a window over one station-day of rows -- and across
+    days through one (first, last) row per station and day, whose window
+    follows the calendar span.  Together they are exactly the consecutive
+    pairs of each station's full sequence.
+    """
+    cols = [F.col(ts_col).alias("ts")] + ([F.col(value_col).alias("v")] if value_col else [])
+    r = df.where(F.col(ts_col).isNotNull()).select("city", *cols, utc_day(ts_col).alias("day"))
+    point = F.struct(*[F.col(c) for c in (["ts", "v"] if value_col else ["ts"])])
+    in_day = Window.partitionBy("city", "day").orderBy("ts")
+    within = r.select("city", point.alias("prev"), F.lead(point).over(in_day).alias("next"))
+    days = r.groupBy("city", "day").agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    by_day = Window.partitionBy("city").orderBy("day")
+    across = days.select("city", F.col("last").alias("prev"), F.lead("first").over(by_day).alias("next"))
+    pairs = within.unionByName(across).where(F.col("next").isNotNull())
+    out = [F.col("prev.ts").alias("prev_ts"), F.col("next.ts").alias("next_ts")]
+    if value_col:
+        out += [F.col("prev.v").alias("prev_v"), F.col("next.v").alias("next_v")]
+    return pairs.select("city", *out)
+
+
 def reading_gaps(readings: DataFrame, min_gap_s: int = 3600) -> DataFrame:
     """Outages: consecutive readings of a station more than ``min_gap_s`` apart.
 
-    No task sorts a station's whole history.  Consecutive pairs are found
-    within each (station, UTC day) -- a window whose size is one station-day
-    of readings -- and across days through one (first, last) row per
-    station and day, whose window follows the calendar span.  Together they
-    are exactly the consecutive pairs of each station's full sequence.
+    Consecutive readings come from :func:`consecutive_pairs`, which pairs
+    rows per station-day and links days through one row each, so a station
+    with a long, dense history is still spread over many tasks.
     """
-    r = readings.where(F.col("record_ts").isNotNull()).select(
-        "city", "record_ts", utc_day("record_ts").alias("day")
-    )
-    in_day = Window.partitionBy("city", "day").orderBy("record_ts")
-    within = r.select(
-        "city",
-        F.col("record_ts").alias("gap_start"),
-        F.lead("record_ts").over(in_day).alias("gap_end"),
-    )
-    days = r.groupBy("city", "day").agg(
-        F.min("record_ts").alias("first_ts"), F.max("record_ts").alias("last_ts")
-    )
-    by_day = Window.partitionBy("city").orderBy("day")
-    across = days.select(
-        "city",
-        F.col("last_ts").alias("gap_start"),
-        F.lead("first_ts").over(by_day).alias("gap_end"),
+    pairs = consecutive_pairs(readings, "record_ts").select(
+        "city", F.col("prev_ts").alias("gap_start"), F.col("next_ts").alias("gap_end")
     )
-    pairs = within.unionByName(across).where(F.col("gap_end").isNotNull())
     gap = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
     return pairs.select("city", "gap_start", "gap_end", gap.cast("bigint").alias("gap_s")).where(
         F.col("gap_s") > min_gap_s
