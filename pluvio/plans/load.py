@@ -64,13 +64,13 @@ def load_raw_zone(
     spark = store.spark
     batch = batch or f"load-{uuid.uuid4().hex[:12]}"
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    attempted = landed.count()
-    if attempted == 0:
-        raise I.EmptyBatch("no landed records")
     folder = f"{store.root}/staging/{batch}"
-    # Parse once: the parsed records feed both the quarantine and the load.
+    # Parse once: the parsed records feed the count, the quarantine and the load.
     I.parse_landed(landed).write.mode("overwrite").parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
+    attempted = parsed.count()
+    if attempted == 0:
+        raise I.EmptyBatch("no landed records")
     store.quarantine(I.bad_records(parsed), batch)
     good = I.good_records(parsed)
     stored = stored_in_span(store, good, exclude_batch=batch)

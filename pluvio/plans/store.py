@@ -80,7 +80,8 @@ class TableStore:
             ("validation_results", RESULTS_SCHEMA),
         ):
             try:
-                self.spark.read.schema(schema).parquet(self.path(name)).limit(0).collect()
+                # Resolving the path is enough: a missing folder fails here, no job runs.
+                self.spark.read.schema(schema).parquet(self.path(name))
                 exists = True
             except AnalysisException:
                 exists = False
