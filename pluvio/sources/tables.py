@@ -74,7 +74,9 @@ def spread(df: DataFrame) -> DataFrame:
     input already split into enough partitions is left alone, with no
     shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    return df.repartition(cores) if partitions < cores else df
