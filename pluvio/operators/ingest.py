@@ -225,3 +225,20 @@ def raw_name_collisions(landed: DataFrame) -> DataFrame:
         F.min("lo").alias("first_ts"),
         F.max("hi").alias("last_ts"),
     ).where(F.col("bodies") >= 2)
+
+
+def require_rows(batch: DataFrame) -> DataFrame:
+    """Fail a load whose batch has no rows; otherwise return the batch unchanged."""
+    if batch.isEmpty():
+        raise EmptyBatch("no rows to load")
+    return batch
+
+
+def dedup_readings(batch: DataFrame) -> DataFrame:
+    """Within a batch the first arrival per ``(city, record_ts)`` wins (see :func:`first_arrivals`)."""
+    return first_arrivals(batch)
+
+
+def new_readings(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """Incoming rows whose key is not stored yet, whatever their value (see :func:`unseen`)."""
+    return unseen(batch, existing)

@@ -255,3 +255,8 @@ def gate_decision(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("evaluated"),
         F.count_if(~F.col("success")).alias("failed"),
     )
+
+
+def validate_readings(readings: DataFrame, rules: list[Rule], as_of, hours: int = 24) -> DataFrame:
+    """Run the suite on the readings a run at ``as_of`` checks: one result row per rule."""
+    return validate(trailing_window(readings, as_of, hours), rules)

@@ -68,9 +68,8 @@ def load_raw_zone(
     # Parse once: the parsed records feed the count, the quarantine and the load.
     I.parse_landed(landed).write.mode("overwrite").parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
+    I.require_rows(parsed)
     attempted = parsed.count()
-    if attempted == 0:
-        raise I.EmptyBatch("no landed records")
     store.quarantine(I.bad_records(parsed), batch)
     good = I.good_records(parsed)
     stored = stored_in_span(store, good, exclude_batch=batch)

@@ -215,3 +215,12 @@ def test_gap_fill_keeps_totals_and_gives_every_day(spark, mid_dir):
     for city, (n, s) in per_city.items():
         assert n == 31
         assert abs(s - unfilled.get(city, 0.0)) < 1e-6
+
+
+def test_inventory_names(spark, arrivals, readings):
+    assert I.dedup_readings(arrivals).count() == 11
+    assert I.new_readings(arrivals, readings).count() == 0
+    with pytest.raises(I.EmptyBatch):
+        I.require_rows(arrivals.limit(0))
+    results = Q.validate_readings(readings, list(Q.DEFAULT_RULES), "2025-03-05 12:00:00")
+    assert {r.rule_id: r.unexpected_count for r in results.collect()}[4] == 2
