@@ -88,3 +88,28 @@ def test_json_lines_zone_round_trip(spark, tmp_path):
     assert back["a_2.json"].rainfall_mm == 1.5
     text = {r.raw_name: r.record_ts for r in Z.read_back(spark, str(tmp_path / "zone")).collect()}
     assert text["a_1.json"] == "2025-03-01 00:00:05+00:00"
+
+
+def test_daily_report_writes_one_sorted_csv_per_station(spark, small_dir, tmp_path):
+    import csv
+    import glob
+    import os
+    import urllib.parse
+
+    from pluvio.jobs import analytics
+
+    out = str(tmp_path / "csv")
+    summary = {r.city: r for r in analytics.daily_rainfall_report(
+        spark, small_dir, "2026-12-01", "2026-12-31", csv_dir=out).collect()}
+    folders = glob.glob(os.path.join(out, "city=*"))
+    assert len(folders) == len(summary)
+    for folder in folders:
+        city = urllib.parse.unquote(os.path.basename(folder)[len("city="):])
+        files = [f for f in glob.glob(os.path.join(folder, "*.csv"))]
+        assert len(files) == 1
+        with open(files[0], newline="") as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0] == ["day", "total_mm"]
+        days = [r[0] for r in rows[1:]]
+        assert days == sorted(days) and len(days) == 31 == summary[city].days
+        assert abs(sum(float(r[1]) for r in rows[1:]) - summary[city].total_mm) < 1e-6
