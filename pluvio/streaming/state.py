@@ -127,9 +127,25 @@ class LatestUpserter:
         merged.write.mode("overwrite").parquet(f"{self.root}/latest/v={batch_id}")
 
 
+# State store for the per-key streaming state.  With no watermark the state
+# keeps every (station, hour) ever seen, so it lives in RocksDB on local disk
+# (with checkpointed snapshots) rather than on the executors' JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a non-default one."""
+    current = spark.conf.get(_STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def start_update_stream(
     aggregate: DataFrame, sink, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start a stateful aggregate in update mode, feeding each micro-batch's changes to ``sink``."""
+    use_disk_state(aggregate.sparkSession)
     writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(sink)
