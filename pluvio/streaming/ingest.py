@@ -88,9 +88,11 @@ class LandingLoader:
         """
         spark = self.store.spark
         readings = self.store.readings()
-        results = Q.validate(Q.trailing_window(readings, as_of), self.rules)
-        self.store.store_results(Q.stamp_results(results, as_of))
-        failed = results.where(~F.col("success")).count()
+        results = Q.stamp_results(Q.validate(Q.trailing_window(readings, as_of), self.rules), as_of)
+        # One row per rule: evaluated once, kept, and read for the gate decision.
+        rows = results.collect()
+        self.store.store_results(spark.createDataFrame(rows, results.schema))
+        failed = sum(1 for r in rows if not r["success"])
         ok = failed == 0
         if ok:
             passed = self.gate_log().where("success").agg(F.max("batch")).first()[0]
