@@ -33,7 +33,6 @@ recorded cycles, so it resumes at the first unfinished one.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
