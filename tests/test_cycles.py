@@ -7,6 +7,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pluvio.operators import ingest as I
 from pluvio.operators import quality as Q
@@ -137,3 +140,50 @@ def test_cycles_on_odd_tables_equal_sequential_run(spark, odd_dir, tmp_path):
     assert got == expected
     appended = {(r.city, r.record_ts): r.rainfall_mm for r in store.appended_readings().collect()}
     assert appended == inserted
+
+
+def _landed_rows(draw_rows):
+    """Landed files built from drawn tuples; bodies are made up for the test."""
+    import json
+
+    base_t = dt.datetime(2025, 6, 1, 12, 0, 0)
+    rows = []
+    for i, (minute, city, rec_min, value, broken) in enumerate(draw_rows):
+        modified = base_t + dt.timedelta(minutes=minute, seconds=i)
+        record = base_t + dt.timedelta(minutes=rec_min)
+        if broken == 1:
+            body = '{"city": "' + city + '", "record_ts": '
+        elif broken == 2:
+            body = json.dumps({"city": None, "record_ts": f"{record:%Y-%m-%d %H:%M:%S}+00:00", "rainfall_mm": value})
+        else:
+            body = json.dumps({"city": city, "record_ts": f"{record:%Y-%m-%d %H:%M:%S}+00:00", "rainfall_mm": value})
+        rows.append((f"{city.split(',')[0].lower()}_{i % 5}.json", modified, body))
+    return rows
+
+
+
+ROW = st.tuples(
+    st.integers(min_value=0, max_value=90),
+    st.sampled_from(["A,XX", "B,YY", "a,xx"]),
+    st.integers(min_value=-60, max_value=60),
+    st.sampled_from([0.0, 0.5, 1.25, 600.0, -1.0, 2.675]),
+    st.sampled_from([0, 0, 0, 0, 1, 2]),
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_cycle_replay_property(spark, tmp_path_factory, drawn):
+    landed = spark.createDataFrame(_landed_rows(drawn), "raw_name string, modified_ts timestamp, body string")
+    base = spark.createDataFrame(
+        [(1, "A,XX", dt.datetime(2025, 6, 1, 12, 0, 0), "0.10", None)],
+        "id bigint, city string, record_ts timestamp, v string, ingestion_ts timestamp",
+    ).select("id", "city", "record_ts", F.col("v").cast("decimal(6,2)").alias("rainfall_mm"), "ingestion_ts")
+    parsed = [r.asDict() for r in I.parse_landed(landed).collect()]
+    expected, inserted, _ = sequential(parsed, [(r.city, r.record_ts, r.rainfall_mm) for r in base.collect()])
+    store = TableStore(spark, str(tmp_path_factory.mktemp("store")), base)
+    run = C.run_cycles(store, landed, list(Q.DEFAULT_RULES))
+    got = {r.cycle_ts: (r.attempted, r.inserted, r.rejected, r.gate_passed) for r in run.cycles.collect()}
+    assert got == expected
+    appended = {(r.city, r.record_ts): r.rainfall_mm for r in store.appended_readings().collect()}
+    assert appended == inserted
