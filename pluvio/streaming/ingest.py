@@ -125,6 +125,10 @@ def start_landing_stream(
     and catch-up runs use ``availableNow`` to drain what has landed.
     """
     store.ensure_tables()
+    if rules is not None and store.current_version() is None:
+        # The hourly table's first creation is not gated; afterwards passing
+        # gates refresh only the days loaded since the last one.
+        store.publish_hourly(H.hourly_first_reading(store.readings()))
     stream = file_stream(spark, source, LANDED_SCHEMA, max_files)
     writer = stream.writeStream.foreachBatch(LandingLoader(store, rules)).option(
         "checkpointLocation", checkpoint

@@ -87,7 +87,11 @@ def test_landing_stream_equals_batch_load_and_survives_restart(spark, small_dir,
     got = rows(store.appended_readings(), ["city", "record_ts", "rainfall_mm"])
     assert 0 < partial <= len(want)
     assert got == want
-    assert store.hourly().count() > 0
+    # The hourly table covers the readings that existed before the stream
+    # plus every day refreshed by a passing gate.
+    hourly = {(r.city, r.hour_ts): r.rainfall_mm for r in store.hourly().collect()}
+    before = {(r.city, r.hour_ts): r.rainfall_mm for r in H.hourly_first_reading(base).collect()}
+    assert set(before) <= set(hourly)
 
 
 def test_readings_streams_equal_batch(spark, small_dir, tmp_path):
