@@ -23,7 +23,8 @@ one job per step, with the same result:
   cycle slots and -1 after its end; a running sum over slots gives every
   cycle's scope size and per-rule breaking counts (an interval sweep);
 - the hourly table a run leaves behind is the hourly table of the readings
-  stored at its last passing cycle.
+  stored at its last passing cycle; when none passes, it is the table as it
+  was, created from the readings stored before the first cycle if absent.
 
 Pending cycles can be committed in chunks (``max_cycles``); each chunk
 writes its readings batch, its rule results and (when a gate passed) a new
@@ -249,6 +250,10 @@ def run_cycles(
                 inserted.where(F.col("cycle_ts") <= F.lit(last_pass)).select(*I.KEY, "rainfall_mm")
             )
             version = store.publish_hourly(H.hourly_first_reading(state))
+        elif store.current_version() is None:
+            # The hourly table is created from the readings stored before the
+            # first cycle; only its later refreshes are gated.
+            version = store.publish_hourly(H.hourly_first_reading(stored))
     else:
         summary = summary.withColumn("gate_passed", F.lit(None).cast("boolean"))
 

@@ -37,7 +37,8 @@ def sequential(parsed_rows, base_rows, validate=True):
     stored = {(c, t): m for c, t, m in base_rows}
     rec_ts = np.array([t.timestamp() for (_, t) in stored], dtype=float)
     bad = np.array([_breaks(c, t, float(m)) for (c, t), m in stored.items()], dtype=bool)
-    out, inserted_rows, last_pass_state = {}, [], None
+    out, inserted_rows = {}, []
+    last_pass_state = dict(stored) if validate else None
     for cycle in sorted(by_cycle):
         rows = by_cycle[cycle]
         if any(r["reason"] is not None for r in rows):
