@@ -62,7 +62,8 @@ class CycleOutcome:
 def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, refresh_by_day: bool = True) -> CycleOutcome:
     """One pass over a landed batch: load, validate, keep results, gate, publish.
 
-    Safe to repeat: a replayed batch inserts nothing.  The hourly table is
+    A missing hourly table is first created from the readings already
+    stored, as a view over them would be.  Safe to repeat: a replayed batch inserts nothing.  The hourly table is
     refreshed only when the gate passes -- by day (the days loaded since the
     last passing publish, so days loaded during failed cycles are caught up)
     or in full; a failed gate leaves it unchanged and the loaded rows stay.
@@ -70,11 +71,15 @@ def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, refresh_by_
     from pluvio.plans.load import load_raw_zone
 
     store.ensure_tables()
+    if store.current_version() is None:
+        # Created from the readings stored before the load; only later
+        # refreshes are gated.
+        store.publish_hourly(H.hourly_first_reading(store.readings()))
     loaded = load_raw_zone(store, landed)
     name, evaluated, failed, ok = validate_and_store(store, rules, as_of)
     version = None
     if ok:
-        if refresh_by_day and store.current_version() is not None:
+        if refresh_by_day:
             last = store.hourly_versions().agg(F.max("published_ts")).first()[0]
             version = refresh_days_since(store, last)
         else:

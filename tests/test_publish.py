@@ -38,10 +38,14 @@ def test_failed_gate_keeps_previous_version_and_loaded_rows(spark, small_dir, tm
     # run at the end of the history fails its gate.
     outcome = P.run_cycle(store, landed, rules, "2026-12-30 12:00:00")
     assert outcome.inserted > 0 and outcome.gate.success is False
-    assert store.current_version() is None and store.hourly().count() == 0
+    # The table was created from the readings stored before the load and kept.
+    assert store.current_version() == 1 and outcome.gate.version is None
+    assert rows(store.hourly()) == rows(H.hourly_first_reading(T.readings(spark, small_dir)))
     assert store.appended_readings().count() == outcome.inserted
     assert store.results().where(F.col("run_name") == "rainfall_run_20261230").count() == len(rules)
     # A run whose scope holds no reading passes and publishes everything loaded.
     later = P.run_cycle(store, landed, rules, "2030-01-01 00:00:00")
     assert later.inserted == 0 and later.gate.success is True and later.gate.version == 1
+    # The passing run refreshes the days loaded since the last publish, so the
+    # table now equals a full recompute.
     assert rows(store.hourly()) == rows(H.hourly_first_reading(store.readings()))
