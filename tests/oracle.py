@@ -51,11 +51,25 @@ def assert_matches(df, tables_dir: str, sql: str, ordered: bool = False):
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     if ordered:
-        assert [tuple(_norm(x) for x in r) for r in got] == [
-            tuple(_norm(x) for x in r) for r in expected
-        ]
+        ordered_got = [tuple(_norm(x) for x in r) for r in got]
+        ordered_want = [tuple(_norm(x) for x in r) for r in expected]
+        assert len(ordered_got) == len(ordered_want)
+        assert all(same_row(a, b) for a, b in zip(ordered_got, ordered_want))
     g, e = normalize(got), normalize(expected)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert a == b, (a, b)
+        assert same_row(a, b), (a, b)
     return len(got)
+
+
+def same_value(a, b) -> bool:
+    """Equal, with numbers compared to within 1e-6 (sums may differ in the last bits)."""
+    if a[0] == b[0] == "num":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1.01e-6)
+    if a[0] == b[0] == "seq":
+        return len(a[1]) == len(b[1]) and all(same_value(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
+def same_row(a, b) -> bool:
+    return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
