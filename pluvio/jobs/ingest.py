@@ -21,9 +21,11 @@ from pluvio.session import run_folder
 from pluvio.sources import tables as T
 
 
-def _store(spark: SparkSession, tables_dir: str, job: str, seeded: bool = True) -> TableStore:
+def _store(
+    spark: SparkSession, tables_dir: str, job: str, seeded: bool = True, grain: str = "month"
+) -> TableStore:
     base = T.readings(spark, tables_dir) if seeded else None
-    return TableStore(spark, run_folder(spark, job), base)
+    return TableStore(spark, run_folder(spark, job), base, grain=grain)
 
 
 def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,26 +88,33 @@ def stamp_ingestion(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     )
 
 
-def load_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk-load the landing zone; returns the inserted keys, rounded for storage."""
-    store = _store(spark, tables_dir, "load-raw-zone")
+def load_raw_zone(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+    """Bulk-load the landing zone; returns the inserted keys, rounded for storage.
+
+    ``grain`` is the partition grain of the written readings (``month`` or ``day``).
+    """
+    store = _store(spark, tables_dir, "load-raw-zone", grain=grain)
     result = _load_raw_zone(store, T.landed_records(spark, tables_dir))
     return result.rows.select("city", "record_ts", "rainfall_mm")
 
 
-def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_readings(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
     """Insert-if-absent merge of the zone; the readings table after the load."""
-    store = _store(spark, tables_dir, "append-readings")
+    store = _store(spark, tables_dir, "append-readings", grain=grain)
     _load_raw_zone(store, T.landed_records(spark, tables_dir))
     return store.readings().select("city", "record_ts", "rainfall_mm")
 
 
-def ingest_cycle(spark: SparkSession, tables_dir: str, max_cycles: int | None = None) -> DataFrame:
+def ingest_cycle(
+    spark: SparkSession, tables_dir: str, max_cycles: int | None = None, grain: str = "month"
+) -> DataFrame:
     """Load, validate, gate and publish per 10-minute landing cycle, in order.
 
     Returns one row per cycle: attempted, inserted, rejected, gate_passed.
+    With ``max_cycles`` the pending cycles are committed in chunks of that
+    many, each recorded before the next starts.
     """
-    store = _store(spark, tables_dir, "ingest-cycle")
+    store = _store(spark, tables_dir, "ingest-cycle", grain=grain)
     rules = load_rules(T.rule_suite(spark, tables_dir))
     landed = T.landed_records(spark, tables_dir)
     while True:
@@ -118,10 +127,10 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, max_cycles: int | None =
 
 
 def rebuild_readings_from_zone(
-    spark: SparkSession, tables_dir: str, max_cycles: int | None = None
+    spark: SparkSession, tables_dir: str, max_cycles: int | None = None, grain: str = "month"
 ) -> DataFrame:
     """Rebuild readings from an empty table by replaying every landing cycle."""
-    store = _store(spark, tables_dir, "rebuild-readings", seeded=False)
+    store = _store(spark, tables_dir, "rebuild-readings", seeded=False, grain=grain)
     landed = T.landed_records(spark, tables_dir)
     while True:
         run = C.run_cycles(store, landed, None, max_cycles=max_cycles, validate=False)
