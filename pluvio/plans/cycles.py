@@ -116,8 +116,8 @@ def gate_sweep(
 
     ``stored`` rows are present from the start; ``inserted`` rows from their
     ``cycle_ts`` on.  Events are summed per slot first (partial aggregation,
-    at most one row per slot and task), so the ordered running sum only sees
-    one row per 10-minute slot of the calendar span.
+    at most one row per slot and task); the running sum over slots is then
+    taken block by block (:func:`running_totals`).
     """
     reach = F.expr(f"INTERVAL {hours * 60 - minutes} MINUTES")
     measures = ["n"] + [f"b{r.rule_id}" for r in rules] + [f"d{r.rule_id}" for r in rules]
@@ -143,13 +143,40 @@ def gate_sweep(
         *[F.sum(m).alias(m) for m in measures]
     )
     marks = cycles.select(_slot(F.col("cycle_ts"), minutes).alias("slot"), "cycle_ts")
-    grid = per_slot.join(marks, "slot", "full")
-    # One row per calendar slot with activity: bounded by the time span, not the data volume.
-    w = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    running = grid.select(
-        "slot", "cycle_ts", *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).alias(m) for m in measures]
+    grid = per_slot.join(marks, "slot", "full").select(
+        "slot", "cycle_ts", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures]
+    )
+    return running_totals(grid, measures, block=BLOCK_SLOTS).where(F.col("cycle_ts").isNotNull()).drop("slot")
+
+
+# Slots per block of the two-level running sum: 30 days of 10-minute slots.
+BLOCK_SLOTS = 30 * 144
+
+
+def running_totals(grid: DataFrame, measures: list[str], block: int = BLOCK_SLOTS) -> DataFrame:
+    """Running sums of ``measures`` over ``slot``, computed in blocks.
+
+    Within each block of ``block`` consecutive slots a window (partitioned by
+    block) gives the running sum; a running sum over the block totals -- one
+    row per block, about a dozen a year -- gives each block's offset.  So no
+    partition holds more than one block of slots, however long the span.
+    """
+    keyed = grid.withColumn("block", F.floor(F.col("slot") / block))
+    inside = Window.partitionBy("block").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    within = keyed.select(
+        "block", "slot", *[c for c in grid.columns if c not in measures and c != "slot"],
+        *[F.sum(m).over(inside).alias(m) for m in measures],
+    )
+    totals = keyed.groupBy("block").agg(*[F.sum(m).alias(m) for m in measures])
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "block", *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"off_{m}") for m in measures]
+    )
+    joined = within.join(F.broadcast(offsets), "block")
+    return joined.select(
+        "slot", *[c for c in grid.columns if c not in measures and c != "slot"],
+        *[(F.col(m) + F.col(f"off_{m}")).alias(m) for m in measures],
     )
-    return running.where(F.col("cycle_ts").isNotNull()).drop("slot")
 
 
 def cycle_results(sweep: DataFrame, rules: list[Rule], minutes: int = 10) -> DataFrame:
