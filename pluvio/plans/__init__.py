@@ -1,0 +1,2 @@
+"""Multi-step jobs with side effects: loads, cycle replays, validate-gate-publish, reports,
+and the table store they write to."""
