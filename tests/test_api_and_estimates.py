@@ -213,3 +213,21 @@ def test_clusters_cover_every_station_with_data(spark, small_dir):
     cities = {r.city for r in T.readings(spark, small_dir).select("city").distinct().collect()}
     assert {r.city for r in got} == cities
     assert all(0 <= r.cluster < 4 and len(r.profile) == 12 for r in got)
+
+
+def test_gap_imputation_beats_station_mean_on_held_out_hours(spark, mid_dir):
+    hourly = H.hourly_first_reading(T.readings(spark, mid_dir)).where("rainfall_mm BETWEEN 0 AND 500")
+    fold = hourly.withColumn("k", F.xxhash64("city", "hour_ts") % 7)
+    kept = fold.where("k != 0").drop("k")
+    hidden = fold.where("k = 0").select(
+        "city", "hour_ts", F.col("rainfall_mm").cast("double").alias("truth")
+    )
+    imputed = M.hourly_gap_imputation(kept, T.stations(spark, mid_dir))
+    mean = kept.groupBy("city").agg(F.avg(F.col("rainfall_mm").cast("double")).alias("m"))
+    scored = hidden.join(imputed, ["city", "hour_ts"]).join(mean, "city").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("imputed_mm") - F.col("truth"))).alias("mae"),
+        F.avg(F.abs(F.col("m") - F.col("truth"))).alias("mae_mean"),
+    ).first()
+    assert scored.n > 1000
+    assert scored.mae < scored.mae_mean
