@@ -231,3 +231,15 @@ def test_gap_imputation_beats_station_mean_on_held_out_hours(spark, mid_dir):
     ).first()
     assert scored.n > 1000
     assert scored.mae < scored.mae_mean
+
+
+def test_wet_hour_forecast_beats_climatology_on_held_out_hours(spark, mid_dir):
+    from pluvio.jobs import models
+
+    skill = models.wet_hour_forecast_skill(spark, mid_dir).agg(
+        F.sum("tested").alias("n"),
+        (F.sum(F.col("brier") * F.col("tested")) / F.sum("tested")).alias("brier"),
+        (F.sum(F.col("brier_climatology") * F.col("tested")) / F.sum("tested")).alias("climatology"),
+    ).first()
+    assert skill.n > 100
+    assert skill.brier < skill.climatology
