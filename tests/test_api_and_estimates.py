@@ -204,6 +204,24 @@ def test_anomaly_scores_flag_negative_and_extreme_values(spark, small_dir):
     assert scored.count() == T.readings(spark, small_dir).count()
     flagged = scored.where("rainfall_mm < 0 OR rainfall_mm > 500")
     assert flagged.where("NOT anomalous").count() == 0
+    assert scored.where("rainfall_mm = 0 AND anomalous").count() == 0
+
+
+def test_anomaly_scores_single_out_a_misreading_gauge(spark, mid_dir):
+    # The busiest station's gauge misreads during the final three weeks of the
+    # history; its flag rate there should stand far above its earlier rate.
+    readings = T.readings(spark, mid_dir)
+    busiest = readings.groupBy("city").count().orderBy(F.desc("count")).first().city
+    end = readings.agg(F.max("record_ts")).first()[0]
+    late = F.col("record_ts") >= F.lit(end - dt.timedelta(days=21))
+    rates = {
+        r.late: r.rate
+        for r in M.reading_anomaly_scores(readings).where(F.col("city") == busiest)
+        .groupBy(late.alias("late")).agg(F.avg(F.col("anomalous").cast("double")).alias("rate"))
+        .collect()
+    }
+    assert rates[True] > 5 * rates[False]
+    assert rates[False] < 0.01
 
 
 def test_clusters_cover_every_station_with_data(spark, small_dir):
