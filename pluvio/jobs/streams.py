@@ -66,14 +66,19 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.appended_readings().select("city", "record_ts", "rainfall_mm")
 
 
-def resume_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing stream stopped after its first micro-batch, then restarted to the end."""
+def resume_ingest_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
+    """The landing stream stopped after its first micro-batch, then restarted to the end.
+
+    A file stream takes ``max_files`` files per micro-batch, so a restart has
+    something left to resume when the landed zone spans several files; the
+    result equals one uninterrupted run either way.
+    """
     folder = run_folder(spark, "resume-stream")
     source = _stream_path(tables_dir, T.LANDED_RECORDS)
     base = T.readings(spark, tables_dir)
     rules = load_rules(T.rule_suite(spark, tables_dir))
-    ingest_landing_stream(spark, source, base, rules, folder, stop_after_batches=1)
-    store = ingest_landing_stream(spark, source, base, rules, folder)
+    ingest_landing_stream(spark, source, base, rules, folder, max_files=max_files, stop_after_batches=1)
+    store = ingest_landing_stream(spark, source, base, rules, folder, max_files=max_files)
     return store.appended_readings().select("city", "record_ts", "rainfall_mm")
 
 
