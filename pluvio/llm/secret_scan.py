@@ -81,7 +81,8 @@ def _query(parsed) -> tuple:
                 if kind is op.BRANCH:
                     parts.append(("or", [_query(branch) for branch in value[1]]))
                 elif kind in (op.MAX_REPEAT, op.MIN_REPEAT) and value[0] > 0:
-                    parts.append(_query(value[2]))
+                    repeated = _query(value[2])
+                    parts.extend([repeated] if repeated[1] else [])
 
     read(parsed)
     end_run()

@@ -26,11 +26,10 @@ def test_queries_follow_from_the_expressions():
                 ("and", ["tok", "oke", "ken"]),
                 ("and", ["api", "key"]),
             ],
-        ),
-        ("and", []),
+        )
     ]
     assert trigram_query(RULES[1]) == ("and", ["aki", "kia"])
-    assert trigram_query(RULES[2])[1] == [("and", [])]  # searched for in every text
+    assert trigram_query(RULES[2]) == ("and", [])  # searched for in every text
 
 
 def test_spans_equal_the_plain_expressions(spark):
