@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import stations as S
-from pluvio.plans.joins import join_bounded
+from pluvio.operators.quality import load_rules
+from pluvio.plans.polling import load_answers
+from pluvio.plans.store import TableStore
 from pluvio.session import run_folder
 from pluvio.sources import raw_zone as Z
 from pluvio.sources import tables as T
@@ -92,7 +94,7 @@ def land_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "land-api")
     cycles.where(F.col("failures") > 0).write.mode("overwrite").parquet(f"{folder}/failed_cycles")
     good_cycles = cycles.where(F.col("failures") == 0).select("poll_ts")
-    records = join_bounded(_records(responses), good_cycles, "poll_ts", "left_semi")
+    records = _records(responses).join(good_cycles, "poll_ts", "left_semi")
     records.write.mode("overwrite").parquet(f"{folder}/records")
     landed = spark.read.parquet(f"{folder}/records")
     latest = Z.latest_per_name(
@@ -103,6 +105,14 @@ def land_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("response_id", "poll_ts", "city", "record_ts", "rainfall_mm", "raw_name")
 
 
+def poll_weather_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded answers for active stations, loaded poll by poll; the readings they add."""
+    store = TableStore(spark, run_folder(spark, "polls"), T.readings(spark, tables_dir))
+    active = T.stations(spark, tables_dir).where("active").select("city")
+    answers = T.api_responses(spark, tables_dir).join(active, "city", "left_semi")
+    return load_answers(store, answers, load_rules(T.rule_suite(spark, tables_dir)))
+
+
 def station_requests(spark: SparkSession, tables_dir: str, base_url: str = WEATHER_BASE_URL) -> DataFrame:
     """Metric-units request address per active station, without the access key."""
     return S.station_requests(T.stations(spark, tables_dir), base_url)

@@ -1,23 +1,24 @@
 """Validation, gating and publication jobs.
 
-The default run time is 2026-12-30 12:00 UTC and the default month for the
-gate calendar is December 2026, the end of the readings history.
+A run time ``as_of`` is UTC and defaults to now.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.functions import instant
+from pluvio.functions import instant, utc_day
 
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
+from pluvio.plans.publish import publish_if_valid, refresh_days_since, store_run
 from pluvio.plans.store import TableStore
 from pluvio.session import run_folder
 from pluvio.sources import tables as T
 
-AS_OF = "2026-12-30 12:00:00"
 SINCE = "2026-12-30 00:00:00"
 LAST_PUBLISH = "2026-12-29 12:00:00"
 GATE_FIRST_RUN = "2026-12-01 00:00:00"
@@ -28,9 +29,13 @@ def _rules(spark: SparkSession, tables_dir: str) -> list[Q.Rule]:
     return Q.load_rules(T.rule_suite(spark, tables_dir))
 
 
-def trailing_window(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def _run_time(as_of) -> str | dt.datetime:
+    return as_of or dt.datetime.now(dt.timezone.utc)
+
+
+def trailing_window(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Readings a validation run at ``as_of`` checks (last 24 h, no upper bound)."""
-    return Q.trailing_window(T.readings(spark, tables_dir), as_of)
+    return Q.trailing_window(T.readings(spark, tables_dir), _run_time(as_of))
 
 
 TRAILING_WINDOW_SQL = """
@@ -90,9 +95,9 @@ FROM readings
 """
 
 
-def validate_readings(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def validate_readings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The whole rule suite on the last day of readings: one row per rule."""
-    scope = Q.trailing_window(T.readings(spark, tables_dir), as_of)
+    scope = Q.trailing_window(T.readings(spark, tables_dir), _run_time(as_of))
     return Q.validate(scope, _rules(spark, tables_dir))
 
 
@@ -184,17 +189,18 @@ HAVING count(*) FILTER (WHERE rainfall_mm < 0 OR rainfall_mm > 500
 """
 
 
-def store_validation_results(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def store_validation_results(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Validate at ``as_of`` and append the per-rule results to a results store."""
     store = TableStore(spark, run_folder(spark, "validation-results"))
     store.ensure_tables()
+    as_of = _run_time(as_of)
     results = validate_readings(spark, tables_dir, as_of)
     store.store_results(Q.stamp_results(results, as_of))
     return store.results().select("run_name", "run_ts", "rule_id", "success", "unexpected_count")
 
 
 def validate_recent_readings(
-    spark: SparkSession, tables_dir: str, as_of=AS_OF, store: TableStore | None = None
+    spark: SparkSession, tables_dir: str, as_of=None, store: TableStore | None = None
 ) -> DataFrame:
     """Validate the last day, store the per-rule results, and summarise the run.
 
@@ -203,10 +209,8 @@ def validate_recent_readings(
     """
     store = store or TableStore(spark, run_folder(spark, "validate-recent"))
     store.ensure_tables()
-    results = validate_readings(spark, tables_dir, as_of)
-    store.store_results(Q.stamp_results(results, as_of))
-    stored = store.results().where(F.col("run_ts") == instant(as_of))
-    return Q.run_summary(stored, as_of)
+    as_of = _run_time(as_of)
+    return store_run(store, validate_readings(spark, tables_dir, as_of), as_of)
 
 
 VALIDATE_RECENT_READINGS_SQL = f"""
@@ -218,16 +222,14 @@ FROM r
 """
 
 
-def publish_hourly(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def publish_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Recompute the hourly table and publish it only when validation at ``as_of`` passes.
 
     On a failed gate the previous version stays current (empty on a first
     run).  Returns the published table as readers see it.
     """
-    from pluvio.plans.publish import publish_if_valid
-
     store = TableStore(spark, run_folder(spark, "publish-hourly"), T.readings(spark, tables_dir))
-    publish_if_valid(store, _rules(spark, tables_dir), as_of)
+    publish_if_valid(store, _rules(spark, tables_dir), _run_time(as_of))
     return store.hourly()
 
 
@@ -239,10 +241,16 @@ def refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_hourly_by_day(spark: SparkSession, tables_dir: str, since=SINCE) -> DataFrame:
-    """Rows rewritten by refreshing only the days loaded into since ``since``."""
+    """Publish the hourly table as of ``since``, then refresh the days loaded into since then.
+
+    Returns the rows of the refreshed days, as readers of the table see them.
+    """
     readings = T.readings(spark, tables_dir)
+    store = TableStore(spark, run_folder(spark, "refresh-by-day"), readings)
+    store.publish_hourly(H.hourly_first_reading(readings.where(F.col("ingestion_ts") < instant(since))))
+    refresh_days_since(store, since)
     days = H.touched_days(readings, since)
-    return H.refresh_rows_for_days(readings, days)
+    return store.hourly().withColumn("day", utc_day("hour_ts")).join(days, "day", "left_semi").drop("day")
 
 
 REFRESH_HOURLY_BY_DAY_SQL = """

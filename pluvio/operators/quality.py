@@ -212,7 +212,7 @@ def quality_gate(
     reach = F.unix_seconds("record_ts") + F.lit(hours * 3600) - F.unix_seconds(t0)
     k = F.least(F.floor(reach / 3600), n_runs_col)
     hist = (
-        readings.where(F.col("record_ts").isNotNull())
+        readings.where(F.col("record_ts") >= t0 - F.expr(f"INTERVAL {hours} HOURS"))
         .select(k.alias("k"), *[r.breaks().alias(f"b{r.rule_id}") for r in rules])
         .where(F.col("k") >= 0)
         .groupBy("k")

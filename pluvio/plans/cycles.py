@@ -28,8 +28,10 @@ one job per step, with the same result:
 
 Pending cycles can be committed in chunks (``max_cycles``); each chunk
 writes its readings batch, its rule results and (when a gate passed) a new
-hourly version, then records its cycles in ``cycles_log``.  A rerun skips
-recorded cycles, so it resumes at the first unfinished one.
+hourly version, then records its cycles in ``cycles_log``.  A rerun takes the
+files that no recorded run has processed, so it resumes at the first
+unfinished cycle and also loads files that landed in a recorded cycle's slot
+after its run; those get a log row of their own.
 """
 
 from __future__ import annotations
@@ -43,7 +45,6 @@ from pluvio.functions import cycle_start, run_name
 from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators.quality import Rule
-from pluvio.plans.joins import join_bounded
 from pluvio.plans.load import stored_in_span
 from pluvio.plans.store import RESULTS_SCHEMA, TableStore, read_or_empty
 
@@ -62,20 +63,32 @@ def cycles_log(store: TableStore) -> DataFrame:
     return read_or_empty(store.spark, store.path("cycles_log"), CYCLES_LOG_SCHEMA)
 
 
-def _pending(parsed: DataFrame, store: TableStore, minutes: int, max_cycles: int | None) -> DataFrame:
-    """Landed records of cycles not yet recorded in the cycles log."""
-    last_done = cycles_log(store).agg(F.max("cycle_ts")).first()[0]
-    rows = parsed.withColumn("cycle_ts", cycle_start("modified_ts", minutes))
-    if last_done is not None:
-        rows = rows.where(F.col("cycle_ts") > F.lit(last_done))
+def _file(landed: DataFrame) -> DataFrame:
+    """Add the landed file's identity: another content or time is another file."""
+    return landed.withColumn("file", F.xxhash64("raw_name", "modified_ts", "body"))
+
+
+def pending_files(
+    landed: DataFrame, store: TableStore, minutes: int = 10, max_cycles: int | None = None
+) -> DataFrame:
+    """Landed files that no recorded run has processed.
+
+    A run may come while its last cycle's slot is still filling.  Files that
+    land in a recorded slot afterwards are found because the slot then holds
+    more files than were recorded; only such slots are compared file by file.
+    """
+    slot = cycle_start("modified_ts", minutes)
+    recorded = cycles_log(store).groupBy("cycle_ts").agg(F.sum("attempted").alias("recorded"))
+    slots = landed.groupBy(slot.alias("cycle_ts")).agg(F.count(F.lit(1)).alias("landed"))
+    waiting = slots.join(recorded, "cycle_ts", "left").where("recorded IS NULL OR landed > recorded")
+    done = read_or_empty(store.spark, store.path("cycle_files"), "file BIGINT, cycle_ts TIMESTAMP, batch STRING")
+    done = done.join(store.committed_batches().select("batch"), "batch", "left_semi")
+    files = _file(landed).withColumn("cycle_ts", slot).join(waiting.select("cycle_ts"), "cycle_ts", "left_semi")
+    files = files.join(done.select("cycle_ts", "file"), ["cycle_ts", "file"], "left_anti")
     if max_cycles:
-        bound = (
-            rows.select("cycle_ts").distinct().orderBy("cycle_ts").limit(max_cycles)
-            .agg(F.max("cycle_ts")).first()[0]
-        )
-        if bound is not None:
-            rows = rows.where(F.col("cycle_ts") <= F.lit(bound))
-    return rows
+        next_cycles = files.select("cycle_ts").distinct().orderBy("cycle_ts").limit(max_cycles)
+        files = files.join(next_cycles, "cycle_ts", "left_semi")
+    return files.select("raw_name", "modified_ts", "body")
 
 
 def cycle_outcomes(rows: DataFrame) -> DataFrame:
@@ -89,7 +102,7 @@ def cycle_outcomes(rows: DataFrame) -> DataFrame:
 def cycle_inserts(rows: DataFrame, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys inserted by the run, each with the cycle that inserts it."""
     accepted = outcomes.where(~F.col("rejected")).select("cycle_ts")
-    good = join_bounded(rows, accepted, "cycle_ts", "left_semi")
+    good = rows.join(accepted, "cycle_ts", "left_semi")
     firsts = good.groupBy(*I.KEY).agg(
         F.min_by(
             F.struct("rainfall_mm", "raw_name", "modified_ts", "cycle_ts"), I.arrival_key()
@@ -111,15 +124,17 @@ def gate_sweep(
     rules: list[Rule],
     minutes: int = 10,
     hours: int = 24,
+    delay: int | None = None,
 ) -> DataFrame:
     """Per cycle: rows in validation scope and per-rule breaking / divisor counts.
 
-    ``stored`` rows are present from the start; ``inserted`` rows from their
+    A cycle looks back ``hours`` from ``delay`` minutes after its start, by
+    default from its end.  ``stored`` rows are present from the start; ``inserted`` rows from their
     ``cycle_ts`` on.  Events are summed per slot first (partial aggregation,
     at most one row per slot and task); the running sum over slots is then
     taken block by block (:func:`running_totals`).
     """
-    reach = F.expr(f"INTERVAL {hours * 60 - minutes} MINUTES")
+    reach = F.expr(f"INTERVAL {hours * 60 - (minutes if delay is None else delay)} MINUTES")
     measures = ["n"] + [f"b{r.rule_id}" for r in rules] + [f"d{r.rule_id}" for r in rules]
 
     def events(df: DataFrame, start_slot) -> DataFrame:
@@ -179,9 +194,9 @@ def running_totals(grid: DataFrame, measures: list[str], block: int = BLOCK_SLOT
     )
 
 
-def cycle_results(sweep: DataFrame, rules: list[Rule], minutes: int = 10) -> DataFrame:
+def cycle_results(sweep: DataFrame, rules: list[Rule], delay: int = 10) -> DataFrame:
     """Per-rule results of every validated cycle, in the results-store shape."""
-    run_ts = F.col("cycle_ts") + F.expr(f"INTERVAL {minutes} MINUTES")
+    run_ts = F.col("cycle_ts") + F.expr(f"INTERVAL {delay} MINUTES")
     rows = [
         F.struct(
             F.lit(r.rule_id).cast("int").alias("rule_id"),
@@ -217,22 +232,22 @@ def run_cycles(
     """
     spark: SparkSession = store.spark
     store.ensure_tables()
-    # The batch is named after its first pending cycle, so a rerun after a
+    # The batch is named after the cycles recorded so far, so a rerun after a
     # crash (nothing recorded yet) rewrites the same folders instead of
     # adding new ones.
-    last_done = cycles_log(store).agg(F.max("cycle_ts")).first()[0]
-    first = landed.select(cycle_start("modified_ts", minutes).alias("c"))
-    if last_done is not None:
-        first = first.where(F.col("c") > F.lit(last_done))
-    first = first.agg(F.min("c")).first()[0]
-    if first is None:
-        return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
-    batch = f"cycles-{first:%Y%m%dT%H%M%S}"
+    batch = f"cycles-{cycles_log(store).count():012d}"
     stage = f"{store.root}/staging/{batch}"
 
-    rows = _pending(I.parse_landed(landed), store, minutes, max_cycles)
+    rows = _file(I.parse_landed(pending_files(landed, store, minutes, max_cycles)))
+    rows = rows.withColumn("cycle_ts", cycle_start("modified_ts", minutes))
     rows.drop("body").write.mode("overwrite").parquet(f"{stage}/rows")
     rows = spark.read.parquet(f"{stage}/rows")
+    first = rows.agg(F.min("cycle_ts")).first()[0]
+    if first is None:
+        return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
+    rows.select("file", "cycle_ts").write.mode("overwrite").parquet(
+        f"{store.path('cycle_files')}/batch={batch}"
+    )
     outcomes = cycle_outcomes(rows)
     outcomes.write.mode("overwrite").parquet(f"{stage}/outcomes")
     outcomes = spark.read.parquet(f"{stage}/outcomes")
@@ -244,15 +259,17 @@ def run_cycles(
 
     # Ids ascend in load order; each row's load time is the end of its cycle.
     load_ts = F.col("cycle_ts") + F.expr(f"INTERVAL {minutes} MINUTES")
-    last_id = store.last_id()
+    last_id = store.last_id(exclude_batch=batch)
     ordered = inserted.orderBy("cycle_ts", "modified_ts", "raw_name", "city", "record_ts")
     stamped = ordered.select(
         (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("id"),
         "city", "record_ts", "rainfall_mm", load_ts.alias("ingestion_ts"),
     )
     n_inserted = inserted.count()
-    if n_inserted:
+    if n_inserted and not store.is_committed(batch):
         store.write_batch(batch, stamped)
+    # The readings become visible before any hourly value that rests on them.
+    store.commit_batch(batch, n_inserted)
 
     per_cycle = inserted.groupBy("cycle_ts").agg(F.count(F.lit(1)).alias("inserted"))
     summary = outcomes.join(per_cycle, "cycle_ts", "left").select(
@@ -262,7 +279,10 @@ def run_cycles(
     version = None
     if validate:
         accepted = outcomes.where(~F.col("rejected")).select("cycle_ts")
-        sweep = gate_sweep(stored, inserted, accepted, rules, minutes, hours)
+        # No cycle of this run looks further back than the first one does.
+        scope = F.lit(first) + F.expr(f"INTERVAL {minutes - hours * 60} MINUTES")
+        recent = stored.where(F.col("record_ts") >= scope)
+        sweep = gate_sweep(recent, inserted, accepted, rules, minutes, hours)
         sweep.write.mode("overwrite").parquet(f"{stage}/sweep")
         sweep = spark.read.parquet(f"{stage}/sweep")
         cycle_results(sweep, rules, minutes).write.mode("overwrite").parquet(
@@ -290,8 +310,6 @@ def run_cycles(
     )
     summary.write.mode("overwrite").parquet(f"{stage}/summary")
     summary = spark.read.parquet(f"{stage}/summary")
-    # Commit point: the batch becomes visible, then its cycles are recorded.
-    store.commit_batch(batch, n_inserted)
     summary.write.mode("append").parquet(store.path("cycles_log"))
     return CycleRun(summary, version)
 

@@ -79,7 +79,7 @@ def load_raw_zone(
     n = insert.count()
     if n:
         I.enforce_schema(insert)
-        stamped = I.stamp_ingestion(insert, store.last_id(), load_time)
+        stamped = I.stamp_ingestion(insert, store.last_id(exclude_batch=batch), load_time)
         store.write_batch(batch, stamped)
     store.commit_batch(batch, n)
     return LoadResult(batch, attempted, n, store.batch_rows(batch))

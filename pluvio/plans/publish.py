@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions import instant
-
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
 from pluvio.plans.store import TableStore
@@ -22,13 +21,24 @@ class GateOutcome:
     version: int | None
 
 
+def store_run(store: TableStore, results: DataFrame, as_of) -> DataFrame:
+    """Keep a run's per-rule results and summarise this run alone.
+
+    Earlier runs at the same time stay stored but don't count: after a repair
+    of the data, a repeated run can pass.
+    """
+    results = Q.stamp_results(results, as_of)
+    # One row per rule, evaluated once.
+    ran = store.spark.createDataFrame(results.collect(), results.schema)
+    store.store_results(ran)
+    return Q.run_summary(ran, as_of)
+
+
 def validate_and_store(store: TableStore, rules: list[Q.Rule], as_of) -> tuple[str, int, int, bool]:
     """Run the suite on the store's last day of readings and keep the per-rule results."""
     store.ensure_tables()
     results = Q.validate(Q.trailing_window(store.readings(), as_of), rules)
-    store.store_results(Q.stamp_results(results, as_of))
-    ran = store.results().where(F.col("run_ts") == instant(as_of))
-    summary = Q.run_summary(ran, as_of).first()
+    summary = store_run(store, results, as_of).first()
     return summary["run_name"], summary["evaluated"], summary["rules_failed"], summary["success"]
 
 

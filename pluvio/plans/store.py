@@ -7,11 +7,12 @@ Layout under one root folder (on storage every executor can reach):
   recorded in ``readings_log``; a rerun of an unrecorded batch overwrites
   the same folder, so a retried load never writes a row twice.
 - ``readings_log``: one row per committed batch.
-- ``hourly/version=<n>/part=<date>/``: published versions of the hourly
-  table; ``hourly_log`` records each published version.  Readers take the
-  highest recorded version, so a publish switches them from one complete
-  version to the next; older versions stay readable.
-- ``validation_results``: every validation run's per-rule results.
+- ``hourly/version=<n>/part=<date>/``: the partitions that publish ``n`` wrote.
+  ``hourly_log`` has one row per publish, which lists the folder of every
+  partition of the table as it then stands.  Readers take the last row, so one
+  append switches them from one complete table to the next.  Folders are never
+  written again: a table that was opened before a publish stays readable.
+- ``validation_results/batch=<id>/``: every validation run's per-rule results.
 - ``quarantine``: landed records or readings that broke a rule, with reasons.
 
 The readings a store serves are the base table it was opened on plus its
@@ -26,13 +27,14 @@ the touched partitions while keeping every other day's rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import partition_of, utc_day
-from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA
+from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA, balanced
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
 HOURLY_COLUMNS = ["city", "hour_ts", "rainfall_mm"]
@@ -43,11 +45,22 @@ RESULTS_SCHEMA = (
 )
 
 
+HOURLY_LOG_SCHEMA = (
+    "version BIGINT, published_ts TIMESTAMP, rows BIGINT, folders ARRAY<STRUCT<part: DATE, version: BIGINT>>"
+)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet folder read with a declared schema; empty when it does not exist yet."""
+    """A Parquet folder read with a declared schema; empty when it does not exist yet.
+
+    Any other failure to read it is raised: a table that can't be read must
+    not pass for an empty one.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -74,19 +87,18 @@ class TableStore:
     # -- creation --------------------------------------------------------
     def ensure_tables(self) -> None:
         """Create the readings log, hourly log and results tables if absent."""
-        for name, schema in (
-            ("readings_log", LOG_SCHEMA),
-            ("hourly_log", "version BIGINT, published_ts TIMESTAMP, rows BIGINT"),
-            ("validation_results", RESULTS_SCHEMA),
+        for name, folder, schema in (
+            ("readings_log", "readings_log", LOG_SCHEMA),
+            ("hourly_log", "hourly_log", HOURLY_LOG_SCHEMA),
+            ("validation_results", "validation_results/batch=none", RESULTS_SCHEMA),
         ):
             try:
                 # Resolving the path is enough: a missing folder fails here, no job runs.
                 self.spark.read.schema(schema).parquet(self.path(name))
-                exists = True
-            except AnalysisException:
-                exists = False
-            if not exists:
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(folder))
 
     # -- readings --------------------------------------------------------
     def committed_batches(self) -> DataFrame:
@@ -113,8 +125,7 @@ class TableStore:
         done = self.committed_batches().select("batch")
         if exclude_batch is not None:
             done = done.where(F.col("batch") != exclude_batch)
-        # The batch log has one row per load: small, bounded by the number of loads.
-        return rows.join(F.broadcast(done), "batch", "left_semi").select(*READINGS_COLUMNS)
+        return rows.join(done, "batch", "left_semi").select(*READINGS_COLUMNS)
 
     def readings(self, exclude_batch: str | None = None, span=None) -> DataFrame:
         """The readings table: base rows plus committed batches (optionally one span)."""
@@ -126,7 +137,10 @@ class TableStore:
             base = base.where(F.col("record_ts").between(F.lit(span[0]), F.lit(span[1])))
         return base.unionByName(appended)
 
-    def last_id(self) -> int:
+    def is_committed(self, batch: str) -> bool:
+        return not self.committed_batches().where(F.col("batch") == batch).isEmpty()
+
+    def last_id(self, exclude_batch: str = "") -> int:
         """Greatest stored id (0 when empty); one number read on the driver.
 
         Each committed batch records its greatest id in the batch log, so only
@@ -135,23 +149,29 @@ class TableStore:
         if self._base_max_id is None:
             base = self.base.agg(F.max("id")).first()[0] if self.base is not None else None
             self._base_max_id = int(base or 0)
-        logged = self.committed_batches().agg(F.max("max_id")).first()[0]
+        others = self.committed_batches().where(F.col("batch") != exclude_batch)
+        logged = others.agg(F.max("max_id")).first()[0]
         return max(self._base_max_id, int(logged or 0))
 
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         """Write one batch folder whole (replacing an unrecorded earlier attempt)."""
         (
-            rows.select(*READINGS_COLUMNS)
-            .withColumn("part", partition_of("record_ts", self.grain))
-            .repartition("part")
-            .sortWithinPartitions("city", "record_ts")
+            balanced(
+                rows.select(*READINGS_COLUMNS).withColumn("part", partition_of("record_ts", self.grain))
+            )
+            .sortWithinPartitions("part", "city", "record_ts")
             .write.mode("overwrite")
             .partitionBy("part")
             .parquet(f"{self.path('readings')}/batch={batch}")
         )
 
     def commit_batch(self, batch: str, rows: int | None = None) -> None:
-        """Record a written batch; from now on its rows are part of the readings table."""
+        """Record a written batch; from now on its rows are part of the readings table.
+
+        A batch that is already recorded stays as it is.
+        """
+        if self.is_committed(batch):
+            return
         n, max_id = self.batch_rows(batch).agg(F.count(F.lit(1)), F.max("id")).first()
         self.spark.createDataFrame(
             [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id)],
@@ -165,92 +185,94 @@ class TableStore:
 
     # -- hourly ----------------------------------------------------------
     def hourly_versions(self) -> DataFrame:
-        return read_or_empty(
-            self.spark, self.path("hourly_log"), "version BIGINT, published_ts TIMESTAMP, rows BIGINT"
-        )
+        return read_or_empty(self.spark, self.path("hourly_log"), HOURLY_LOG_SCHEMA)
 
     def current_version(self) -> int | None:
         value = self.hourly_versions().agg(F.max("version")).first()[0]
         return None if value is None else int(value)
 
+    def _folders(self, version: int | None) -> dict[dt.date, int]:
+        """Which publish wrote each partition of a version: a row for each month or day."""
+        row = self.hourly_versions().where(F.col("version") == version).first()
+        return {f["part"]: f["version"] for f in row["folders"]} if row else {}
+
     def hourly(self, version: int | None = None, with_part: bool = False) -> DataFrame:
         """The published hourly table (the latest version unless one is named)."""
         if version is None:
             version = self.current_version()
+        return self._read_hourly(self._folders(version), with_part)
+
+    def _read_hourly(self, folders: dict[dt.date, int], with_part: bool = False) -> DataFrame:
         cols = HOURLY_COLUMNS + (["part"] if with_part else [])
-        if version is None:
-            return self.spark.createDataFrame([], HOURLY_SCHEMA + ", part DATE").select(*cols)
-        return read_or_empty(
-            self.spark, f"{self.path('hourly')}/version={version}", HOURLY_SCHEMA + ", part DATE"
-        ).select(*cols)
+        schema = HOURLY_SCHEMA + ", part DATE"
+        if not folders:
+            return self.spark.createDataFrame([], schema).select(*cols)
+        root = self.path("hourly")
+        paths = [f"{root}/version={version}/part={part}" for part, version in sorted(folders.items())]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*cols)
 
     def publish_hourly(self, hourly: DataFrame) -> int:
-        """Write a new complete version beside the old ones, then switch readers to it.
+        """Write a complete hourly table beside the old one, then switch readers to it."""
+        rows = hourly.select(*HOURLY_COLUMNS).withColumn("part", partition_of("hour_ts", self.grain))
+        return self._publish(rows, {})
+
+    def _publish(self, rows: DataFrame, kept: dict[dt.date, int]) -> int:
+        """Write ``rows`` as new partitions and log them together with the ``kept`` ones.
 
-        The switch is the append of one row to ``hourly_log``; until then
-        readers keep reading the previous version.
+        The logged time is that before the rows are read: readings loaded
+        meanwhile count as not published yet.
         """
-        current = self.current_version()
-        version = 1 if current is None else current + 1
+        started = dt.datetime.now(dt.timezone.utc)
+        version = (self.current_version() or 0) + 1
         target = f"{self.path('hourly')}/version={version}"
-        (
-            hourly.select(*HOURLY_COLUMNS)
-            .withColumn("part", partition_of("hour_ts", self.grain))
-            .repartition("part")
-            .sortWithinPartitions("city", "hour_ts")
-            .write.mode("overwrite")
-            .partitionBy("part")
-            .parquet(target)
-        )
-        rows = self.spark.read.parquet(target).count()
+        balanced(rows).sortWithinPartitions("part", "city", "hour_ts").write.mode("overwrite").partitionBy(
+            "part"
+        ).parquet(target)
+        written = read_or_empty(self.spark, target, HOURLY_SCHEMA + ", part DATE")
+        counts = written.groupBy("part").count().collect()
+        folders = sorted({**kept, **{r["part"]: version for r in counts}}.items())
         self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), rows)],
-            "version BIGINT, published_ts TIMESTAMP, rows BIGINT",
+            [(version, started, sum(r["count"] for r in counts), folders)], HOURLY_LOG_SCHEMA
         ).write.mode("append").parquet(self.path("hourly_log"))
         return version
 
     def replace_hourly_days(self, rows: DataFrame, days: DataFrame) -> int:
-        """Replace the given days of the current hourly version, keeping all others.
+        """Publish the hourly table with the given days replaced and all others kept.
 
-        The partitions holding a touched day are rebuilt from their untouched
-        days' rows plus the new rows, staged, and written over only those
-        partitions (dynamic partition overwrite).  With no version yet, the
-        rows become version 1.  ``days`` is one row per calendar day, bounded
-        by the time span, and is broadcast.
+        Only the partitions holding a touched day are written anew, from their
+        untouched days' rows plus the new rows.  ``days`` has one row per
+        calendar day, so its partitions can be listed on the driver.
         """
         version = self.current_version()
         if version is None:
             return self.publish_hourly(rows)
-        day_list = F.broadcast(days.select("day").distinct())
-        parts = day_list.select(partition_of("day", self.grain).alias("part")).distinct()
-        old = self.hourly(version, with_part=True).join(F.broadcast(parts), "part", "left_semi")
-        kept = old.withColumn("day", utc_day("hour_ts")).join(day_list, "day", "left_anti").drop("day")
+        days = days.select("day").where("day IS NOT NULL").distinct()
+        touched = {r["part"] for r in days.select(partition_of("day", self.grain).alias("part")).distinct().collect()}
+        folders = self._folders(version)
+        old = self._read_hourly({p: v for p, v in folders.items() if p in touched}, with_part=True)
+        kept = old.withColumn("day", utc_day("hour_ts")).join(days, "day", "left_anti").drop("day")
         fresh = (
             rows.select(*HOURLY_COLUMNS)
             .withColumn("day", utc_day("hour_ts"))
-            .join(day_list, "day", "left_semi")
+            .join(days, "day", "left_semi")
             .drop("day")
             .withColumn("part", partition_of("hour_ts", self.grain))
         )
-        stage = f"{self.root}/staging/hourly-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-        kept.unionByName(fresh).write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (
-            staged.repartition("part")
-            .sortWithinPartitions("city", "hour_ts")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part")
-            .parquet(f"{self.path('hourly')}/version={version}")
+        return self._publish(
+            kept.unionByName(fresh), {p: v for p, v in folders.items() if p not in touched}
         )
-        return version
 
     # -- results and quarantine -----------------------------------------
-    def store_results(self, results: DataFrame) -> None:
-        results.write.mode("append").parquet(self.path("validation_results"))
+    def store_results(self, results: DataFrame, batch: str | None = None) -> None:
+        """Keep a run's results.  A run repeated under the same ``batch`` replaces its own."""
+        folder = f"batch={batch or uuid.uuid4().hex}"
+        results.write.mode("overwrite").parquet(f"{self.path('validation_results')}/{folder}")
 
     def results(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("validation_results"), RESULTS_SCHEMA)
+        rows = read_or_empty(
+            self.spark, self.path("validation_results"), RESULTS_SCHEMA + ", batch STRING"
+        )
+        return rows.drop("batch")
 
     def quarantine(self, rows: DataFrame, name: str) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path('quarantine')}/{name}")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions import offset_text, partition_of
 from pluvio.functions.records import RECORD_TS_FORMAT
+from pluvio.sources.tables import balanced
 
 # Declared schema of a landed record; it covers both record shapes.
 RAW_RECORD_SCHEMA = (
@@ -38,15 +39,16 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     Partitioned by UTC event month so loaders can read a period at a time.
     """
     (
-        records.select(
-            "raw_name",
-            "city",
-            offset_text("record_ts").alias("record_ts"),
-            "rainfall_mm",
-            partition_of("record_ts").alias("part"),
+        balanced(
+            records.select(
+                "raw_name",
+                "city",
+                offset_text("record_ts").alias("record_ts"),
+                "rainfall_mm",
+                partition_of("record_ts").alias("part"),
+            )
         )
-        .repartition("part")
-        .sortWithinPartitions("raw_name")
+        .sortWithinPartitions("part", "raw_name")
         .write.mode("overwrite")
         .partitionBy("part")
         .json(path)

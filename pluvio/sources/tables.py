@@ -8,6 +8,7 @@ scan, so a caller that needs two columns of ``readings`` reads two columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.session import configure
 
@@ -64,6 +65,15 @@ def rule_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, RULE_SUITE)
 
 
+def balanced(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a ``part`` together for writing, in tasks of about equal size.
+
+    A partition becomes one file, or several where it is larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return rows.hint("rebalance", F.col("part"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a coarse input over all cores before CPU-heavy per-row work.
 

@@ -123,7 +123,7 @@ def fetch_observations(
                 try:
                     status, body = transport(url + key_part, timeout_s)
                 except Exception as exc:  # no answer at all: recorded, then fails the batch
-                    status, body = -1, f"{type(exc).__name__}: {exc}"
+                    status, body = -1, type(exc).__name__  # its text may hold the key
                 statuses.append(int(status))
                 bodies.append(body)
             yield pd.DataFrame(

@@ -60,13 +60,23 @@ class LandingLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
         name = batch_name(self.prefix, batch_id)
+        if not self.gate_log().where(F.col("batch") == name).isEmpty():
+            return  # a repeat of a micro-batch that is done
         stage = f"{self.store.root}/staging/{name}"
-        batch.write.mode("overwrite").parquet(f"{stage}/input")
-        rows = spark.read.parquet(f"{stage}/input")
-        as_of = rows.agg(F.max("modified_ts")).first()[0]
+        I.parse_landed(batch).write.mode("overwrite").parquet(f"{stage}/parsed")
+        parsed = spark.read.parquet(f"{stage}/parsed")
+        as_of = parsed.agg(F.max("modified_ts")).first()[0]
         if as_of is None:
             return  # empty micro-batch
-        parsed = I.parse_landed(rows)
+        if not self.store.is_committed(name):
+            self._load(name, parsed, as_of, stage)
+        if self.rules is not None:
+            self._gate(name, as_of)
+
+    def _load(self, name: str, parsed: DataFrame, as_of: dt.datetime, stage: str) -> None:
+        """Insert the micro-batch's new keys; set its bad records aside."""
+        spark = self.store.spark
+        self.store.quarantine(I.bad_records(parsed), name)
         good = I.good_records(parsed)
         insert = I.insert_batch(good, stored_in_span(self.store, good, exclude_batch=name))
         insert.write.mode("overwrite").parquet(f"{stage}/insert")
@@ -76,8 +86,6 @@ class LandingLoader:
             I.enforce_schema(insert)
             self.store.write_batch(name, I.stamp_ingestion(insert, self.store.last_id(), as_of))
         self.store.commit_batch(name, n)
-        if self.rules is not None:
-            self._gate(name, as_of)
 
     def _gate(self, name: str, as_of: dt.datetime) -> None:
         """Validate at the batch's landing time; on success refresh the pending days.
@@ -91,7 +99,7 @@ class LandingLoader:
         results = Q.stamp_results(Q.validate(Q.trailing_window(readings, as_of), self.rules), as_of)
         # One row per rule: evaluated once, kept, and read for the gate decision.
         rows = results.collect()
-        self.store.store_results(spark.createDataFrame(rows, results.schema))
+        self.store.store_results(spark.createDataFrame(rows, results.schema), name)
         failed = sum(1 for r in rows if not r["success"])
         ok = failed == 0
         if ok:
@@ -149,6 +157,8 @@ class ObservationLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
         name = batch_name(self.prefix, batch_id)
+        if self.store.is_committed(name):
+            return  # a repeat of a micro-batch that is done
         stage = f"{self.store.root}/staging/{name}"
         batch.write.mode("overwrite").parquet(f"{stage}/input")
         rows = spark.read.parquet(f"{stage}/input")
@@ -192,7 +202,7 @@ def observations(store: TableStore, exclude_batch: str | None = None) -> DataFra
     done = store.committed_batches().select("batch")
     if exclude_batch is not None:
         done = done.where(F.col("batch") != exclude_batch)
-    return rows.join(F.broadcast(done), "batch", "left_semi").select(
+    return rows.join(done, "batch", "left_semi").select(
         "city", "record_ts", "rainfall_mm", "response_id"
     )
 

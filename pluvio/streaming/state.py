@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.functions import hour_start, partition_of, utc_day
 from pluvio.plans.store import read_or_empty
+from pluvio.sources.tables import balanced
 
 HOURLY_SCHEMA = "city STRING, hour_ts TIMESTAMP, rainfall_mm DECIMAL(6,2), part DATE"
 DAILY_SCHEMA = "city STRING, day DATE, total_mm DECIMAL(16,2), hours INT, part DATE"
@@ -49,7 +50,7 @@ def _rewrite_parts(spark: SparkSession, path: str, rows: DataFrame, stage: str)
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     (
-        staged.repartition("part")
+        balanced(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
@@ -109,8 +110,11 @@ class LatestUpserter:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self) -> DataFrame:
+    def table(self, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest that micro-batches before ``before`` wrote."""
         versions = read_or_empty(self.spark, f"{self.root}/latest", LATEST_SCHEMA + ", v BIGINT")
+        if before is not None:
+            versions = versions.where(F.col("v") < before)
         newest = versions.agg(F.max("v")).first()[0]
         if newest is None:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
@@ -122,7 +126,7 @@ class LatestUpserter:
         changed = self.spark.read.parquet(stage)
         if changed.isEmpty():
             return
-        current = self.table()
+        current = self.table(before=batch_id)  # a repeated micro-batch starts where it did at first
         merged = current.join(changed.select("city"), "city", "left_anti").unionByName(changed)
         merged.write.mode("overwrite").parquet(f"{self.root}/latest/v={batch_id}")
 

@@ -14,6 +14,9 @@ from pluvio.jobs import api as A
 from pluvio.jobs import approx as X
 from pluvio.operators import hourly as H
 from pluvio.operators import models as M
+from pluvio.operators import quality as Q
+from pluvio.plans.polling import load_answers
+from pluvio.plans.store import TableStore
 from pluvio.sources import tables as T
 from pluvio.sources import weather_api as W
 
@@ -261,3 +264,32 @@ def test_wet_hour_forecast_beats_climatology_on_held_out_hours(spark, mid_dir):
     ).first()
     assert skill.n > 100
     assert skill.brier < skill.climatology
+
+
+def test_the_access_key_never_enters_the_data(spark):
+    def broken(url, timeout):
+        raise ValueError(f"unknown url type: {url}")
+
+    requests = spark.createDataFrame([("A,XX", "weather.invalid?q=A")], "city string, url string")
+    (row,) = W.fetch_observations(requests, broken, api_key="made-up-key").collect()
+    assert row.body == "ValueError" and "made-up-key" not in str(row)
+
+
+def test_polls_add_first_answers_of_good_cycles(spark, tmp_path):
+    """Answers made up for the test: the second poll fails whole."""
+    at = dt.datetime(2026, 3, 1, 12)
+    later = dt.timedelta(minutes=10)
+
+    def answer(number, poll, second, status, rain):
+        body = f'{{"dt": 177236{number // 2}000, "rain": {{"1h": {rain}}}}}'
+        return number, "A,XX", at + poll * later, at + poll * later + dt.timedelta(seconds=second), status, body
+
+    rows = [answer(1, 0, 9, 200, 0.5), answer(0, 0, 9, 200, 0.125), answer(2, 1, 1, 200, 2), answer(4, 1, 1, 500, 2),
+            answer(3, 2, 1, 200, 3), answer(6, 2, 1, 200, 900)]
+    answers = spark.createDataFrame(rows, T.API_RESPONSES_SCHEMA)
+    store = TableStore(spark, str(tmp_path / "store"))
+    added = sorted((r.response_id, str(r.rainfall_mm)) for r in load_answers(store, answers, list(Q.DEFAULT_RULES)).collect())
+    assert added == [(0, "0.12"), (3, "3.00"), (6, "900.00")]
+    assert [str(r.rainfall_mm) for r in store.hourly().collect()] == ["0.12"]  # 900 mm closes the gate
+    assert load_answers(store, answers, list(Q.DEFAULT_RULES)).count() == 0
+    assert store.readings().count() == 3

@@ -188,3 +188,23 @@ def test_cycle_replay_property(spark, tmp_path_factory, drawn):
     assert got == expected
     appended = {(r.city, r.record_ts): r.rainfall_mm for r in store.appended_readings().collect()}
     assert appended == inserted
+
+
+def test_files_that_land_in_a_recorded_cycle_are_loaded_later(spark, setup, tmp_path):
+    """Two files of one slot, with a run between them; their content is made up for the test."""
+    _, _, _, rules = setup
+    base_t = dt.datetime(2025, 6, 1, 12, 1)
+    rows = [
+        (f"a_{i}.json", base_t + dt.timedelta(minutes=i),
+         f'{{"city": "A,XX", "record_ts": "2025-06-01 11:5{i}:00+00:00", "rainfall_mm": 1}}')
+        for i in range(3)
+    ]
+    landed = spark.createDataFrame(rows, "raw_name string, modified_ts timestamp, body string")
+    store = TableStore(spark, str(tmp_path / "store"))
+    for files, inserted in ((1, 1), (2, 1), (2, 0), (3, 1)):
+        run = C.run_cycles(store, landed.where(F.col("raw_name") < f"a_{files}"), rules)
+        assert sum(r.inserted for r in run.cycles.collect()) == inserted
+        assert store.readings().count() == min(files, 3)
+    assert store.hourly().count() == 1
+    ids = [r.id for r in store.readings().collect()]
+    assert len(set(ids)) == 3

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from pluvio.jobs import audits as U
+from pluvio.jobs import dashboard as B
 from pluvio.jobs import quality as Q
 from tests.oracle import assert_matches
 
+AS_OF = "2026-12-30 12:00:00"
+
 CASES = [
-    (Q.trailing_window, Q.TRAILING_WINDOW_SQL),
+    (partial(Q.trailing_window, as_of=AS_OF), Q.TRAILING_WINDOW_SQL),
     (Q.check_not_null, Q.CHECK_NOT_NULL_SQL),
     (Q.check_between, Q.CHECK_BETWEEN_SQL),
     (Q.check_not_before, Q.CHECK_NOT_BEFORE_SQL),
-    (Q.validate_readings, Q.VALIDATE_READINGS_SQL),
+    (partial(Q.validate_readings, as_of=AS_OF), Q.VALIDATE_READINGS_SQL),
     (Q.quality_gate, Q.QUALITY_GATE_SQL),
     (Q.quarantine_failed_readings, Q.QUARANTINE_FAILED_READINGS_SQL),
     (Q.rule_violations_by_day, Q.RULE_VIOLATIONS_BY_DAY_SQL),
-    (Q.validate_recent_readings, Q.VALIDATE_RECENT_READINGS_SQL),
-    (Q.publish_hourly, Q.PUBLISH_HOURLY_SQL),
+    (partial(Q.validate_recent_readings, as_of=AS_OF), Q.VALIDATE_RECENT_READINGS_SQL),
+    (partial(Q.publish_hourly, as_of=AS_OF), Q.PUBLISH_HOURLY_SQL),
     (Q.refresh_hourly, Q.REFRESH_HOURLY_SQL),
     (Q.refresh_hourly_by_day, Q.REFRESH_HOURLY_BY_DAY_SQL),
     (Q.hourly_revisions, Q.HOURLY_REVISIONS_SQL),
@@ -30,10 +35,12 @@ CASES = [
     (U.orphan_readings, U.ORPHAN_READINGS_SQL),
     (U.legacy_station_keys, U.LEGACY_STATION_KEYS_SQL),
     (U.stale_stations, U.STALE_STATIONS_SQL),
+    (B.list_stations, B.LIST_STATIONS_SQL),
+    (partial(B.station_dashboard, city="Ostravel,NO", as_of=AS_OF), B.STATION_DASHBOARD_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_job_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)

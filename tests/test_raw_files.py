@@ -14,24 +14,20 @@ from pluvio.sources import raw_zone as Z
 
 UTC = dt.timezone.utc
 
-# Made up for the test: six legacy records (bare city, epoch, unrounded value)
-# and seven current ones (city with country, offset text), as landed files.
+# Made up for the test: legacy records (bare city, epoch, unrounded value) and
+# current ones (city with country, offset text), as landed files.
 LEGACY = [
-    ("2025-05-08 22:51:10", 0.0),
-    ("2025-05-11 20:05:11", 0.0),
-    ("2025-05-11 20:18:08", 0.351872),
-    ("2025-05-11 20:20:39", 0.5791),
-    ("2025-05-11 21:18:00", 0.0),
-    ("2025-05-11 21:33:05", 0.0),
+    ("2025-02-03 04:15:00", 0.0),
+    ("2025-02-05 10:02:30", 1.23456),
+    ("2025-02-05 10:44:10", 0.9),
+    ("2025-02-05 11:00:00", 0.1251),
 ]
 CURRENT = [
-    ("2025-05-12 12:00:26", 0.0),
-    ("2025-05-12 12:09:50", 0.0),
-    ("2025-05-12 17:53:32", 0.0),
-    ("2025-05-12 18:17:57", 0.0),
-    ("2025-05-12 22:35:11", 2.05),
-    ("2025-05-13 01:04:34", 0.0),
-    ("2025-05-13 02:41:05", 0.0),
+    ("2025-02-06 00:00:00", 3.5),
+    ("2025-02-06 00:59:59", 4.0),
+    ("2025-02-06 07:30:00", 0.25),
+    ("2025-02-08 23:10:00", 0.0),
+    ("2025-02-08 23:50:00", 6.0),
 ]
 
 
@@ -40,19 +36,19 @@ def write_files(folder):
     for text, mm in LEGACY:
         ts = dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
         epoch = int(ts.timestamp())
-        body = {"city": "Biarritz", "timestamp": epoch,
+        body = {"city": "Quillmoor", "timestamp": epoch,
                 "datetime_iso": ts.strftime("%Y-%m-%dT%H:%M:%SZ"), "rainfall_mm": mm}
-        (folder / f"biarritz_{epoch}.json").write_text(json.dumps(body, indent=2))
+        (folder / f"quillmoor_{epoch}.json").write_text(json.dumps(body, indent=2))
     for text, mm in CURRENT:
         ts = dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
-        body = {"city": "Biarritz,FR", "record_ts": f"{text}+00:00", "rainfall_mm": mm}
-        (folder / f"biarritz_{int(ts.timestamp())}.json").write_text(json.dumps(body, indent=2))
+        body = {"city": "Quillmoor,IE", "record_ts": f"{text}+00:00", "rainfall_mm": mm}
+        (folder / f"quillmoor_{int(ts.timestamp())}.json").write_text(json.dumps(body, indent=2))
 
 
 def test_both_shapes_load_and_give_expected_days(spark, tmp_path):
     write_files(tmp_path / "raw")
     records = Z.read_raw_zone(spark, str(tmp_path / "raw"), multiline=True)
-    assert records.count() == 13
+    assert records.count() == 9
     assert records.where("record_ts IS NULL OR city IS NULL").count() == 0
     assert {r.shape for r in records.collect()} == {"legacy", "current"}
     readings = records.select(
@@ -60,22 +56,22 @@ def test_both_shapes_load_and_give_expected_days(spark, tmp_path):
     )
     hourly = H.hourly_first_reading(readings)
     per_city = {r.city: r["count"] for r in hourly.groupBy("city").count().collect()}
-    assert per_city == {"Biarritz": 3, "Biarritz,FR": 6}
-    daily = D.daily_totals(H.hourly_for_range(readings, "2025-05-08", "2025-05-13"))
+    assert per_city == {"Quillmoor": 3, "Quillmoor,IE": 3}
+    daily = D.daily_totals(H.hourly_for_range(readings, "2025-02-03", "2025-02-08"))
     got = {(r.city, r.day.isoformat()): r.total_mm for r in daily.collect()}
     assert got == {
-        ("Biarritz", "2025-05-08"): Decimal("0.00"),
-        ("Biarritz", "2025-05-11"): Decimal("0.00"),
-        ("Biarritz,FR", "2025-05-12"): Decimal("2.05"),
-        ("Biarritz,FR", "2025-05-13"): Decimal("0.00"),
+        ("Quillmoor", "2025-02-03"): Decimal("0.00"),
+        ("Quillmoor", "2025-02-05"): Decimal("1.36"),
+        ("Quillmoor,IE", "2025-02-06"): Decimal("3.75"),
+        ("Quillmoor,IE", "2025-02-08"): Decimal("0.00"),
     }
     stations = D.station_keys(readings)
     counts = {r.city: (r.dry_days, r.wet_days)
-              for r in D.dry_wet_days(D.daily_sums(H.hourly_for_range(readings, "2025-05-08", "2025-05-13")),
+              for r in D.dry_wet_days(D.daily_sums(H.hourly_for_range(readings, "2025-02-03", "2025-02-08")),
                                       stations).collect()}
-    assert counts == {"Biarritz": (2, 0), "Biarritz,FR": (1, 1)}
+    assert counts == {"Quillmoor": (1, 1), "Quillmoor,IE": (1, 1)}
     latest = {r.city: r.latest_mm for r in D.latest_reading(readings).collect()}
-    assert latest == {"Biarritz": Decimal("0.00"), "Biarritz,FR": Decimal("0.00")}
+    assert latest == {"Quillmoor": Decimal("0.13"), "Quillmoor,IE": Decimal("6.00")}
 
 
 def test_json_lines_zone_round_trip(spark, tmp_path):

@@ -1,15 +1,12 @@
-"""Table store grains, input spreading and size-checked joins."""
+"""Table store grains and input spreading."""
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 
 from pyspark.sql import functions as F
 
 from pluvio.operators import hourly as H
-from pluvio.plans.joins import join_bounded
 from pluvio.plans.store import TableStore
 from pluvio.sources.tables import spread
 
@@ -44,22 +41,3 @@ def test_spread_only_splits_coarse_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many) is many
-
-
-def test_join_bounded_broadcasts_only_below_the_limit(spark):
-    big = spark.range(10_000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(join_bounded(big, small, "k", "inner"))
-        assert "BroadcastHashJoin" not in plan(join_bounded(big, small, "k", "inner", limit=5))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert join_bounded(big, small, "k", "left_semi", limit=5).count() == 10

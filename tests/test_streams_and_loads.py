@@ -139,3 +139,27 @@ def test_observation_stream_inserts_each_key_once(spark, small_dir, tmp_path):
         "city", "record_ts"
     ).agg(F.min_by("response_id", F.struct("fetched_ts", "response_id")).alias("response_id"))
     assert rows(got, ["city", "record_ts", "response_id"]) == rows(first, ["city", "record_ts", "response_id"])
+
+
+def test_repeated_micro_batches_change_nothing(spark, small_dir, tmp_path):
+    """Each body runs twice with the same id, as after a stop before Spark's commit."""
+    store = TableStore(spark, str(tmp_path / "store"), T.readings(spark, small_dir))
+    store.ensure_tables()
+    loader = SI.LandingLoader(store, list(Q.DEFAULT_RULES))
+    answers = SI.ObservationLoader(store)
+    latest = SS.LatestUpserter(spark, str(tmp_path / "latest"))
+    readings = T.readings(spark, small_dir).limit(5000)
+
+    def state():
+        tables = [store.appended_readings(), store.results(), loader.gate_log(), store.committed_batches(),
+                  store.hourly(), SI.observations(store), latest.table()]
+        return [sorted(map(str, t.collect())) for t in tables]
+
+    for number in range(2):
+        seen = []
+        for _ in range(2):
+            loader(T.landed_records(spark, small_dir).where(f"length(raw_name) % 2 = {number}"), number)
+            answers(T.api_responses(spark, small_dir).where(f"response_id % 2 = {number}"), number)
+            latest(SS.latest_updates(readings.where(f"id % 2 = {number}")), number)
+            seen.append(state())
+        assert seen[0] == seen[1]
