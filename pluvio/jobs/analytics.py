@@ -17,6 +17,7 @@ from pluvio.functions import interval_end_hour, interval_start_hour
 from pluvio.operators import daily as D
 from pluvio.operators import hourly as H
 from pluvio.plans.report import daily_rainfall_report as _daily_rainfall_report
+from pluvio.session import run_folder
 from pluvio.sources import tables as T
 
 REPORT_START = "2026-12-01"
@@ -336,3 +337,29 @@ SELECT city, CAST(count(*) AS INTEGER) AS days, CAST(sum(total_mm) AS DOUBLE) AS
        CASE WHEN max(total_mm) = 0 THEN 1.0 ELSE CAST(max(total_mm) AS DOUBLE) END * 1.1 AS ceiling_mm
 FROM filled GROUP BY 1
 """
+
+
+def daily_rainfall_report_csv(
+    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+) -> DataFrame:
+    """Export one CSV file per station; its lines as read back: ``[city, line, text]``."""
+    folder = f"{run_folder(spark, 'daily-csv')}/csv"
+    _daily_rainfall_report(spark, T.readings(spark, tables_dir), start, end, folder)
+    files = spark.read.schema("value STRING, city STRING").text(folder, wholetext=True)
+    lines = F.split(F.rtrim("value", F.lit("\n")), "\n")
+    return files.select("city", F.posexplode(lines).alias("place", "text")).select(
+        "city", (F.col("place") + 1).alias("line"), "text"
+    )
+
+
+DAILY_RAINFALL_REPORT_CSV_SQL = f"""
+WITH {_HOURLY_CTE}, {_DAILY_CTE},
+cities AS (SELECT DISTINCT city FROM readings),
+days AS (SELECT CAST(d AS DATE) AS day
+         FROM range(DATE '2026-12-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d))
+SELECT city, 1 AS line, 'day,total_mm' AS text FROM cities
+UNION ALL
+SELECT c.city, CAST(d.day - DATE '2026-12-01' AS INTEGER) + 2,
+       strftime(d.day, '%Y-%m-%d') || ',' || CAST(CAST(coalesce(daily.total_mm, 0) AS DOUBLE) AS VARCHAR)
+FROM cities c CROSS JOIN days d LEFT JOIN daily ON daily.city = c.city AND daily.day = d.day
+"""

@@ -293,3 +293,36 @@ def test_polls_add_first_answers_of_good_cycles(spark, tmp_path):
     assert [str(r.rainfall_mm) for r in store.hourly().collect()] == ["0.12"]  # 900 mm closes the gate
     assert load_answers(store, answers, list(Q.DEFAULT_RULES)).count() == 0
     assert store.readings().count() == 3
+
+
+def test_clusters_separate_two_seasonal_shapes(spark, tmp_path):
+    """Stations made up for the test: wet winters or wet summers, half of the months unobserved."""
+    rows = []
+    for n in range(24):
+        for month in range(1, 13):
+            if (month + n) % 12 < 7:
+                wet = (month in (11, 12, 1, 2, 3, 4)) == (n % 2 == 0)
+                amount = (8 if wet else 1) * (1 + n % 5) + 0.1 * (n * month % 3)
+                rows.append((f"S{n},XX", dt.datetime(2025, month, 5, 3), amount))
+    hourly = spark.createDataFrame(rows, "city string, hour_ts timestamp, mm double").select(
+        "city", "hour_ts", F.col("mm").cast("decimal(6,2)").alias("rainfall_mm")
+    )
+    stations = spark.createDataFrame([("S0,XX", "S0", "XX")], "city string, name string, country string")
+    found = M.station_rain_clusters(hourly, stations, str(tmp_path), k=2).collect()
+    groups = {(int(r.city[1:-3]) % 2, r.cluster) for r in found}
+    assert len(found) == 24 and len(groups) == 2 and len({c for _, c in groups}) == 2
+
+
+def test_stations_across_the_date_line_are_near(spark):
+    """Two stations made up for the test, at 179 degrees east and west."""
+    at = dt.datetime(2026, 3, 1)
+    rows = [("E,XX", at + dt.timedelta(hours=h), 1.0) for h in (0, 2)]
+    rows += [("W,XX", at + dt.timedelta(hours=h), 5.0) for h in (0, 1, 2)]
+    hourly = spark.createDataFrame(rows, "city string, hour_ts timestamp, mm double").select(
+        "city", "hour_ts", F.col("mm").cast("decimal(6,2)").alias("rainfall_mm")
+    )
+    stations = spark.createDataFrame(
+        [("E,XX", 1.0, 179.0), ("W,XX", 1.0, -179.0)], "city string, latitude double, longitude double"
+    )
+    (row,) = M.hourly_gap_imputation(hourly, stations).collect()
+    assert (row.city, row.own_mm, row.nearby_mm, row.nearby_stations) == ("E,XX", 1.0, 5.0, 1)

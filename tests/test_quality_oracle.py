@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from pluvio.jobs import analytics as A
 from pluvio.jobs import audits as U
 from pluvio.jobs import dashboard as B
 from pluvio.jobs import quality as Q
@@ -35,6 +36,7 @@ CASES = [
     (U.orphan_readings, U.ORPHAN_READINGS_SQL),
     (U.legacy_station_keys, U.LEGACY_STATION_KEYS_SQL),
     (U.stale_stations, U.STALE_STATIONS_SQL),
+    (A.daily_rainfall_report_csv, A.DAILY_RAINFALL_REPORT_CSV_SQL),
     (B.list_stations, B.LIST_STATIONS_SQL),
     (partial(B.station_dashboard, city="Ostravel,NO", as_of=AS_OF), B.STATION_DASHBOARD_SQL),
 ]
