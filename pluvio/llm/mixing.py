@@ -22,7 +22,7 @@ from pluvio.llm.staging import Staging
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 1000
-CHUNK_ROWS = 10_000
+CHUNK_ROWS = 2_500
 CELLS = 4096
 GOLDEN = 0.6180339887498949
 
