@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,32 @@ def poll_weather_into_readings(spark: SparkSession, tables_dir: str) -> DataFram
     return load_answers(store, answers, load_rules(T.rule_suite(spark, tables_dir)))
 
 
+def poll_weather(
+    spark: SparkSession,
+    tables_dir: str,
+    store: TableStore,
+    transport: W.Transport = W.urllib_transport,
+    base_url: str = WEATHER_BASE_URL,
+    api_key: str | None = None,
+) -> DataFrame:
+    """Ask the weather service about every active station now and load what it answers.
+
+    Run it once per poll with the same ``store``.  Returns the readings added;
+    a failed request fails the poll, whose reasons the store keeps.
+    """
+    polled = F.lit(dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0))
+    requests = S.station_requests(T.stations(spark, tables_dir), base_url)
+    folder = run_folder(spark, "poll")
+    W.fetch_observations(requests, transport, api_key=api_key).withColumns(
+        {
+            "response_id": F.monotonically_increasing_id(),
+            "poll_ts": polled,
+            "fetched_ts": F.current_timestamp(),
+        }
+    ).write.parquet(folder)
+    return load_answers(store, spark.read.parquet(folder), load_rules(T.rule_suite(spark, tables_dir)))
+
+
 def station_requests(spark: SparkSession, tables_dir: str, base_url: str = WEATHER_BASE_URL) -> DataFrame:
     """Metric-units request address per active station, without the access key."""
     return S.station_requests(T.stations(spark, tables_dir), base_url)

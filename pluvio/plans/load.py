@@ -9,28 +9,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.functions import partition_of
 from pluvio.operators import ingest as I
 from pluvio.plans.store import TableStore
 
 
-def event_span(rows: DataFrame):
-    """``(lo, hi)``: least and greatest ``record_ts`` of ``rows`` (None when empty)."""
-    lo, hi = rows.agg(F.min("record_ts"), F.max("record_ts")).first()
-    return None if lo is None else (lo, hi)
+def event_spans(rows: DataFrame, grain: str) -> list[tuple]:
+    """Spans of ``record_ts`` that hold all ``rows``: one for each run of adjacent partitions.
+
+    A few old records among new ones give a short span of their own, so the
+    time between is not read.  There is at most one row per month (or day).
+    """
+    parts = (
+        rows.where("record_ts IS NOT NULL")
+        .groupBy(partition_of("record_ts", grain).alias("part"))
+        .agg(F.min("record_ts").alias("lo"), F.max("record_ts").alias("hi"))
+        .orderBy("part")
+        .collect()
+    )
+    spans: list[tuple] = []
+    before = None
+    for row in parts:
+        if before and (row["part"] - before).days <= (1 if grain == "day" else 31):
+            spans[-1] = (spans[-1][0], row["hi"])
+        else:
+            spans.append((row["lo"], row["hi"]))
+        before = row["part"]
+    return spans
 
 
 def stored_in_span(store: TableStore, rows: DataFrame, exclude_batch: str | None = None) -> DataFrame:
-    """Stored readings within the event-time span of ``rows`` (for key lookups).
+    """Stored readings within the event-time spans of ``rows`` (for key lookups).
 
-    Only stored keys inside the incoming span can collide with it, so the
-    stored side of the anti join is cut to that span: a range on
-    ``record_ts`` the Parquet scan uses to skip row groups, plus the same
-    bound on the store's partition column, which skips whole folders.
+    Only stored keys inside the incoming spans can collide with it, so the
+    stored side of the anti join is cut to them: ranges on ``record_ts`` that
+    the Parquet scan uses to skip row groups, plus the same bounds on the
+    store's partition column, which skip whole folders.
     """
-    span = event_span(rows)
-    if span is None:
-        return store.readings(exclude_batch).where(F.lit(False))
-    return store.readings(exclude_batch, span=span)
+    return store.readings(exclude_batch, spans=event_spans(rows, store.grain))
 
 
 @dataclass

@@ -28,9 +28,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import partition_of, utc_day
@@ -64,6 +65,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _within(spans: list[tuple]) -> Column:
+    ranges = [F.col("record_ts").between(F.lit(lo), F.lit(hi)) for lo, hi in spans]
+    return reduce(Column.__or__, ranges, F.lit(False))
+
+
 class TableStore:
     """Readings batches, hourly versions, validation results and quarantine."""
 
@@ -106,35 +112,35 @@ class TableStore:
             self.spark, self.path("readings_log"), LOG_SCHEMA
         )
 
-    def appended_readings(self, exclude_batch: str | None = None, span=None) -> DataFrame:
+    def appended_readings(self, exclude_batch: str | None = None, spans: list[tuple] | None = None) -> DataFrame:
         """Rows of committed batches (optionally leaving one batch out).
 
-        With ``span = (lo, hi)`` only rows with ``lo <= record_ts <= hi`` are
-        read; the bound is also put on the partition column, so folders of
-        other months are never listed or opened.
+        With ``spans`` of ``(lo, hi)`` only rows with ``lo <= record_ts <= hi``
+        for one of them are read; the bounds are also put on the partition
+        column, so folders of other months are never opened.
         """
         rows = read_or_empty(
             self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, part DATE"
         )
-        if span is not None:
-            lo, hi = (F.lit(v) for v in span)
-            rows = rows.where(
-                F.col("part").between(partition_of(lo, self.grain), partition_of(hi, self.grain))
-                & F.col("record_ts").between(lo, hi)
-            )
+        if spans is not None:
+            months = [
+                F.col("part").between(partition_of(F.lit(lo), self.grain), partition_of(F.lit(hi), self.grain))
+                for lo, hi in spans
+            ]
+            rows = rows.where(reduce(Column.__or__, months, F.lit(False))).where(_within(spans))
         done = self.committed_batches().select("batch")
         if exclude_batch is not None:
             done = done.where(F.col("batch") != exclude_batch)
         return rows.join(done, "batch", "left_semi").select(*READINGS_COLUMNS)
 
-    def readings(self, exclude_batch: str | None = None, span=None) -> DataFrame:
-        """The readings table: base rows plus committed batches (optionally one span)."""
-        appended = self.appended_readings(exclude_batch, span)
+    def readings(self, exclude_batch: str | None = None, spans: list[tuple] | None = None) -> DataFrame:
+        """The readings table: base rows plus committed batches (optionally some time spans)."""
+        appended = self.appended_readings(exclude_batch, spans)
         if self.base is None:
             return appended
         base = self.base.select(*READINGS_COLUMNS)
-        if span is not None:
-            base = base.where(F.col("record_ts").between(F.lit(span[0]), F.lit(span[1])))
+        if spans is not None:
+            base = base.where(_within(spans))
         return base.unionByName(appended)
 
     def is_committed(self, batch: str) -> bool:

@@ -71,6 +71,19 @@ def read_raw_zone(spark: SparkSession, path: str, multiline: bool = False) -> Da
     return raw.select("raw_name", "city", ts.alias("record_ts"), "rainfall_mm", shape.alias("shape"))
 
 
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The zone's records as the loader takes them: ``[raw_name, modified_ts, body]``.
+
+    A record landed when its file was written.
+    """
+    lines = spark.read.schema("value STRING, part DATE").text(path)
+    return lines.select(
+        F.get_json_object("value", "$.raw_name").alias("raw_name"),
+        F.col("_metadata.file_modification_time").alias("modified_ts"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """The zone as written: ``[raw_name, city, record_ts (text), rainfall_mm]``."""
     return spark.read.schema(RAW_RECORD_SCHEMA).json(path).select(

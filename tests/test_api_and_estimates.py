@@ -326,3 +326,18 @@ def test_stations_across_the_date_line_are_near(spark):
     )
     (row,) = M.hourly_gap_imputation(hourly, stations).collect()
     assert (row.city, row.own_mm, row.nearby_mm, row.nearby_stations) == ("E,XX", 1.0, 5.0, 1)
+
+
+def test_a_poll_goes_from_stations_to_stored_readings(spark, small_dir, tmp_path):
+    """A made-up service that answers every request with the same observation."""
+    at = int(dt.datetime.now(UTC).timestamp())
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def service(url, timeout):
+        return 200, json.dumps({"dt": at, "rain": {"1h": 1.5}})
+
+    added = A.poll_weather(spark, small_dir, store, service, api_key="made-up-key")
+    active = T.stations(spark, small_dir).where("active").count()
+    assert added.count() == active == store.readings().count() == store.hourly().count()
+    assert A.poll_weather(spark, small_dir, store, lambda u, t: (500, None)).count() == 0
+    assert spark.read.parquet(store.path("failed_polls")).count() == 1

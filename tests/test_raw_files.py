@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import daily as D
 from pluvio.operators import hourly as H
+from pluvio.plans.load import event_spans, load_raw_zone
+from pluvio.plans.store import TableStore
 from pluvio.sources import raw_zone as Z
 
 UTC = dt.timezone.utc
@@ -86,6 +88,24 @@ def test_json_lines_zone_round_trip(spark, tmp_path):
     assert text["a_1.json"] == "2025-03-01 00:00:05+00:00"
 
 
+def test_the_loader_reads_the_written_zone(spark, tmp_path):
+    rows = [("a_1.json", "A,XX", dt.datetime(2025, 3, 1, 0, 0, 5), 0.25),
+            ("a_2.json", "A,XX", dt.datetime(2025, 4, 1, 0, 0, 5), 1.5)]
+    df = spark.createDataFrame(rows, "raw_name string, city string, record_ts timestamp, rainfall_mm double")
+    Z.write_raw_zone(df, str(tmp_path / "zone"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert load_raw_zone(store, Z.landed_files(spark, str(tmp_path / "zone"))).inserted == 2
+    assert {(r.record_ts, str(r.rainfall_mm)) for r in store.readings().collect()} == {
+        (rows[0][2], "0.25"), (rows[1][2], "1.50")}
+
+
+def test_old_records_open_only_their_own_months(spark):
+    months = [(dt.datetime(2025, m, 3),) for m in (1, 2, 11, 12)] + [(None,)]
+    rows = spark.createDataFrame(months, "record_ts timestamp")
+    assert event_spans(rows, "month") == [(months[0][0], months[1][0]), (months[2][0], months[3][0])]
+    assert event_spans(rows.limit(0), "month") == []
+
+
 def test_daily_report_writes_one_sorted_csv_per_station(spark, small_dir, tmp_path):
     import csv
     import glob
