@@ -70,7 +70,7 @@ def find_leaks(
     words = F.regexp_count(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     total = benchmark.agg(F.coalesce(F.sum(words), F.lit(0))).first()[0]
     parts = total // PART_WORDS + 1
-    part = F.pmod(F.xxhash64(F.coalesce("item_id", F.lit(-1))), F.lit(parts))
+    part = F.pmod(F.xxhash64(F.col("item_id").cast("string")), F.lit(parts))
     found = documents.withColumn(into, F.lit(None).cast(LEAKS))
     for i in range(parts):
         rows = benchmark.where(part == i).select(F.col("item_id").cast("string"), "text").collect()

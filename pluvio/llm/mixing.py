@@ -216,13 +216,14 @@ def repeat_to_targets(
 
     A document of which the mixture takes a part counts as taken if that is at
     least half of it.  Documents without words stay as they are.  Rows that
-    share an id are repeated equally often.
+    share both id and text are repeated equally often; a null id is an id too.
     """
-    mixed = mix_sources(documents, id_column, text_column, source_column)
-    times = spare_name(documents, "times")
-    counts = mixed.groupBy(id_column).agg(
+    row, times = spare_name(documents, "row"), spare_name(documents, "times")
+    named = documents.withColumn(row, F.xxhash64(id_column, text_column))
+    mixed = mix_sources(named, row, text_column, source_column)
+    counts = mixed.groupBy(row).agg(
         F.when(F.sum("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias(times)
     )
-    repeated = documents.join(counts.where(F.col(times) > 0), id_column)
+    repeated = named.join(counts.where(F.col(times) > 0), row)
     repeated = repeated.withColumn(times, F.explode(F.sequence(F.lit(1), times)))
-    return repeated.select(*documents.columns)
+    return repeated.drop(row, times)

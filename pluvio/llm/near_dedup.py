@@ -197,6 +197,7 @@ def near_duplicates(
     links) and ``kept`` (true for the row with that id).
 
     Null, empty and blank texts have no shingles and are linked with nothing.
+    So are rows without an id, which are all kept and have a null component.
     Other columns are ignored.  Rows that share an id share its component.
     An empty table gives an empty result.
     """
@@ -213,7 +214,7 @@ def near_duplicates(
     )
     # One representative of the documents with equal sets.
     sets = staging.write(
-        features.where("n_shingles > 0")
+        features.where("n_shingles > 0 and id is not null")
         .groupBy("digest", "n_shingles", "sketch", "keys")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies")),
         "sets",
@@ -255,9 +256,9 @@ def near_duplicates(
         .select(
             F.col("id").alias(id_column),
             "n_shingles",
-            F.coalesce("component_id", "id").alias("component_id"),
+            F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         )
-        .withColumn("kept", F.col(id_column) == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
     )
 
 
@@ -280,8 +281,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one document of each component of near duplicates, with all its columns.
 
-    Exact repeats of a row's id and text are dropped too.
+    Exact repeats of a row's id and text are dropped too.  Rows without an id
+    are compared with nothing else and stay.
     """
     found = near_duplicates(documents, id_column, text_column, percent)
     kept = found.where("kept").select(id_column).distinct()
-    return documents.join(kept, id_column, "left_semi").dropDuplicates([id_column, text_column])
+    unnamed = documents.where(F.col(id_column).isNull())
+    chosen = documents.join(kept, documents[id_column] == kept[id_column], "left_semi")
+    return chosen.unionByName(unnamed).dropDuplicates([id_column, text_column])

@@ -98,7 +98,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.read_records(warc.normalise_archives(spark, streams, staging))
 
     def page(column):
-        return F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
+        return F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
 
     return records.select(
         page("record_id").alias("page_id"),
@@ -121,6 +121,7 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
     Returns per conversation: ``n_turns``, ``turns_sha256`` (of role, line
     feed, text and line feed of each turn), ``loss_chars`` and ``loss_sha256``
     (of the text that a model learns to write) and ``formatted_chars``.
+    Events without a conversation id form a conversation of their own.
     """
     formatted = chat.format_messages(chat.fold_events(events))
     read = chat.read_messages(formatted).withColumn("chars", F.length("formatted").cast("long"))
@@ -139,6 +140,7 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
 def _describe_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest sorted turns one by one, so that a conversation may be of any length."""
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     current, done = None, []
 
     def end():
@@ -147,7 +149,7 @@ def _describe_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             done.append((conv_id, turns, all_text.hexdigest(), loss, learned.hexdigest(), chars))
 
     def flush():
-        batch = pa.record_batch([pa.array(c) for c in zip(*done)], names)
+        batch = pa.record_batch([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
         done.clear()
         return batch
 

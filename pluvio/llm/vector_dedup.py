@@ -125,15 +125,16 @@ def near_duplicate_vectors(
     links) and ``kept`` (true for the row with that id).
 
     Vectors that are null, empty or zero or hold a null or non-finite component
-    are linked with nothing, and so are vectors of different lengths.  Other
-    columns are ignored.
+    are linked with nothing, and so are vectors of different lengths.  Rows
+    without an id are linked with nothing either; they have a null component
+    and are kept.  Other columns are ignored.
     """
     staging = Staging(embeddings.sparkSession, "near-duplicate-vectors")
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
     )
     proper = F.expr(
-        "coalesce(forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+        "id is not null and coalesce(forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
         " and exists(vector, x -> x <> 0), false)"
     )
     hashed = StructType(
@@ -185,5 +186,5 @@ def near_duplicate_vectors(
     return (
         found.union(alone)
         .withColumnRenamed("id", id_column)
-        .withColumn("kept", F.col(id_column) == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
     )

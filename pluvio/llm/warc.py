@@ -52,19 +52,21 @@ def write_archives(pages: DataFrame, staging: Staging, least_bytes: int = 0) ->
     ``pages`` has ``page_id``, ``url`` and ``html``.  The payload is ``html``
     in UTF-8; null is empty.  Of pages with equal payloads of at least
     ``least_bytes``, the one with the largest id is a response and the others
-    are revisits of it.
+    are revisits of it.  Pages without an id are responses; so are repeats of
+    the one with the largest id.
     """
+    pages = pages.select("page_id", "url", "html")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    size = F.octet_length(html)
+    size, digest = F.octet_length(html), _base32_sha1(html.cast("binary"))
     digests = staging.write(
-        pages.select("page_id", _base32_sha1(html.cast("binary")).alias("digest"), size.alias("size")),
+        pages.select("page_id", digest.alias("digest"), size.alias("size")),
         "digests",
     ).where(F.col("size") >= least_bytes)
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     revisits = (
         digests.join(last.where("n > 1"), "digest")
         .where("page_id < refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct()
     )
     revisits = staging.write(revisits, "revisits")
@@ -82,7 +84,7 @@ def write_archives(pages: DataFrame, staging: Staging, least_bytes: int = 0) ->
         ("WARC-Record-ID", F.format_string("<urn:page:%d>", "page_id")),
         ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", address),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32_sha1(html.cast("binary")))),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Refers-To", F.when(revisit, F.format_string("<urn:page:%d>", "refers_to"))),
         ("Content-Type", F.lit("application/http;msgtype=response")),
         ("Content-Length", F.octet_length(content).cast("string")),
@@ -90,9 +92,8 @@ def write_archives(pages: DataFrame, staging: Staging, least_bytes: int = 0) ->
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields]
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(END), content)
     folder = f"{staging.folder}/streams"
-    pages.join(revisits, "page_id", "left").select(record.alias("record")).write.option(
-        "lineSep", END
-    ).option("compression", "gzip").text(folder)
+    records = pages.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left")
+    records.select(record.alias("record")).write.option("lineSep", END).option("compression", "gzip").text(folder)
     return folder
 
 

@@ -53,3 +53,5 @@ def test_conversations_are_described_turn_by_turn(spark):
     assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
     assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert formatted_conversations(spark.createDataFrame([], EVENTS)).collect() == []
+    unnamed = spark.createDataFrame([(None, None, None, None, None, None)], EVENTS)
+    assert [(r.conv_id, r.n_turns) for r in formatted_conversations(unnamed).collect()] == [(None, 1)]

@@ -73,5 +73,8 @@ def test_contaminated_documents_go(spark):
     left = decontamination.drop_contaminated(df, benchmark)
     assert left.columns == df.columns
     assert sorted(r.doc_id for r in left.collect()) == [2, 3]
+    named = spark.createDataFrame([("q-7", question), (None, question)], "item_id string, text string")
+    leaks = decontamination.find_leaks(df, named).where("doc_id = 1").first().leaks
+    assert leaks["items"] == ["", "q-7"]
     assert decontamination.drop_contaminated(df, benchmark.limit(0)).count() == 3
     assert decontamination.drop_contaminated(df.limit(0), benchmark).count() == 0

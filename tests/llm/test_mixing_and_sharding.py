@@ -83,6 +83,17 @@ def test_documents_are_repeated_whole(spark):
     assert mixing.repeat_to_targets(df.limit(0)).collect() == []
 
 
+def test_rows_are_repeated_one_by_one_whatever_their_ids(spark):
+    rows = [(None if i % 2 else 7, f"text {i} " * 20, "a" if i % 4 < 2 else "b", i) for i in range(200)]
+    rows += [(None, None, "a", 200), (7, " ", None, 201)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, `row.no` int")
+    mixed = mixing.repeat_to_targets(df)
+    assert mixed.columns == df.columns
+    counts = Counter(r["source"] for r in mixed.collect())
+    # Sources of equal size with weights 5 and 2.
+    assert abs(counts["a"] - 1 - 143) <= 4 and abs(counts["b"] - 57) <= 4 and counts[None] == 1
+
+
 def test_slots_are_shared_evenly_and_mostly_stay():
     names = [f"shard-{i}" for i in range(10)]
     table, fewer = sharding.lookup_table(names, 10_007), sharding.lookup_table(names[:-1], 10_007)

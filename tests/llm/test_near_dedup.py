@@ -80,6 +80,17 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
 
 
+def test_rows_without_an_id_stay_and_link_nothing(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, text, 1), (None, "other", 2), (None, None, 3), (4, text, 4), (5, text, 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    found = near_dedup.near_duplicates(df).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 0, True), (0, 0, True), (4, 4, True), (5, 4, False)
+    ]
+    assert sorted(r.kept for r in near_dedup.drop_near_duplicates(df).collect()) == [1, 2, 3, 4]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(df).collect() == []

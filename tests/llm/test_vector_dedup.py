@@ -25,6 +25,15 @@ def brute_force(rows, least=0.9):
         component = new
 
 
+def test_vectors_without_an_id_link_nothing(spark):
+    rows = [(None, [1.0, 0.0]), (None, None), (1, [1.0, 0.0]), (2, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_dedup.near_duplicate_vectors(df).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False)
+    ]
+
+
 def test_links_and_components(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 16)
     r = np.random.default_rng(4)

@@ -35,6 +35,21 @@ def test_round_trip(spark):
         assert row.refers_to == (None if first == page_id else f"<urn:page:{first}>")
 
 
+def test_pages_without_an_id_or_with_a_repeated_one(spark):
+    pages = [(None, "same", 0), (1, "same", 0), (1, "different", 0), (2, "same", 0), (2, "same", 0)]
+    df = spark.createDataFrame(pages, "page_id long, html string, digest int").withColumn("url", F.lit(None))
+    staging = Staging(spark, "test")
+    index = warc.normalise_archives(spark, warc.write_archives(df, staging), staging)
+    found = [(r.record_id, r.payload_bytes, r.refers_to or "") for r in warc.read_records(index).collect()]
+    assert sorted(found) == [
+        ("<urn:page:1>", 4, "<urn:page:2>"),
+        ("<urn:page:1>", 9, ""),
+        ("<urn:page:2>", 4, ""),
+        ("<urn:page:2>", 4, ""),
+        ("<urn:page:null>", 4, ""),
+    ]
+
+
 def test_every_record_is_a_member_of_its_own(spark, tmp_path):
     records = [
         f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\n"
