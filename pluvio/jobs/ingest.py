@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import ingest as I
+from pluvio.operators.hourly import hourly_first_reading
 from pluvio.operators.quality import load_rules
 from pluvio.plans import cycles as C
+from pluvio.plans import legacy
 from pluvio.plans.load import load_raw_zone as _load_raw_zone
 from pluvio.plans.load import stamped_batch
 from pluvio.plans.store import TableStore
@@ -264,3 +266,26 @@ SELECT city, record_ts,
 FROM cyc SEMI JOIN accepted USING (cycle)
 GROUP BY 1, 2
 """
+
+
+def merge_legacy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings under a bare legacy name move to the station that alone has the name.
+
+    The readings table is replaced at once, readings that gave way stay for
+    review, and the hourly table follows.  Returns the readings left, with
+    whether each was moved.
+    """
+    store = _store(spark, tables_dir, "legacy-history")
+    store.publish_hourly(hourly_first_reading(store.readings()))
+    merged = legacy.merge_legacy_history(store, T.stations(spark, tables_dir))
+    return merged.select("id", "city", "record_ts", "rainfall_mm", "moved")
+
+
+MERGE_LEGACY_HISTORY_SQL = """
+WITH names AS (SELECT name, min(city) AS station FROM stations
+               WHERE NOT contains(name, ',') GROUP BY 1 HAVING count(*) = 1),
+resolved AS (SELECT id, coalesce(station, city) AS city, timezone('UTC', record_ts) AS record_ts,
+                    rainfall_mm, station IS NOT NULL AS moved
+             FROM (SELECT id, city, record_ts, rainfall_mm FROM readings) r LEFT JOIN names ON r.city = names.name)
+SELECT * FROM resolved QUALIFY row_number() OVER (PARTITION BY city, record_ts ORDER BY id) = 1
+"""

@@ -110,6 +110,40 @@ def legacy_station_keys(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return legacy.join(names, "legacy_key", "left").select("legacy_key", "station", "n_readings")
 
 
+def legacy_names(stations: DataFrame) -> DataFrame:
+    """Display names that a single station has: ``[name, station]``.
+
+    Only these tell which station a bare legacy key means.
+    """
+    return (
+        stations.where(~F.col("name").contains(","))
+        .groupBy("name")
+        .agg(F.min("city").alias("station"), F.count(F.lit(1)).alias("n"))
+        .where("n = 1 AND station IS NOT NULL")
+        .select("name", "station")
+    )
+
+
+def merge_legacy_history(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Give readings under a bare legacy key the key of their station.
+
+    All readings with all their columns, plus ``moved`` (the key changed) and
+    ``kept``: of readings that then share station and time, the one with the
+    least id is kept, since the first write wins.  Rows without a station or
+    time share them with none.
+    """
+    names = legacy_names(stations)
+    resolved = (
+        readings.join(names, readings["city"] == names["name"], "left")
+        .withColumn("moved", F.col("station").isNotNull())
+        .withColumn("city", F.coalesce("station", "city"))
+        .drop("name", "station")
+    )
+    same = Window.partitionBy("city", "record_ts").orderBy("id")
+    first = F.row_number().over(same) == 1
+    return resolved.withColumn("kept", first | F.col("city").isNull() | F.col("record_ts").isNull())
+
+
 def stale_stations(stations: DataFrame, readings: DataFrame, as_of, silent_after_s: int = 3600) -> DataFrame:
     """Active stations with no reading in the hour before ``as_of``, or none ever.
 

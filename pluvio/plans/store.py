@@ -6,7 +6,8 @@ Layout under one root folder (on storage every executor can reach):
   folder is written whole by one job and is visible only once its id is
   recorded in ``readings_log``; a rerun of an unrecorded batch overwrites
   the same folder, so a retried load never writes a row twice.
-- ``readings_log``: one row per committed batch.
+- ``readings_log``: one row per committed batch.  A batch may replace earlier
+  ones, so that one append switches readers to a rewritten table.
 - ``hourly/version=<n>/part=<date>/``: the partitions that publish ``n`` wrote.
   ``hourly_log`` has one row per publish, which lists the folder of every
   partition of the table as it then stands.  Readers take the last row, so one
@@ -16,7 +17,7 @@ Layout under one root folder (on storage every executor can reach):
 - ``quarantine``: landed records or readings that broke a rule, with reasons.
 
 The readings a store serves are the base table it was opened on plus its
-committed batches.
+committed batches, without those that a later batch replaces.
 
 Tables are partitioned by event time at a chosen grain (``month`` by
 default, ``day`` for very large stations networks): a partition should hold
@@ -39,7 +40,9 @@ from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA, balanced
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
 HOURLY_COLUMNS = ["city", "hour_ts", "rainfall_mm"]
-LOG_SCHEMA = "batch STRING, committed_ts TIMESTAMP, rows BIGINT, max_id BIGINT"
+# ``replaces`` lists the batches whose rows a rewrite of the table has taken over.
+LOG_SCHEMA = "batch STRING, committed_ts TIMESTAMP, rows BIGINT, max_id BIGINT, replaces ARRAY<STRING>"
+BASE = "base"  # stands for the base table in that list
 RESULTS_SCHEMA = (
     "run_name STRING, run_ts TIMESTAMP, rule_id INT, rule_type STRING, column_name STRING, "
     "element_count BIGINT, unexpected_count BIGINT, unexpected_percent DOUBLE, success BOOLEAN"
@@ -119,6 +122,10 @@ class TableStore:
         for one of them are read; the bounds are also put on the partition
         column, so folders of other months are never opened.
         """
+        return self._appended(self.committed_batches(), exclude_batch, spans)
+
+    def _appended(self, log: DataFrame, exclude_batch: str | None, spans: list[tuple] | None) -> DataFrame:
+        # The log was read first, so the folders of all batches in it are there.
         rows = read_or_empty(
             self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, part DATE"
         )
@@ -128,15 +135,31 @@ class TableStore:
                 for lo, hi in spans
             ]
             rows = rows.where(reduce(Column.__or__, months, F.lit(False))).where(_within(spans))
-        done = self.committed_batches().select("batch")
+        done = self._current(log)
         if exclude_batch is not None:
             done = done.where(F.col("batch") != exclude_batch)
         return rows.join(done, "batch", "left_semi").select(*READINGS_COLUMNS)
 
+    def _current(self, log: DataFrame) -> DataFrame:
+        """Batches of the log that no later one replaces."""
+        replaced = log.select(F.explode("replaces").alias("batch"))
+        return log.select("batch").join(replaced, "batch", "left_anti")
+
+    def snapshot(self) -> tuple[DataFrame, list[str]]:
+        """The readings table as it stands, and the names of the batches that it consists of."""
+        log = self.committed_batches()
+        batches = [r["batch"] for r in self._current(log).collect()]
+        return self._readings(log), [BASE, *batches]
+
     def readings(self, exclude_batch: str | None = None, spans: list[tuple] | None = None) -> DataFrame:
         """The readings table: base rows plus committed batches (optionally some time spans)."""
-        appended = self.appended_readings(exclude_batch, spans)
-        if self.base is None:
+        return self._readings(self.committed_batches(), exclude_batch, spans)
+
+    def _readings(
+        self, log: DataFrame, exclude_batch: str | None = None, spans: list[tuple] | None = None
+    ) -> DataFrame:
+        appended = self._appended(log, exclude_batch, spans)
+        if self.base is None or not log.where(F.array_contains("replaces", BASE)).isEmpty():
             return appended
         base = self.base.select(*READINGS_COLUMNS)
         if spans is not None:
@@ -171,16 +194,17 @@ class TableStore:
             .parquet(f"{self.path('readings')}/batch={batch}")
         )
 
-    def commit_batch(self, batch: str, rows: int | None = None) -> None:
+    def commit_batch(self, batch: str, rows: int | None = None, replaces: list[str] | None = None) -> None:
         """Record a written batch; from now on its rows are part of the readings table.
 
-        A batch that is already recorded stays as it is.
+        Those of the batches that it ``replaces`` no longer are.  A batch that
+        is already recorded stays as it is.
         """
         if self.is_committed(batch):
             return
         n, max_id = self.batch_rows(batch).agg(F.count(F.lit(1)), F.max("id")).first()
         self.spark.createDataFrame(
-            [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id)],
+            [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id, replaces)],
             LOG_SCHEMA,
         ).write.mode("append").parquet(self.path("readings_log"))
 
@@ -268,6 +292,23 @@ class TableStore:
             kept.unionByName(fresh), {p: v for p, v in folders.items() if p not in touched}
         )
 
+    def replace_hourly_stations(self, rows: DataFrame, cities: DataFrame) -> int:
+        """Publish the hourly table with the hours of some stations replaced by ``rows``.
+
+        ``cities`` names the stations.  Only partitions that hold hours of
+        theirs, before or after, are written anew.
+        """
+        folders = self._folders(self.current_version())
+        old = self._read_hourly(folders, with_part=True)
+        fresh = rows.select(*HOURLY_COLUMNS).withColumn("part", partition_of("hour_ts", self.grain))
+        parts = old.join(cities, "city", "left_semi").select("part").union(fresh.select("part"))
+        touched = {r["part"] for r in parts.distinct().collect()}
+        kept = self._read_hourly({p: v for p, v in folders.items() if p in touched}, with_part=True)
+        return self._publish(
+            kept.join(cities, "city", "left_anti").unionByName(fresh),
+            {p: v for p, v in folders.items() if p not in touched},
+        )
+
     # -- results and quarantine -----------------------------------------
     def store_results(self, results: DataFrame, batch: str | None = None) -> None:
         """Keep a run's results.  A run repeated under the same ``batch`` replaces its own."""
