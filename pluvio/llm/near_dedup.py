@@ -9,7 +9,8 @@ full sets.
 
 Documents with equal sets are represented by one of them from the start.  Long
 lists and large families are compared in blocks spread over the cluster, and a
-block reports which documents hang together, not every pair.
+block reports which documents hang together, not every pair.  Documents that
+hang together with a common hub are not compared across blocks.
 """
 
 from __future__ import annotations
@@ -150,39 +151,96 @@ def _linked(
 def _compare(
     batches: Iterator[pa.RecordBatch], keys: list[str], percent: int, k: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Links that hold the documents of each group together, found on their ``values``."""
+    """Links that hold the documents of each group together, found on their ``values``.
+
+    Where ``split`` is set, ``apart`` marks the documents that the group does
+    not tie to the hub.  Rows that are neither tied nor apart are left out.
+    """
     kind = np.uint32 if k else np.uint64
     for table, offsets in whole_groups(batches, keys):
         ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
-        side = table.column("block").to_numpy()
+        side, hubs = table.column("side").to_numpy(), table.column("hub").to_numpy()
         values = [np.frombuffer(v, dtype=kind) for v in table.column("values").to_pylist()]
-        a, b = [], []
+        first = np.arange(len(ids))
+        apart = table.column("split").to_numpy().copy()
         for lo, hi in zip(offsets[:-1], offsets[1:]):
             if hi - lo > 1:
-                first = _linked(values[lo:hi], sizes[lo:hi], side[lo:hi], percent, k)
-                tied = first != np.arange(hi - lo)
-                a.append(ids[lo:hi][tied])
-                b.append(ids[lo:hi][first[tied]])
-        if a:
-            yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
+                first[lo:hi] = lo + _linked(values[lo:hi], sizes[lo:hi], side[lo:hi], percent, k)
+            if apart[lo]:
+                at_hub = first[lo:hi][ids[lo:hi] == hubs[lo:hi]]
+                apart[lo:hi] = ~np.isin(first[lo:hi], at_hub)
+        told = apart | (first != np.arange(len(ids)))
+        yield pa.record_batch(
+            {
+                "key": table.column(keys[0]).to_numpy()[told],
+                "a": ids[told],
+                "b": ids[first[told]],
+                "size": np.array([len(v) for v in values], dtype=np.int64)[told],
+                "apart": apart[told],
+            }
+        )
 
 
-def _links(rows: DataFrame, key: str, percent: int, k: int | None) -> DataFrame:
-    """Compare rows (key, blocks, id, n_shingles, values) with equal ``key``.
+def _links(rows: DataFrame, percent: int, k: int | None, staging: Staging) -> DataFrame:
+    """Compare rows (key, blocks, hub, id, n_shingles, values) with equal ``key``.
 
-    A group of several blocks is compared pair of blocks by pair of blocks, so
-    that no task holds more than two of them.
+    A large group is cut into blocks, and its hub, one of its documents, joins
+    each of them.  Documents tied to the hub hang together, whatever their
+    block, and need no further comparison with each other.  Only those apart
+    from it are then compared with the other blocks.  So a family of copies
+    costs as much as it has documents, and no task holds more than two blocks.
     """
-    rows = rows.withColumn("block", F.expr("cast(pmod(xxhash64(id, 7), blocks) as int)"))
-    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, cast(blocks as int) - 1)")))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    groups = [key, "low", "high"]
-    return (
-        rows.select(*groups, "id", "n_shingles", "block", "values")
-        .repartition(*groups)
-        .sortWithinPartitions(*groups)
-        .mapInArrow(lambda batches: _compare(batches, groups, percent, k), "a long, b long")
+
+    def compare(placed: DataFrame, *groups: str) -> DataFrame:
+        return (
+            placed.select(*groups, "side", "split", "hub", "id", "n_shingles", "values")
+            .repartition(*groups)
+            .sortWithinPartitions(*groups)
+            .mapInArrow(
+                lambda batches: _compare(batches, list(groups), percent, k),
+                "key long, a long, b long, size long, apart boolean",
+            )
+        )
+
+    rows = staging.write(
+        rows.withColumns(
+            {
+                "block": F.expr("pmod(xxhash64(id, 7), blocks)"),
+                "side": F.lit(0),
+                "split": F.col("blocks") > 1,
+            }
+        ),
+        "compared",
     )
+    everywhere = F.expr("if(id = hub, sequence(0L, blocks - 1), array(block))")
+    found = staging.write(compare(rows.withColumn("block", F.explode(everywhere)), "key", "block"), "found")
+
+    apart = found.where("apart").select("key", F.col("a").alias("id"), "size").distinct()
+    if apart.isEmpty():
+        return found.select("a", "b")
+    chunks = apart.groupBy("key").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("chunks")
+    )
+    seekers = apart.join(chunks, "key").select("key", "id", F.expr("pmod(xxhash64(id, 11), chunks)").alias("own"))
+    # Each chunk of documents apart visits every block.  Two such documents
+    # meet in the chunk of the first of them.
+    places = F.expr(
+        """concat(
+            transform(sequence(0L, coalesce(own, chunks - 1)), c -> struct(1 as side, c as chunk, block as block)),
+            transform(
+                filter(sequence(0L, blocks - 1), b -> own is not null),
+                b -> struct(0 as side, own as chunk, b as block)
+            )
+        )"""
+    )
+    visits = (
+        rows.drop("side")
+        .join(chunks, "key")
+        .join(seekers, ["key", "id"], "left")
+        .withColumn("place", F.explode(places))
+        .select("key", "place.*", F.lit(False).alias("split"), "hub", "id", "n_shingles", "values")
+    )
+    return found.select("a", "b").unionByName(compare(visits, "key", "chunk", "block").select("a", "b"))
 
 
 def near_duplicates(
@@ -221,10 +279,10 @@ def near_duplicates(
     )
 
     listed = sets.select("id", F.explode("keys").alias("key"))
-    lists = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    listed = listed.join(lists, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
+    lists = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
+    lists = lists.select("key", "hub", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     sketches = sets.select("id", "n_shingles", F.col("sketch").alias("values"))
-    likely = _links(listed.join(sketches, "id"), "key", percent, SKETCH_VALUES)
+    likely = _links(listed.join(lists, "key").join(sketches, "id"), percent, SKETCH_VALUES, staging)
     families = connected_components(likely, staging)
 
     members = families.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
@@ -237,13 +295,12 @@ def near_duplicates(
         members.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks"),
         "members",
     )
-    full = staging.write(
-        texts.join(members, "id").mapInArrow(
-            _full_sets, "id long, component long, blocks long, n_shingles long, values binary"
-        ),
-        "full-sets",
+    full = texts.join(members, "id").mapInArrow(
+        _full_sets, "id long, component long, blocks long, n_shingles long, values binary"
     )
-    components = connected_components(_links(full, "component", percent, None), staging)
+    # The component of a family is one of its documents and serves as its hub.
+    full = full.withColumnRenamed("component", "key").withColumn("hub", F.col("key"))
+    components = connected_components(_links(full, percent, None, staging), staging)
 
     placed = (
         sets.join(components, sets["id"] == components["node"], "left")
