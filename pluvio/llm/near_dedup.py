@@ -345,4 +345,6 @@ def drop_near_duplicates(
     kept = found.where("kept").select(id_column).distinct()
     unnamed = documents.where(F.col(id_column).isNull())
     chosen = documents.join(kept, documents[id_column] == kept[id_column], "left_semi")
-    return chosen.unionByName(unnamed).dropDuplicates([id_column, text_column])
+    # Apart from the others, the chosen rows are already spread by id and aren't shuffled again.
+    repeats = [id_column, text_column]
+    return chosen.dropDuplicates(repeats).unionByName(unnamed.dropDuplicates(repeats))
