@@ -31,7 +31,8 @@ writes its readings batch, its rule results and (when a gate passed) a new
 hourly version, then records its cycles in ``cycles_log``.  A rerun takes the
 files that no recorded run has processed, so it resumes at the first
 unfinished cycle and also loads files that landed in a recorded cycle's slot
-after its run; those get a log row of their own.
+after its run; those get a log row of their own.  A run that stopped after its
+readings became visible is finished first, from the rows that it staged.
 """
 
 from __future__ import annotations
@@ -63,6 +64,15 @@ def cycles_log(store: TableStore) -> DataFrame:
     return read_or_empty(store.spark, store.path("cycles_log"), CYCLES_LOG_SCHEMA)
 
 
+def next_batch(store: TableStore) -> str:
+    """The batch of the next run, named after the number of rows in ``cycles_log``.
+
+    Every run adds rows, so the batches of recorded runs are those with a
+    lower name, and a run that stopped before it was recorded keeps its name.
+    """
+    return f"cycles-{cycles_log(store).count():012d}"
+
+
 def _file(landed: DataFrame) -> DataFrame:
     """Add the landed file's identity: another content or time is another file."""
     return landed.withColumn("file", F.xxhash64("raw_name", "modified_ts", "body"))
@@ -82,7 +92,7 @@ def pending_files(
     slots = landed.groupBy(slot.alias("cycle_ts")).agg(F.count(F.lit(1)).alias("landed"))
     waiting = slots.join(recorded, "cycle_ts", "left").where("recorded IS NULL OR landed > recorded")
     done = read_or_empty(store.spark, store.path("cycle_files"), "file BIGINT, cycle_ts TIMESTAMP, batch STRING")
-    done = done.join(store.committed_batches().select("batch"), "batch", "left_semi")
+    done = done.where(F.col("batch") < next_batch(store))
     files = _file(landed).withColumn("cycle_ts", slot).join(waiting.select("cycle_ts"), "cycle_ts", "left_semi")
     files = files.join(done.select("cycle_ts", "file"), ["cycle_ts", "file"], "left_anti")
     if max_cycles:
@@ -215,36 +225,20 @@ def cycle_results(sweep: DataFrame, rules: list[Rule], delay: int = 10) -> DataF
     )
 
 
-def run_cycles(
-    store: TableStore,
-    landed: DataFrame,
-    rules: list[Rule] | None,
-    minutes: int = 10,
-    hours: int = 24,
-    max_cycles: int | None = None,
-    validate: bool = True,
-) -> CycleRun:
-    """Process the pending landing cycles (all of them, or the next ``max_cycles``).
+def _load(
+    store: TableStore, landed: DataFrame, batch: str, stage: str, minutes: int, max_cycles: int | None
+) -> bool:
+    """Stage the pending cycles and commit their readings; false when none is pending.
 
-    With ``validate=False`` only the loads run (the cycles still commit in
-    order with the all-or-nothing rule); no rule results or hourly versions
-    are written.
+    A rerun after a stop in here writes the same folders anew.
     """
-    spark: SparkSession = store.spark
-    store.ensure_tables()
-    # The batch is named after the cycles recorded so far, so a rerun after a
-    # crash (nothing recorded yet) rewrites the same folders instead of
-    # adding new ones.
-    batch = f"cycles-{cycles_log(store).count():012d}"
-    stage = f"{store.root}/staging/{batch}"
-
+    spark = store.spark
     rows = _file(I.parse_landed(pending_files(landed, store, minutes, max_cycles)))
     rows = rows.withColumn("cycle_ts", cycle_start("modified_ts", minutes))
     rows.drop("body").write.mode("overwrite").parquet(f"{stage}/rows")
     rows = spark.read.parquet(f"{stage}/rows")
-    first = rows.agg(F.min("cycle_ts")).first()[0]
-    if first is None:
-        return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
+    if rows.isEmpty():
+        return False
     rows.select("file", "cycle_ts").write.mode("overwrite").parquet(
         f"{store.path('cycle_files')}/batch={batch}"
     )
@@ -252,7 +246,6 @@ def run_cycles(
     outcomes.write.mode("overwrite").parquet(f"{stage}/outcomes")
     outcomes = spark.read.parquet(f"{stage}/outcomes")
 
-    stored = store.readings(exclude_batch=batch)
     inserted = cycle_inserts(rows, outcomes, stored_in_span(store, rows, exclude_batch=batch))
     inserted.write.mode("overwrite").parquet(f"{stage}/inserted")
     inserted = spark.read.parquet(f"{stage}/inserted")
@@ -265,11 +258,39 @@ def run_cycles(
         (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("id"),
         "city", "record_ts", "rainfall_mm", load_ts.alias("ingestion_ts"),
     )
-    n_inserted = inserted.count()
-    if n_inserted and not store.is_committed(batch):
-        store.write_batch(batch, stamped)
+    # Written even without rows: a stopped run may have left other ones there.
+    store.write_batch(batch, stamped)
     # The readings become visible before any hourly value that rests on them.
-    store.commit_batch(batch, n_inserted)
+    store.commit_batch(batch, inserted.count())
+    return True
+
+
+def run_cycles(
+    store: TableStore,
+    landed: DataFrame,
+    rules: list[Rule] | None,
+    minutes: int = 10,
+    hours: int = 24,
+    max_cycles: int | None = None,
+    validate: bool = True,
+) -> CycleRun:
+    """Process the pending landing cycles (all of them, or the next ``max_cycles``).
+
+    With ``validate=False`` only the loads run (the cycles still commit in
+    order with the all-or-nothing rule); no rule results or hourly versions
+    are written.  The batch of a stopped run counts as one chunk.
+    """
+    spark: SparkSession = store.spark
+    store.ensure_tables()
+    batch = next_batch(store)
+    stage = f"{store.root}/staging/{batch}"
+    # Readings that are visible stay as they are: only the later steps are open.
+    resumed = store.is_committed(batch)
+    if not resumed and not _load(store, landed, batch, stage, minutes, max_cycles):
+        return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
+    rows, outcomes, inserted = (spark.read.parquet(f"{stage}/{t}") for t in ("rows", "outcomes", "inserted"))
+    first = rows.agg(F.min("cycle_ts")).first()[0]
+    stored = store.readings(exclude_batch=batch)
 
     per_cycle = inserted.groupBy("cycle_ts").agg(F.count(F.lit(1)).alias("inserted"))
     summary = outcomes.join(per_cycle, "cycle_ts", "left").select(
@@ -310,7 +331,11 @@ def run_cycles(
     )
     summary.write.mode("overwrite").parquet(f"{stage}/summary")
     summary = spark.read.parquet(f"{stage}/summary")
-    summary.write.mode("append").parquet(store.path("cycles_log"))
+    # One file (a row per cycle), so that a run is recorded whole or not at all.
+    summary.coalesce(1).write.mode("append").parquet(store.path("cycles_log"))
+    if resumed and not max_cycles:
+        rest = run_cycles(store, landed, rules, minutes, hours, validate=validate)
+        return CycleRun(summary.unionByName(rest.cycles), rest.published_version or version)
     return CycleRun(summary, version)
 
 

@@ -208,3 +208,40 @@ def test_files_that_land_in_a_recorded_cycle_are_loaded_later(spark, setup, tmp_
     assert store.hourly().count() == 1
     ids = [r.id for r in store.readings().collect()]
     assert len(set(ids)) == 3
+
+
+class Stop(Exception):
+    """Stands for a run that is cut off."""
+
+
+@pytest.mark.parametrize("max_cycles", [None, 1])
+def test_a_run_stopped_after_its_readings_are_visible_is_finished(spark, setup, tmp_path, monkeypatch, max_cycles):
+    """Three cycles of one file each, the third landing after the stop; their content is made up for the test."""
+    _, _, _, rules = setup
+    rows = [
+        (f"a_{i}.json", dt.datetime(2025, 6, 1, 12, 10 * i + 1),
+         f'{{"city": "A,XX", "record_ts": "2025-06-01 1{i}:00:00+00:00", "rainfall_mm": 1}}')
+        for i in range(3)
+    ]
+    landed = spark.createDataFrame(rows, "raw_name string, modified_ts timestamp, body string")
+    store = TableStore(spark, str(tmp_path / "store"))
+    commit = store.commit_batch
+
+    def commit_and_stop(*args):
+        commit(*args)
+        raise Stop
+
+    monkeypatch.setattr(store, "commit_batch", commit_and_stop)
+    with pytest.raises(Stop):
+        C.run_cycles(store, landed.where("raw_name < 'a_2'"), rules, max_cycles=max_cycles)
+    store = TableStore(spark, str(tmp_path / "store"))
+    cycles = []
+    while found := C.run_cycles(store, landed, rules, max_cycles=max_cycles).cycles.collect():
+        cycles += found
+    assert sorted((r.cycle_ts, r.attempted, r.inserted, r.gate_passed) for r in cycles) == [
+        (dt.datetime(2025, 6, 1, 12, 10 * i), 1, 1, True) for i in range(3)
+    ]
+    assert sorted(cycles) == sorted(C.cycles_log(store).collect())
+    assert sorted(r.record_ts.hour for r in store.readings().collect()) == [10, 11, 12]
+    assert store.hourly().count() == 3
+    assert C.cycle_rule_results(store).count() == 3 * len(rules)
