@@ -135,13 +135,20 @@ def mix_sources(
     """How many words the mixture takes from each document.
 
     Returns a row for each input row: the id column, ``size`` (words, that is
-    runs of anything but white space), ``source_size``, ``target`` and
-    ``taken``, which counts repeats.  A source takes its target to within a
-    block, and no document is taken more than three times.
+    runs of anything but white space), ``source_size``, ``target``, ``taken``,
+    which counts repeats, and ``slot``, the first slot of the schedule that
+    plays the document (null if none does).  A source takes its target to within
+    a block, and no document is taken more than three times.
 
     Null and empty texts have size 0 and take nothing; a null source is a
     source of its own.  Other columns are ignored.  Runs over equal rows agree.
     """
+    mixed = _mixture(documents, id_column, text_column, source_column)
+    return mixed.withColumn("slots", F.get("slots", F.lit(0))).withColumnRenamed("slots", "slot")
+
+
+def _mixture(documents: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """The rows of :func:`mix_sources` with all ``slots`` that play a document's beginning, in order."""
     staging = Staging(documents.sparkSession, "mixing")
     words = F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+"))
     sized = staging.write(
@@ -171,6 +178,7 @@ def mix_sources(
         .agg(
             F.count(F.when(F.col("share") == 1, 1)).alias("whole"),
             F.sum(F.when(F.col("share") < 1, F.col("share"))).alias("part"),
+            F.sort_array(F.collect_list("slot")).alias("slots"),
         )
     )
 
@@ -195,7 +203,9 @@ def mix_sources(
         F.least(F.col("to"), part) - F.col("from"), F.lit(0)
     )
     taken = (
-        pieces.join(plays, ["number", "block"]).groupBy("row").agg(F.sum(words).cast("long").alias("taken"))
+        pieces.join(plays, ["number", "block"])
+        .groupBy("row")
+        .agg(F.sum(words).cast("long").alias("taken"), F.min_by("slots", "block").alias("slots"))
     )
     return listed.join(taken, "row", "left").select(
         F.col("id").alias(id_column),
@@ -203,6 +213,7 @@ def mix_sources(
         "source_size",
         "target",
         F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.when(F.col("taken") > 0, F.col("slots")).alias("slots"),
     )
 
 
@@ -217,13 +228,17 @@ def repeat_to_targets(
     A document of which the mixture takes a part counts as taken if that is at
     least half of it.  Documents without words stay as they are.  Rows that
     share both id and text are repeated equally often; a null id is an id too.
+
+    Rows are in the order of the schedule, so that sources alternate: each copy
+    stands at its own slot, and documents without words come last.
     """
-    row, times = spare_name(documents, "row"), spare_name(documents, "times")
+    row, times, slots = (spare_name(documents, name) for name in ("row", "times", "slots"))
     named = documents.withColumn(row, F.xxhash64(id_column, text_column))
-    mixed = mix_sources(named, row, text_column, source_column)
+    mixed = _mixture(named, row, text_column, source_column)
     counts = mixed.groupBy(row).agg(
-        F.when(F.sum("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias(times)
+        F.when(F.sum("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias(times),
+        F.max(F.struct(F.size("slots").alias("n"), "slots"))["slots"].alias(slots),
     )
     repeated = named.join(counts.where(F.col(times) > 0), row)
     repeated = repeated.withColumn(times, F.explode(F.sequence(F.lit(1), times)))
-    return repeated.drop(row, times)
+    return repeated.orderBy(F.get(slots, F.col(times) - 1).asc_nulls_last(), row).drop(row, times, slots)

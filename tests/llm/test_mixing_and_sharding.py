@@ -83,6 +83,21 @@ def test_documents_are_repeated_whole(spark):
     assert mixing.repeat_to_targets(df.limit(0)).collect() == []
 
 
+def test_sources_alternate_in_the_mixture(spark):
+    rows = [(i, f"w{i} " * 100, "ab"[i % 2]) for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.repeat_to_targets(df).collect()
+    for i in range(0, 1100, 100):
+        assert 14 <= sum(r.source == "b" for r in mixed[i : i + 100]) <= 43  # 2 of 7 on average
+    places = defaultdict(list)
+    for i, r in enumerate(mixed):
+        places[r.doc_id].append(i)
+    assert 200 < sum(len(p) == 2 for p in places.values()) < 300
+    assert all(p[1] - p[0] > 500 for p in places.values() if len(p) == 2)
+    played = sorted((r.slot, r.doc_id) for r in mixing.mix_sources(df).collect() if r.taken)
+    assert 42 <= sum(i % 2 for _, i in played[:200]) <= 72
+
+
 def test_rows_are_repeated_one_by_one_whatever_their_ids(spark):
     rows = [(None if i % 2 else 7, f"text {i} " * 20, "a" if i % 4 < 2 else "b", i) for i in range(200)]
     rows += [(None, None, "a", 200), (7, " ", None, 201)]
