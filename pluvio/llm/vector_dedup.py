@@ -27,10 +27,10 @@ from pluvio.llm.staging import Staging, whole_groups
 from pluvio.llm.words import mix
 
 # At a cosine of 0.9 (a distance of 0.447), one projection agrees with
-# probability 0.857, a table's ten with 0.21, and any of 16 tables' with 0.98;
-# at 0.95 that is 0.998.  Orthogonal vectors meet in a table with 0.003: for
-# billions of vectors, take more projections and tables.
-TABLES = 16
+# probability 0.857, a table's ten with 0.21, and any of 32 tables' with
+# 0.999.  Orthogonal vectors meet in a table with 0.003: for billions of
+# vectors, take more projections and tables.
+TABLES = 32
 PROJECTIONS = 10
 WIDTH = 2.5
 BLOCK_ROWS = 512

@@ -55,3 +55,12 @@ def test_links_and_components(spark, monkeypatch):
     assert sum(n for n, _ in found.values()) >= 0.99 * links
     assert sum(found[i][1] == expected[i][1] for i in found) >= 0.99 * len(found)
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_pairs_at_the_threshold_meet_in_a_table():
+    r = np.random.default_rng(5)
+    a, b = r.standard_normal((2, 20_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    assert (vector_dedup._buckets(a) == vector_dedup._buckets(b)).any(axis=1).mean() > 0.998
