@@ -83,17 +83,12 @@ def pending_files(
 ) -> DataFrame:
     """Landed files that no recorded run has processed.
 
-    A run may come while its last cycle's slot is still filling.  Files that
-    land in a recorded slot afterwards are found because the slot then holds
-    more files than were recorded; only such slots are compared file by file.
+    A run may come while its last cycle's slot is still filling, and a landed
+    file may be replaced later, so every file is compared with the recorded ones.
     """
-    slot = cycle_start("modified_ts", minutes)
-    recorded = cycles_log(store).groupBy("cycle_ts").agg(F.sum("attempted").alias("recorded"))
-    slots = landed.groupBy(slot.alias("cycle_ts")).agg(F.count(F.lit(1)).alias("landed"))
-    waiting = slots.join(recorded, "cycle_ts", "left").where("recorded IS NULL OR landed > recorded")
     done = read_or_empty(store.spark, store.path("cycle_files"), "file BIGINT, cycle_ts TIMESTAMP, batch STRING")
     done = done.where(F.col("batch") < next_batch(store))
-    files = _file(landed).withColumn("cycle_ts", slot).join(waiting.select("cycle_ts"), "cycle_ts", "left_semi")
+    files = _file(landed).withColumn("cycle_ts", cycle_start("modified_ts", minutes)).where("cycle_ts IS NOT NULL")
     files = files.join(done.select("cycle_ts", "file"), ["cycle_ts", "file"], "left_anti")
     if max_cycles:
         next_cycles = files.select("cycle_ts").distinct().orderBy("cycle_ts").limit(max_cycles)

@@ -245,3 +245,19 @@ def test_a_run_stopped_after_its_readings_are_visible_is_finished(spark, setup,
     assert sorted(r.record_ts.hour for r in store.readings().collect()) == [10, 11, 12]
     assert store.hourly().count() == 3
     assert C.cycle_rule_results(store).count() == 3 * len(rules)
+
+
+def test_a_late_file_is_loaded_though_another_of_its_slot_was_replaced(spark, tmp_path):
+    """The files' content is made up for the test."""
+    def landed(*files):
+        rows = [
+            (f"a_{i}.json", dt.datetime(2025, 6, 1, 12, minute),
+             f'{{"city": "A,XX", "record_ts": "2025-06-01 11:0{i}:00+00:00", "rainfall_mm": 1}}')
+            for i, minute in files
+        ]
+        return spark.createDataFrame(rows, "raw_name string, modified_ts timestamp, body string")
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    C.run_cycles(store, landed((0, 1), (1, 2)), None, validate=False)
+    C.run_cycles(store, landed((0, 21), (1, 2), (2, 5)), None, validate=False)
+    assert sorted(r.record_ts.minute for r in store.readings().collect()) == [0, 1, 2]
