@@ -15,8 +15,10 @@ from pluvio.llm import (
     decontamination,
     mixing,
     near_dedup,
+    periodic_runs as periodic,
     secret_scan,
     sharding,
+    spelling,
     token_counts,
     toxicity,
     vector_dedup,
@@ -186,3 +188,32 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of the documents with the spellings that they most likely stand for."""
+    found = spelling.group_variants(spelling.count_words(documents))
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document, its longest one, and its text without repetitions."""
+    found = periodic.find_runs(documents.select("doc_id", "text")).select("doc_id", "periodic.*")
+    order = F.expr("array_min(transform(runs, r -> struct(-r.length, r.start, r.period)))")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumn("longest", order).select(
+        "*",
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.col1")).alias("length"),
+        F.col("longest.period").alias("period"),
+    )
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "start",
+        "length",
+        "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
