@@ -16,6 +16,7 @@ from pluvio.llm import (
     mixing,
     near_dedup,
     periodic_runs as periodic,
+    repeated_text,
     secret_scan,
     sharding,
     spelling,
@@ -217,3 +218,20 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def documents_without_repeats(documents: DataFrame) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    found = repeated_text.remove_repeats(documents.select("doc_id", "text")).select("doc_id", "repeats.*")
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, without the passages that earlier ones hold."""
+    return documents_without_repeats(scan_table(spark, tables_dir, "documents"))
