@@ -64,24 +64,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _list_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the inverted lists that a document joins.
-
-    Documents whose set sizes differ by more than the threshold allows are
-    never similar, so a list holds one band of sizes.  A document near the
-    upper end of its band also joins the next one.
-    """
-    width = -3 * math.log(percent / 100)
-    band = int(math.log(len(values)) / width)
-    last = int((math.log(len(values) * 100 / percent) + 1e-9) / width)
-    smallest = values[:LIST_VALUES]
-    return np.concatenate([mix(smallest + np.uint64(i)) for i in range(band, last + 1)])
-
-
-def _sketch(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = shingle_sets(batch.column("text"))
-        keys = [_list_keys(s, percent).view(np.int64) if len(s) else [] for s in sets]
         # The upper half of each value keeps the order and is enough to compare.
         sketches = [(s[:SKETCH_VALUES] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
         yield pa.record_batch(
@@ -92,7 +77,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
                     [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()
                 ),
                 "sketch": pa.array(sketches, pa.binary()),
-                "keys": pa.array(keys, pa.list_(pa.int64())),
+                "retained": pa.array([s[:SKETCH_VALUES].view(np.int64) for s in sets], pa.list_(pa.int64())),
             }
         )
 
@@ -243,6 +228,71 @@ def _links(rows: DataFrame, percent: int, k: int | None, staging: Staging) -> Da
     return found.select("a", "b").unionByName(compare(visits, "key", "chunk", "block").select("a", "b"))
 
 
+def _inverted_lists(sets: DataFrame, percent: int, staging: Staging) -> DataFrame:
+    """The inverted lists that documents join: rows (``id``, ``key``).
+
+    A document joins the lists of its smallest values.  Where these are shared
+    by many documents, mostly since all hold the same passage, it joins those
+    of rarer values instead, and of the more of them, the less is left for
+    similar documents to share.  Only documents that consist of little else than
+    common passages also join the lists of frequent values.
+
+    Documents whose set sizes differ by more than the threshold allows are
+    never similar, so a list holds one band of sizes.  A document near the
+    upper end of its band also joins the next one.
+    """
+    share = percent / 100
+    value = F.explode("retained").alias("value")
+    smallest = F.slice("retained", 1, LIST_VALUES).alias("retained")
+    crowded = sets.select("id", smallest).select("id", value)
+    often = crowded.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+    often = staging.write(often.select("value", F.lit(True).alias("small")), "often")
+    crowded = staging.write(crowded.join(often, "value", "left_semi").select("id").distinct(), "crowded")
+
+    deeper = sets.join(crowded, "id", "left_semi").select(
+        "id", "n_shingles", F.posexplode("retained").alias("rank", "value")
+    )
+    also = deeper.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+    often = often.unionByName(also.select("value", F.lit(False).alias("small")))
+    often = often.groupBy("value").agg(F.max("small").alias("small"))
+    ordered = F.sort_array(
+        F.collect_list(F.struct(F.col("small").isNotNull().alias("often"), "rank", "value", "small"))
+    )
+    deeper = deeper.join(often, "value", "left").groupBy("id", "n_shingles").agg(ordered.alias("ordered"))
+    # Values of similar documents agree at least so often: in a whole set by
+    # the threshold, in a sketch up to five standard errors below it.
+    sure = share - 5 * math.sqrt(share * (1 - share) / SKETCH_VALUES)
+    deeper = (
+        deeper.withColumn("n", F.size("ordered"))
+        .withColumn("n_often", F.expr("size(filter(ordered, v -> v.often))"))
+        .withColumn(
+            "enough",
+            F.expr(f"n + 1 - if(n_shingles <= {SKETCH_VALUES}, ceil(n * {share} - 1e-9), floor(n * {sure}))"),
+        )
+        # What similar documents still share of their rare values at the threshold.
+        .withColumn("rest", F.expr(f"(n * {share} - n_often) / nullif(n - n_often, 0)"))
+        .withColumn(
+            "wanted",
+            F.expr(f"if(rest > 0, least(enough, ceil({LIST_VALUES * math.log(1 - share)} / ln(1 - rest))), enough)"),
+        )
+    )
+    joined = F.expr(
+        f"filter(ordered, (v, i) -> i < wanted or (v.rank < {LIST_VALUES} and not coalesce(v.small, false)))"
+    )
+    deeper = deeper.select("id", "n_shingles", joined["value"].alias("retained"))
+    others = sets.join(crowded, "id", "left_anti").select("id", "n_shingles", smallest)
+
+    width = -3 * math.log(share)
+    bands = F.expr(
+        f"""sequence(
+            cast(floor(ln(n_shingles) / {width}) as int),
+            cast(floor((ln(n_shingles / {share}) + 1e-9) / {width}) as int)
+        )"""
+    )
+    listed = others.unionByName(deeper).select("id", F.explode(bands).alias("band"), "retained")
+    return listed.select("id", "band", value).select("id", F.xxhash64("value", "band").alias("key"))
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -265,20 +315,19 @@ def near_duplicates(
     )
     features = staging.write(
         texts.mapInArrow(
-            lambda batches: _sketch(batches, percent),
-            "id long, n_shingles long, digest binary, sketch binary, keys array<long>",
+            _sketch, "id long, n_shingles long, digest binary, sketch binary, retained array<long>"
         ),
         "features",
     )
     # One representative of the documents with equal sets.
     sets = staging.write(
         features.where("n_shingles > 0 and id is not null")
-        .groupBy("digest", "n_shingles", "sketch", "keys")
+        .groupBy("digest", "n_shingles", "sketch", "retained")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies")),
         "sets",
     )
 
-    listed = sets.select("id", F.explode("keys").alias("key"))
+    listed = staging.write(_inverted_lists(sets, percent, staging), "listed")
     lists = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
     lists = lists.select("key", "hub", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     sketches = sets.select("id", "n_shingles", F.col("sketch").alias("values"))

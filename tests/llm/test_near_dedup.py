@@ -71,6 +71,24 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert found(near_dedup.near_duplicates(df, percent=85)) == brute_force(rows, 85)
 
 
+def test_unrelated_documents_with_a_common_passage_meet_in_no_long_list(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 20)
+    r = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = []
+    for i in range(200):
+        own = [f"w{r.randrange(10**6)}" for _ in range(r.choice([60, 150, 400]))]
+        rows.append((2 * i, " ".join(own[:30]) + " " + passage + " " + " ".join(own[30:])))
+        if i % 10 == 0:  # a near copy
+            rows.append((2 * i + 1, rows[-1][1] + " and more"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    lists = []
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda rows, *rest: lists.append(rows) or links(rows, *rest))
+    assert found(near_dedup.near_duplicates(df)) == brute_force(rows, 80)
+    assert lists[0].groupBy("key").count().agg({"count": "max"}).first()[0] <= 20
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(1, text, "x"), (2, text + " more", "y"), (3, "other", None), (3, "other", None), (4, None, "z")]
