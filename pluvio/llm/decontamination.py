@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.columns import spare_name
+from pluvio.llm.columns import map_documents, spare_name
 from pluvio.llm.staging import Staging
 from pluvio.llm.words import PUNCTUATION, Words, code_points, slices, split_words
 
@@ -75,7 +75,7 @@ def find_leaks(
     for i in range(parts):
         rows = benchmark.where(part == i).select(F.col("item_id").cast("string"), "text").collect()
         windows = Windows.of([r.item_id or "" for r in rows], [r.text for r in rows])
-        found = found.mapInArrow(_scan(windows, text_column, into), found.schema)
+        found = map_documents(found, _scan(windows, text_column, into))
         if i + 1 < parts:
             found = staging.write(found, "searched")
     return found

@@ -222,6 +222,7 @@ def repeat_to_targets(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    slot: str | None = None,
 ) -> DataFrame:
     """The mixture itself: whole documents, left out or repeated as often as it takes them.
 
@@ -229,8 +230,9 @@ def repeat_to_targets(
     least half of it.  Documents without words stay as they are.  Rows that
     share both id and text are repeated equally often; a null id is an id too.
 
-    Rows are in the order of the schedule, so that sources alternate: each copy
-    stands at its own slot, and documents without words come last.
+    Rows come in no order.  ``slot`` names a column to add: each copy's place in
+    the schedule, null for documents without words.  In the order of slots, in
+    the whole mixture or any part of it, sources alternate.
     """
     row, times, slots = (spare_name(documents, name) for name in ("row", "times", "slots"))
     named = documents.withColumn(row, F.xxhash64(id_column, text_column))
@@ -241,4 +243,6 @@ def repeat_to_targets(
     )
     repeated = named.join(counts.where(F.col(times) > 0), row)
     repeated = repeated.withColumn(times, F.explode(F.sequence(F.lit(1), times)))
-    return repeated.orderBy(F.get(slots, F.col(times) - 1).asc_nulls_last(), row).drop(row, times, slots)
+    if slot:
+        repeated = repeated.withColumn(slot, F.get(slots, F.col(times) - 1))
+    return repeated.drop(row, times, slots)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.llm.columns import map_documents
 from pluvio.llm.words import mix, multipliers, slices
 
 MIN_WORDS = 12
@@ -165,7 +166,7 @@ def find_runs(
     text.  An existing column called ``into`` is replaced; all others stay.
     """
     found = documents.withColumn(into, F.lit(None).cast(FOUND))
-    return found.mapInArrow(lambda b: _scan(b, text_column, min_words, into), found.schema)
+    return map_documents(found, lambda b: _scan(b, text_column, min_words, into))
 
 
 def _scan(

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.llm.columns import spare_name
+from pluvio.llm.columns import map_documents, spare_name
 from pluvio.llm.staging import Staging, whole_groups
 from pluvio.llm.words import bytes_of, mix, multipliers, slices
 
@@ -295,7 +295,7 @@ def remove_repeats(
     empty = (F.lit(None).cast("long").alias("n_bytes"), F.lit(None).cast("binary").alias("kept"))
     spans = spans.select(F.col("id").alias(own), F.struct("spans", *empty).alias(into))
     joined = documents.join(spans, documents[id_column].cast("long") == spans[own], "left").drop(own)
-    return joined.mapInArrow(lambda b: _cut(b, text_column, into), joined.schema)
+    return map_documents(joined, lambda b: _cut(b, text_column, into))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], column: str, into: str) -> Iterator[pa.RecordBatch]:

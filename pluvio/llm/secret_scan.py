@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.llm.columns import map_documents
 from pluvio.llm.words import LOWER, bytes_of, slices
 
 FOUND = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -132,7 +133,7 @@ def find_secrets(
     replaced; all others stay.
     """
     found = documents.withColumn(into, F.lit(None).cast(FOUND))
-    return found.mapInArrow(lambda b: _scan(b, text_column, rules, into), found.schema)
+    return map_documents(found, lambda b: _scan(b, text_column, rules, into))
 
 
 def _scan(

@@ -50,4 +50,4 @@ def assign_shards(
     documents = documents.drop(into)
     slot = F.pmod(F.xxhash64(key_column), F.lit(SLOTS)).cast("int")
     placed = documents.join(F.broadcast(table), slot == table["slot"], "left")
-    return placed.select(*(documents[c] for c in documents.columns), table[into])
+    return placed.drop(table["slot"])

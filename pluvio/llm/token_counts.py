@@ -17,8 +17,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from pluvio.llm.columns import map_documents
 from pluvio.llm.words import slices
 
 # The split pattern of byte-level BPE vocabularies.
@@ -108,11 +108,10 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text_column: str = "
     called ``n_bytes`` or ``n_tokens`` are replaced; all others stay.
     """
     table = BytePairs.from_file(tokenizer_file)
-    kept = documents.drop("n_bytes", "n_tokens")
-    return kept.mapInArrow(
-        lambda batches: _count(batches, table, text_column),
-        StructType([*kept.schema.fields, StructField("n_tokens", LongType())]),
-    ).withColumn("n_bytes", F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long"))
+    counted = documents.drop("n_bytes", "n_tokens").withColumn("n_tokens", F.lit(None).cast("long"))
+    return map_documents(counted, lambda batches: _count(batches, table, text_column)).withColumn(
+        "n_bytes", F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
+    )
 
 
 def _count(
@@ -132,4 +131,5 @@ def _count(
         new = list(set().union(*texts).difference(known))
         known.update(zip(new, table.count(new).tolist()))
         counts = [sum(map(known.__getitem__, t)) + n for t, n in zip(texts, added)]
-        yield batch.append_column("n_tokens", pa.array(counts, pa.int64()))
+        place = batch.schema.get_field_index("n_tokens")
+        yield batch.set_column(place, batch.schema.field(place), pa.array(counts, pa.int64()))

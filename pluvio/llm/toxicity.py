@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.columns import spare_name
+from pluvio.llm.columns import map_documents, spare_name
 from pluvio.llm.words import PUNCTUATION, Words, code_points, mix, slices, split_words
 
 TRAINING_TEXTS = 50_000  # labelled texts that a model is fitted on at most
-MODEL_TOKENS = 100_000  # tokens that a model has at most
 OPENING_BYTES = 4
 PRIOR = 0.5  # Dirichlet pseudo-count of each token in each class
 LEAST_SCORE = 3.0  # weaker tokens don't count as marks of toxicity
@@ -91,8 +90,6 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     rows = (
         counts.select("token", (odds[0] - odds[1] - error).alias("score"))
         .where(F.col("score") >= LEAST_SCORE)
-        .orderBy(F.desc("score"), "token")
-        .limit(MODEL_TOKENS)
         .collect()
     )
     tokens = np.array([r.token for r in rows], dtype=np.int64).view(np.uint64)
@@ -161,7 +158,7 @@ def find_toxicity(
     stay.
     """
     found = documents.withColumn(into, F.lit(None).cast(FOUND))
-    return found.mapInArrow(lambda b: _scan(b, model, text_column, into), found.schema)
+    return map_documents(found, lambda b: _scan(b, model, text_column, into))
 
 
 def _scan(

@@ -86,7 +86,7 @@ def test_documents_are_repeated_whole(spark):
 def test_sources_alternate_in_the_mixture(spark):
     rows = [(i, f"w{i} " * 100, "ab"[i % 2]) for i in range(1200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mixed = mixing.repeat_to_targets(df).collect()
+    mixed = mixing.repeat_to_targets(df, slot="slot").orderBy(F.asc_nulls_last("slot"), "doc_id").collect()
     for i in range(0, 1100, 100):
         assert 14 <= sum(r.source == "b" for r in mixed[i : i + 100]) <= 43  # 2 of 7 on average
     places = defaultdict(list)
