@@ -38,6 +38,22 @@ def hourly_first_reading(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_winners(readings: DataFrame) -> DataFrame:
+    """``[city, hour_ts, rainfall_mm, record_ts]``: hourly values with the time of their reading.
+
+    The time lets values from several sets of readings be merged: of two values
+    for an hour, the one read earlier is right.
+    """
+    return (
+        readings.where(F.col("record_ts").isNotNull())
+        .groupBy("city", hour_start("record_ts").alias("hour_ts"))
+        .agg(
+            first_in_group("rainfall_mm", F.col("record_ts")).alias("rainfall_mm"),
+            F.min("record_ts").alias("record_ts"),
+        )
+    )
+
+
 def in_date_range(hourly: DataFrame, start, end, ts_col: str = "hour_ts") -> DataFrame:
     """Keep hours from ``start`` 00:00 up to, not including, ``end`` + 1 day.
 

@@ -39,7 +39,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions import cycle_start, run_name
@@ -47,6 +47,7 @@ from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators.quality import Rule
 from pluvio.plans.load import stored_in_span
+from pluvio.plans.publish import publish_loaded
 from pluvio.plans.store import RESULTS_SCHEMA, TableStore, read_or_empty
 
 CYCLES_LOG_SCHEMA = (
@@ -54,6 +55,9 @@ CYCLES_LOG_SCHEMA = (
 )
 
 
+FILES_SCHEMA = "raw_name STRING, modified_ts TIMESTAMP, batch STRING"
+
+
 @dataclass
 class CycleRun:
     cycles: DataFrame  # one row per cycle processed by this run
@@ -73,27 +77,31 @@ def next_batch(store: TableStore) -> str:
     return f"cycles-{cycles_log(store).count():012d}"
 
 
-def _file(landed: DataFrame) -> DataFrame:
-    """Add the landed file's identity: another content or time is another file."""
-    return landed.withColumn("file", F.xxhash64("raw_name", "modified_ts", "body"))
-
-
 def pending_files(
     landed: DataFrame, store: TableStore, minutes: int = 10, max_cycles: int | None = None
 ) -> DataFrame:
     """Landed files that no recorded run has processed.
 
     A run may come while its last cycle's slot is still filling, and a landed
-    file may be replaced later, so every file is compared with the recorded ones.
+    file may be replaced later, so every file is compared with the recorded
+    ones: by name and time, without its content.  Contents are then read from
+    the time of the first pending file on.
     """
-    done = read_or_empty(store.spark, store.path("cycle_files"), "file BIGINT, cycle_ts TIMESTAMP, batch STRING")
-    done = done.where(F.col("batch") < next_batch(store))
-    files = _file(landed).withColumn("cycle_ts", cycle_start("modified_ts", minutes)).where("cycle_ts IS NOT NULL")
-    files = files.join(done.select("cycle_ts", "file"), ["cycle_ts", "file"], "left_anti")
+    done = read_or_empty(store.spark, store.path("cycle_files"), FILES_SCHEMA)
+    done = done.where(F.col("batch") < next_batch(store)).select("raw_name", "modified_ts")
+    files = landed.select("raw_name", "modified_ts").where("modified_ts IS NOT NULL").distinct()
+    new = files.join(done, _same_file(files, done), "left_anti")
     if max_cycles:
-        next_cycles = files.select("cycle_ts").distinct().orderBy("cycle_ts").limit(max_cycles)
-        files = files.join(next_cycles, "cycle_ts", "left_semi")
-    return files.select("raw_name", "modified_ts", "body")
+        cycle = cycle_start("modified_ts", minutes).alias("cycle_ts")
+        last = new.select(cycle).distinct().orderBy("cycle_ts").limit(max_cycles).agg(F.max("cycle_ts")).first()[0]
+        new = new.where(cycle_start("modified_ts", minutes) <= F.lit(last))
+    first, last = new.agg(F.min("modified_ts"), F.max("modified_ts")).first()
+    recent = landed.where(F.col("modified_ts").between(F.lit(first), F.lit(last)))
+    return recent.join(new, _same_file(recent, new), "left_semi").select("raw_name", "modified_ts", "body")
+
+
+def _same_file(a: DataFrame, b: DataFrame) -> Column:
+    return a["raw_name"].eqNullSafe(b["raw_name"]) & (a["modified_ts"] == b["modified_ts"])
 
 
 def cycle_outcomes(rows: DataFrame) -> DataFrame:
@@ -228,13 +236,13 @@ def _load(
     A rerun after a stop in here writes the same folders anew.
     """
     spark = store.spark
-    rows = _file(I.parse_landed(pending_files(landed, store, minutes, max_cycles)))
+    rows = I.parse_landed(pending_files(landed, store, minutes, max_cycles))
     rows = rows.withColumn("cycle_ts", cycle_start("modified_ts", minutes))
     rows.drop("body").write.mode("overwrite").parquet(f"{stage}/rows")
     rows = spark.read.parquet(f"{stage}/rows")
     if rows.isEmpty():
         return False
-    rows.select("file", "cycle_ts").write.mode("overwrite").parquet(
+    rows.select("raw_name", "modified_ts").distinct().write.mode("overwrite").parquet(
         f"{store.path('cycle_files')}/batch={batch}"
     )
     outcomes = cycle_outcomes(rows)
@@ -256,7 +264,7 @@ def _load(
     # Written even without rows: a stopped run may have left other ones there.
     store.write_batch(batch, stamped)
     # The readings become visible before any hourly value that rests on them.
-    store.commit_batch(batch, inserted.count())
+    store.commit_batch(batch, inserted.count(), None, rows.count())
     return True
 
 
@@ -309,14 +317,17 @@ def run_cycles(
         summary = summary.join(gates, "cycle_ts", "left")
         last_pass = gates.where("gate_passed").agg(F.max("cycle_ts")).first()[0]
         if last_pass is not None:
-            state = stored.select(*I.KEY, "rainfall_mm").unionByName(
-                inserted.where(F.col("cycle_ts") <= F.lit(last_pass)).select(*I.KEY, "rainfall_mm")
+            taken = inserted.where(F.col("cycle_ts") <= F.lit(last_pass)).select(*I.KEY, "rainfall_mm")
+            version = publish_loaded(
+                store,
+                store.unpublished_readings(exclude_batch=batch).select(*taken.columns).unionByName(taken),
+                stored.select(*taken.columns).unionByName(taken),
+                held=[batch],
             )
-            version = store.publish_hourly(H.hourly_first_reading(state))
         elif store.current_version() is None:
             # The hourly table is created from the readings stored before the
             # first cycle; only its later refreshes are gated.
-            version = store.publish_hourly(H.hourly_first_reading(stored))
+            version = store.publish_hourly(H.hourly_winners(stored), held=[batch])
     else:
         summary = summary.withColumn("gate_passed", F.lit(None).cast("boolean"))
 
@@ -328,6 +339,7 @@ def run_cycles(
     summary = spark.read.parquet(f"{stage}/summary")
     # One file (a row per cycle), so that a run is recorded whole or not at all.
     summary.coalesce(1).write.mode("append").parquet(store.path("cycles_log"))
+    store.merge_batches(open_batch=next_batch(store))
     if resumed and not max_cycles:
         rest = run_cycles(store, landed, rules, minutes, hours, validate=validate)
         return CycleRun(summary.unionByName(rest.cycles), rest.published_version or version)
@@ -338,4 +350,4 @@ def cycle_rule_results(store: TableStore) -> DataFrame:
     """Per-rule validation results of every recorded cycle (pass or fail)."""
     rows = read_or_empty(store.spark, store.path("cycle_results"), RESULTS_SCHEMA + ", batch STRING")
     done = store.committed_batches().select("batch")
-    return rows.join(F.broadcast(done), "batch", "left_semi").drop("batch")
+    return rows.join(done, "batch", "left_semi").drop("batch")

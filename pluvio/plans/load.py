@@ -97,7 +97,7 @@ def load_raw_zone(
         I.enforce_schema(insert)
         stamped = I.stamp_ingestion(insert, store.last_id(exclude_batch=batch), load_time)
         store.write_batch(batch, stamped)
-    store.commit_batch(batch, n)
+    store.commit_batch(batch, n, attempted=attempted)
     return LoadResult(batch, attempted, n, store.batch_rows(batch))
 
 

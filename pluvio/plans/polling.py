@@ -16,11 +16,11 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators.quality import Rule
 from pluvio.plans.cycles import cycle_results, gate_sweep
 from pluvio.plans.load import stored_in_span
+from pluvio.plans.publish import publish_loaded
 from pluvio.plans.store import TableStore
 from pluvio.sources import raw_zone as Z
 from pluvio.sources import weather_api as W
@@ -82,7 +82,7 @@ def load_answers(store: TableStore, answers: DataFrame, rules: list[Rule]) -> Da
     if count:
         load_time = spark.range(1).select(F.current_timestamp()).first()[0]
         store.write_batch(batch, I.stamp_ingestion(added, store.last_id(), load_time))
-    store.commit_batch(batch, count)
+    store.commit_batch(batch, count, attempted=records.count())
 
     first_poll = good.agg(F.min("poll_ts")).first()[0]
     if first_poll is not None:
@@ -100,8 +100,11 @@ def load_answers(store: TableStore, answers: DataFrame, rules: list[Rule]) -> Da
         broken = sum(F.col(f"b{r.rule_id}") for r in rules)
         passed = sweep.where(broken == 0).agg(F.max("cycle_ts")).first()[0]
         if passed is not None:
-            state = stored.select(*I.KEY, "rainfall_mm").unionByName(
-                added.where(F.col("poll_ts") <= F.lit(passed)).select(*I.KEY, "rainfall_mm")
+            taken = added.where(F.col("poll_ts") <= F.lit(passed)).select(*I.KEY, "rainfall_mm")
+            publish_loaded(
+                store,
+                store.unpublished_readings(exclude_batch=batch).select(*taken.columns).unionByName(taken),
+                stored.select(*taken.columns).unionByName(taken),
+                held=[batch],
             )
-            store.publish_hourly(H.hourly_first_reading(state))
     return added.select("city", "record_ts", "rainfall_mm", "poll_ts", "response_id")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
@@ -42,6 +42,19 @@ def validate_and_store(store: TableStore, rules: list[Q.Rule], as_of) -> tuple[s
     return summary["run_name"], summary["evaluated"], summary["rules_failed"], summary["success"]
 
 
+def publish_loaded(
+    store: TableStore, new: DataFrame, readings: DataFrame, held: list[str] | None = None
+) -> int:
+    """Publish the hourly table with ``new`` readings, reading only what they touch.
+
+    All ``readings`` that the table should then show are read only if there is
+    no table yet that the new ones could be merged into.  ``held`` names batches
+    of which some readings wait for a later publish.
+    """
+    version = store.merge_hourly(H.hourly_winners(new), held)
+    return version or store.publish_hourly(H.hourly_winners(readings), held)
+
+
 def publish_if_valid(store: TableStore, rules: list[Q.Rule], as_of) -> GateOutcome:
     """Validate at ``as_of``; on success publish a new hourly version from all readings.
 
@@ -51,15 +64,26 @@ def publish_if_valid(store: TableStore, rules: list[Q.Rule], as_of) -> GateOutco
     name, evaluated, failed, ok = validate_and_store(store, rules, as_of)
     version = None
     if ok:
-        version = store.publish_hourly(H.hourly_first_reading(store.readings()))
+        version = store.publish_hourly(H.hourly_winners(store.readings()))
     return GateOutcome(name, evaluated, failed, ok, version)
 
 
 def refresh_days_since(store: TableStore, since) -> int:
-    """Replace the hourly rows of the days loaded into since ``since``; keep the rest."""
-    readings = store.readings()
-    days = H.touched_days(readings, since)
-    return store.replace_hourly_days(H.refresh_rows_for_days(readings, days), days)
+    """Replace the hourly rows of the days loaded into since ``since``; keep the rest.
+
+    Readings are read for these days alone: as time spans, they reach the scan.
+    """
+    days = sorted(r["day"] for r in H.touched_days(store.readings(), since).collect())
+    table = store.spark.createDataFrame([(day,) for day in days], "day date")
+    spans: list[tuple] = []
+    for day in days:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        end = start + dt.timedelta(days=1, microseconds=-1)
+        if spans and start - spans[-1][1] < dt.timedelta(seconds=1):
+            spans[-1] = (spans[-1][0], end)
+        else:
+            spans.append((start, end))
+    return store.replace_hourly_days(H.hourly_winners(store.readings(spans=spans)), table)
 
 
 @dataclass
@@ -69,14 +93,13 @@ class CycleOutcome:
     gate: GateOutcome
 
 
-def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, refresh_by_day: bool = True) -> CycleOutcome:
+def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, merge: bool = True) -> CycleOutcome:
     """One pass over a landed batch: load, validate, keep results, gate, publish.
 
     A missing hourly table is first created from the readings already
     stored, as a view over them would be.  Safe to repeat: a replayed batch inserts nothing.  The hourly table is
-    refreshed only when the gate passes -- by day (the days loaded since the
-    last passing publish, so days loaded during failed cycles are caught up)
-    or in full; a failed gate leaves it unchanged and the loaded rows stay.
+    refreshed only when the gate passes -- with all readings loaded since the
+    last passing publish, so those of failed cycles are caught up, or in full; a failed gate leaves it unchanged and the loaded rows stay.
     """
     from pluvio.plans.load import load_raw_zone
 
@@ -84,14 +107,13 @@ def run_cycle(store: TableStore, landed, rules: list[Q.Rule], as_of, refresh_by_
     if store.current_version() is None:
         # Created from the readings stored before the load; only later
         # refreshes are gated.
-        store.publish_hourly(H.hourly_first_reading(store.readings()))
+        store.publish_hourly(H.hourly_winners(store.readings()))
     loaded = load_raw_zone(store, landed)
     name, evaluated, failed, ok = validate_and_store(store, rules, as_of)
     version = None
     if ok:
-        if refresh_by_day:
-            last = store.hourly_versions().agg(F.max("published_ts")).first()[0]
-            version = refresh_days_since(store, last)
+        if merge:
+            version = publish_loaded(store, store.unpublished_readings(), store.readings())
         else:
-            version = store.publish_hourly(H.hourly_first_reading(store.readings()))
+            version = store.publish_hourly(H.hourly_winners(store.readings()))
     return CycleOutcome(loaded.attempted, loaded.inserted, GateOutcome(name, evaluated, failed, ok, version))

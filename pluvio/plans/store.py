@@ -7,12 +7,11 @@ Layout under one root folder (on storage every executor can reach):
   recorded in ``readings_log``; a rerun of an unrecorded batch overwrites
   the same folder, so a retried load never writes a row twice.
 - ``readings_log``: one row per committed batch.  A batch may replace earlier
-  ones, so that one append switches readers to a rewritten table.
-- ``hourly/version=<n>/part=<date>/``: the partitions that publish ``n`` wrote.
-  ``hourly_log`` has one row per publish, which lists the folder of every
-  partition of the table as it then stands.  Readers take the last row, so one
-  append switches them from one complete table to the next.  Folders are never
-  written again: a table that was opened before a publish stays readable.
+  ones, so that one append switches readers to a rewritten table.  Readers open
+  only the folders of batches in use.
+- ``hourly`` and ``hourly_log``: a versioned table (:mod:`pluvio.plans.versions`).
+  Each hour's value is stored with the time of its reading, so that readings
+  loaded later can be merged into it without those loaded before.
 - ``validation_results/batch=<id>/``: every validation run's per-rule results.
 - ``quarantine``: landed records or readings that broke a rule, with reasons.
 
@@ -28,6 +27,7 @@ the touched partitions while keeping every other day's rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from functools import reduce
 
@@ -36,12 +36,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import partition_of, utc_day
+from pluvio.plans.versions import LOG_SCHEMA as VERSIONS_SCHEMA
+from pluvio.plans.versions import VersionedTable, read_or_empty
 from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA, balanced
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
 HOURLY_COLUMNS = ["city", "hour_ts", "rainfall_mm"]
 # ``replaces`` lists the batches whose rows a rewrite of the table has taken over.
-LOG_SCHEMA = "batch STRING, committed_ts TIMESTAMP, rows BIGINT, max_id BIGINT, replaces ARRAY<STRING>"
+LOG_SCHEMA = (
+    "batch STRING, committed_ts TIMESTAMP, rows BIGINT, max_id BIGINT, replaces ARRAY<STRING>, attempted BIGINT"
+)
 BASE = "base"  # stands for the base table in that list
 RESULTS_SCHEMA = (
     "run_name STRING, run_ts TIMESTAMP, rule_id INT, rule_type STRING, column_name STRING, "
@@ -49,25 +53,6 @@ RESULTS_SCHEMA = (
 )
 
 
-HOURLY_LOG_SCHEMA = (
-    "version BIGINT, published_ts TIMESTAMP, rows BIGINT, folders ARRAY<STRUCT<part: DATE, version: BIGINT>>"
-)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet folder read with a declared schema; empty when it does not exist yet.
-
-    Any other failure to read it is raised: a table that can't be read must
-    not pass for an empty one.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _within(spans: list[tuple]) -> Column:
     ranges = [F.col("record_ts").between(F.lit(lo), F.lit(hi)) for lo, hi in spans]
     return reduce(Column.__or__, ranges, F.lit(False))
@@ -88,6 +73,9 @@ class TableStore:
         self.base = base_readings
         self.grain = grain
         self._base_max_id: int | None = None
+        self._hourly = VersionedTable(
+            spark, f"{self.root}/hourly", HOURLY_SCHEMA + ", record_ts TIMESTAMP", ["city", "hour_ts"]
+        )
 
     # -- paths -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -98,7 +86,7 @@ class TableStore:
         """Create the readings log, hourly log and results tables if absent."""
         for name, folder, schema in (
             ("readings_log", "readings_log", LOG_SCHEMA),
-            ("hourly_log", "hourly_log", HOURLY_LOG_SCHEMA),
+            ("hourly_log", "hourly_log", VERSIONS_SCHEMA),
             ("validation_results", "validation_results/batch=none", RESULTS_SCHEMA),
         ):
             try:
@@ -122,44 +110,45 @@ class TableStore:
         for one of them are read; the bounds are also put on the partition
         column, so folders of other months are never opened.
         """
-        return self._appended(self.committed_batches(), exclude_batch, spans)
-
-    def _appended(self, log: DataFrame, exclude_batch: str | None, spans: list[tuple] | None) -> DataFrame:
-        # The log was read first, so the folders of all batches in it are there.
-        rows = read_or_empty(
-            self.spark, self.path("readings"), READINGS_SCHEMA + ", batch STRING, part DATE"
-        )
+        return self._read_batches(self.current_batches(exclude_batch), spans)
+
+    def _read_batches(self, batches: list[str], spans: list[tuple] | None = None) -> DataFrame:
+        """Rows of the named batches; no other folder is listed."""
+        if not batches:
+            return self.spark.createDataFrame([], READINGS_SCHEMA)
+        root = self.path("readings")
+        reader = self.spark.read.schema(READINGS_SCHEMA + ", batch STRING, part DATE").option("basePath", root)
+        rows = reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
         if spans is not None:
             months = [
                 F.col("part").between(partition_of(F.lit(lo), self.grain), partition_of(F.lit(hi), self.grain))
                 for lo, hi in spans
             ]
             rows = rows.where(reduce(Column.__or__, months, F.lit(False))).where(_within(spans))
-        done = self._current(log)
-        if exclude_batch is not None:
-            done = done.where(F.col("batch") != exclude_batch)
-        return rows.join(done, "batch", "left_semi").select(*READINGS_COLUMNS)
+        return rows.select(*READINGS_COLUMNS)
+
+    def current_batches(self, exclude_batch: str | None = None) -> list[str]:
+        """Batches with rows that no later one replaces.  The log has a short row for each load."""
+        return self._in_use(self.committed_batches().collect(), exclude_batch)
 
-    def _current(self, log: DataFrame) -> DataFrame:
-        """Batches of the log that no later one replaces."""
-        replaced = log.select(F.explode("replaces").alias("batch"))
-        return log.select("batch").join(replaced, "batch", "left_anti")
+    def _in_use(self, log: list, exclude_batch: str | None = None) -> list[str]:
+        replaced = {batch for row in log for batch in row["replaces"] or ()} | {exclude_batch}
+        return [row["batch"] for row in log if row["rows"] and row["batch"] not in replaced]
 
     def snapshot(self) -> tuple[DataFrame, list[str]]:
         """The readings table as it stands, and the names of the batches that it consists of."""
-        log = self.committed_batches()
-        batches = [r["batch"] for r in self._current(log).collect()]
-        return self._readings(log), [BASE, *batches]
+        log = self.committed_batches().collect()
+        return self._readings(log), [BASE, *self._in_use(log)]
 
     def readings(self, exclude_batch: str | None = None, spans: list[tuple] | None = None) -> DataFrame:
         """The readings table: base rows plus committed batches (optionally some time spans)."""
-        return self._readings(self.committed_batches(), exclude_batch, spans)
+        return self._readings(self.committed_batches().collect(), exclude_batch, spans)
 
     def _readings(
-        self, log: DataFrame, exclude_batch: str | None = None, spans: list[tuple] | None = None
+        self, log: list, exclude_batch: str | None = None, spans: list[tuple] | None = None
     ) -> DataFrame:
-        appended = self._appended(log, exclude_batch, spans)
-        if self.base is None or not log.where(F.array_contains("replaces", BASE)).isEmpty():
+        appended = self._read_batches(self._in_use(log, exclude_batch), spans)
+        if self.base is None or any(BASE in (row["replaces"] or ()) for row in log):
             return appended
         base = self.base.select(*READINGS_COLUMNS)
         if spans is not None:
@@ -194,20 +183,48 @@ class TableStore:
             .parquet(f"{self.path('readings')}/batch={batch}")
         )
 
-    def commit_batch(self, batch: str, rows: int | None = None, replaces: list[str] | None = None) -> None:
+    def commit_batch(
+        self,
+        batch: str,
+        rows: int | None = None,
+        replaces: list[str] | None = None,
+        attempted: int | None = None,
+    ) -> None:
         """Record a written batch; from now on its rows are part of the readings table.
 
-        Those of the batches that it ``replaces`` no longer are.  A batch that
-        is already recorded stays as it is.
+        Those of the batches that it ``replaces`` no longer are.  ``attempted``
+        counts the records that the load was given.  A batch that is already
+        recorded stays as it is.
         """
         if self.is_committed(batch):
             return
         n, max_id = self.batch_rows(batch).agg(F.count(F.lit(1)), F.max("id")).first()
         self.spark.createDataFrame(
-            [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id, replaces)],
+            [(batch, dt.datetime.now(dt.timezone.utc), int(n if rows is None else rows), max_id, replaces, attempted)],
             LOG_SCHEMA,
         ).write.mode("append").parquet(self.path("readings_log"))
 
+    def merge_batches(self, at_once: int = 10, open_batch: str | None = None) -> None:
+        """Merge batches of about equal size whenever there are ``at_once`` of them.
+
+        A merged batch counts among larger ones, so a reading is written again
+        only a few times (the logarithm of the number of loads), and after any
+        number of loads few batches are in use.  The merged ones stay where
+        they are, for readers that have opened them.  ``open_batch`` is left
+        alone.
+        """
+        while True:
+            sizes = {row["batch"]: row["rows"] for row in self.committed_batches().collect()}
+            tiers: dict[int, list[str]] = {}
+            for batch in self.current_batches(open_batch):
+                tiers.setdefault(int(math.log(sizes[batch], at_once) + 1e-9), []).append(batch)
+            full = [tier for tier in sorted(tiers) if len(tiers[tier]) >= at_once]
+            if not full:
+                return
+            merged = f"merged-{uuid.uuid4().hex[:12]}"
+            self.write_batch(merged, self._read_batches(tiers[full[0]]))
+            self.commit_batch(merged, replaces=tiers[full[0]])
+
     def batch_rows(self, batch: str) -> DataFrame:
         return read_or_empty(
             self.spark, f"{self.path('readings')}/batch={batch}", READINGS_SCHEMA + ", part DATE"
@@ -215,56 +232,59 @@ class TableStore:
 
     # -- hourly ----------------------------------------------------------
     def hourly_versions(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("hourly_log"), HOURLY_LOG_SCHEMA)
+        return self._hourly.log()
 
     def current_version(self) -> int | None:
-        value = self.hourly_versions().agg(F.max("version")).first()[0]
-        return None if value is None else int(value)
-
-    def _folders(self, version: int | None) -> dict[dt.date, int]:
-        """Which publish wrote each partition of a version: a row for each month or day."""
-        row = self.hourly_versions().where(F.col("version") == version).first()
-        return {f["part"]: f["version"] for f in row["folders"]} if row else {}
+        row = self._hourly.current()
+        return row["version"] if row else None
 
     def hourly(self, version: int | None = None, with_part: bool = False) -> DataFrame:
         """The published hourly table (the latest version unless one is named)."""
-        if version is None:
-            version = self.current_version()
-        return self._read_hourly(self._folders(version), with_part)
-
-    def _read_hourly(self, folders: dict[dt.date, int], with_part: bool = False) -> DataFrame:
-        cols = HOURLY_COLUMNS + (["part"] if with_part else [])
-        schema = HOURLY_SCHEMA + ", part DATE"
-        if not folders:
-            return self.spark.createDataFrame([], schema).select(*cols)
-        root = self.path("hourly")
-        paths = [f"{root}/version={version}/part={part}" for part, version in sorted(folders.items())]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*cols)
-
-    def publish_hourly(self, hourly: DataFrame) -> int:
-        """Write a complete hourly table beside the old one, then switch readers to it."""
-        rows = hourly.select(*HOURLY_COLUMNS).withColumn("part", partition_of("hour_ts", self.grain))
-        return self._publish(rows, {})
-
-    def _publish(self, rows: DataFrame, kept: dict[dt.date, int]) -> int:
-        """Write ``rows`` as new partitions and log them together with the ``kept`` ones.
-
-        The logged time is that before the rows are read: readings loaded
-        meanwhile count as not published yet.
+        rows = self._hourly.read(self._hourly.folders(version))
+        return rows.select(*HOURLY_COLUMNS, *(["part"] if with_part else []))
+
+    def _hours(self, rows: DataFrame) -> DataFrame:
+        """Hourly rows as they are stored; the time of the reading is null where it isn't given."""
+        if "record_ts" not in rows.columns:
+            rows = rows.withColumn("record_ts", F.lit(None).cast("timestamp"))
+        return rows.select(*HOURLY_COLUMNS, "record_ts", partition_of("hour_ts", self.grain).alias("part"))
+
+    def publish_hourly(self, hourly: DataFrame, held: list[str] | None = None) -> int:
+        """Write a complete hourly table beside the old one, then switch readers to it.
+
+        ``held`` names batches of which some readings are left out.
         """
-        started = dt.datetime.now(dt.timezone.utc)
-        version = (self.current_version() or 0) + 1
-        target = f"{self.path('hourly')}/version={version}"
-        balanced(rows).sortWithinPartitions("part", "city", "hour_ts").write.mode("overwrite").partitionBy(
-            "part"
-        ).parquet(target)
-        written = read_or_empty(self.spark, target, HOURLY_SCHEMA + ", part DATE")
-        counts = written.groupBy("part").count().collect()
-        folders = sorted({**kept, **{r["part"]: version for r in counts}}.items())
-        self.spark.createDataFrame(
-            [(version, started, sum(r["count"] for r in counts), folders)], HOURLY_LOG_SCHEMA
-        ).write.mode("append").parquet(self.path("hourly_log"))
-        return version
+        return self._hourly.publish(self._hours(hourly), {}, held)
+
+    def _unpublished(self) -> list[str]:
+        last = self._hourly.current()
+        return [
+            row["batch"]
+            for row in self.committed_batches().where("rows > 0 and replaces is null").collect()
+            if last is None or row["committed_ts"] >= last["published_ts"] or row["batch"] in (last["held"] or ())
+        ]
+
+    def unpublished_readings(self, exclude_batch: str | None = None) -> DataFrame:
+        """Readings of all batches that the hourly table hasn't taken in completely."""
+        return self._read_batches([batch for batch in self._unpublished() if batch != exclude_batch])
+
+    def merge_hourly(self, hours: DataFrame, held: list[str] | None = None) -> int | None:
+        """Publish the hourly table with ``hours`` merged in; the earliest reading of an hour wins.
+
+        Only partitions that ``hours`` touch are read and written anew.  Merging
+        the same readings again changes nothing.  Returns None, with nothing
+        done, if there is no table or one whose readings' times aren't known.
+        """
+        if self._hourly.current() is None:
+            return None
+        rows = self._hours(hours)
+        old, kept = self._hourly.split(rows)
+        if not old.where("record_ts is null").isEmpty():
+            return None
+        merged = old.unionByName(rows).groupBy("city", "hour_ts", "part").agg(
+            F.min_by("rainfall_mm", "record_ts").alias("rainfall_mm"), F.min("record_ts").alias("record_ts")
+        )
+        return self._hourly.publish(merged, kept, held)
 
     def replace_hourly_days(self, rows: DataFrame, days: DataFrame) -> int:
         """Publish the hourly table with the given days replaced and all others kept.
@@ -273,24 +293,13 @@ class TableStore:
         untouched days' rows plus the new rows.  ``days`` has one row per
         calendar day, so its partitions can be listed on the driver.
         """
-        version = self.current_version()
-        if version is None:
+        if self.current_version() is None:
             return self.publish_hourly(rows)
         days = days.select("day").where("day IS NOT NULL").distinct()
-        touched = {r["part"] for r in days.select(partition_of("day", self.grain).alias("part")).distinct().collect()}
-        folders = self._folders(version)
-        old = self._read_hourly({p: v for p, v in folders.items() if p in touched}, with_part=True)
+        old, others = self._hourly.split(days.select(partition_of("day", self.grain).alias("part")))
         kept = old.withColumn("day", utc_day("hour_ts")).join(days, "day", "left_anti").drop("day")
-        fresh = (
-            rows.select(*HOURLY_COLUMNS)
-            .withColumn("day", utc_day("hour_ts"))
-            .join(days, "day", "left_semi")
-            .drop("day")
-            .withColumn("part", partition_of("hour_ts", self.grain))
-        )
-        return self._publish(
-            kept.unionByName(fresh), {p: v for p, v in folders.items() if p not in touched}
-        )
+        fresh = self._hours(rows).withColumn("day", utc_day("hour_ts")).join(days, "day", "left_semi").drop("day")
+        return self._hourly.publish(kept.unionByName(fresh), others, self._unpublished())
 
     def replace_hourly_stations(self, rows: DataFrame, cities: DataFrame) -> int:
         """Publish the hourly table with the hours of some stations replaced by ``rows``.
@@ -298,15 +307,11 @@ class TableStore:
         ``cities`` names the stations.  Only partitions that hold hours of
         theirs, before or after, are written anew.
         """
-        folders = self._folders(self.current_version())
-        old = self._read_hourly(folders, with_part=True)
-        fresh = rows.select(*HOURLY_COLUMNS).withColumn("part", partition_of("hour_ts", self.grain))
-        parts = old.join(cities, "city", "left_semi").select("part").union(fresh.select("part"))
-        touched = {r["part"] for r in parts.distinct().collect()}
-        kept = self._read_hourly({p: v for p, v in folders.items() if p in touched}, with_part=True)
-        return self._publish(
-            kept.join(cities, "city", "left_anti").unionByName(fresh),
-            {p: v for p, v in folders.items() if p not in touched},
+        fresh = self._hours(rows)
+        touched = self._hourly.read().join(cities, "city", "left_semi").select("part").union(fresh.select("part"))
+        old, others = self._hourly.split(touched)
+        return self._hourly.publish(
+            old.join(cities, "city", "left_anti").unionByName(fresh), others, self._unpublished()
         )
 
     # -- results and quarantine -----------------------------------------

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pluvio.functions import partition_of, utc_day
+from pluvio.functions import partition_of
 from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators import quality as Q
 from pluvio.plans.load import stored_in_span
+from pluvio.plans.publish import publish_loaded
 from pluvio.plans.store import TableStore, read_or_empty
 from pluvio.sources.tables import API_RESPONSES_SCHEMA, LANDED_SCHEMA
 from pluvio.sources import weather_api as W
@@ -88,11 +89,10 @@ class LandingLoader:
         self.store.commit_batch(name, n)
 
     def _gate(self, name: str, as_of: dt.datetime) -> None:
-        """Validate at the batch's landing time; on success refresh the pending days.
+        """Validate at the batch's landing time; on success bring the hourly table up to date.
 
-        Pending days are the event days of every batch loaded since the last
-        passing gate, so days loaded while the gate was failing are refreshed
-        once it passes again.
+        It takes in every batch loaded since the last passing gate, so readings
+        loaded while the gate was failing show once it passes again.
         """
         spark = self.store.spark
         readings = self.store.readings()
@@ -103,15 +103,7 @@ class LandingLoader:
         failed = sum(1 for r in rows if not r["success"])
         ok = failed == 0
         if ok:
-            passed = self.gate_log().where("success").agg(F.max("batch")).first()[0]
-            loaded = read_or_empty(
-                spark, self.store.path("readings"), "record_ts TIMESTAMP, batch STRING, part DATE"
-            )
-            since = loaded.where(F.col("batch") <= name)
-            if passed is not None:
-                since = since.where(F.col("batch") > passed)
-            days = since.select(utc_day("record_ts").alias("day")).distinct()
-            self.store.replace_hourly_days(H.refresh_rows_for_days(readings, days), days)
+            publish_loaded(self.store, self.store.unpublished_readings(), readings)
         spark.createDataFrame([(name, as_of, ok, int(failed))], GATE_LOG_SCHEMA).write.mode(
             "append"
         ).parquet(self.store.path("gate_log"))
@@ -135,8 +127,8 @@ def start_landing_stream(
     store.ensure_tables()
     if rules is not None and store.current_version() is None:
         # The hourly table's first creation is not gated; afterwards passing
-        # gates refresh only the days loaded since the last one.
-        store.publish_hourly(H.hourly_first_reading(store.readings()))
+        # gates add only what was loaded since the last one.
+        store.publish_hourly(H.hourly_winners(store.readings()))
     stream = file_stream(spark, source, LANDED_SCHEMA, max_files)
     writer = stream.writeStream.foreachBatch(LandingLoader(store, rules)).option(
         "checkpointLocation", checkpoint
