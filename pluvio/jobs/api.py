@@ -107,9 +107,12 @@ def land_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("response_id", "poll_ts", "city", "record_ts", "rainfall_mm", "raw_name")
 
 
-def poll_weather_into_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recorded answers for active stations, loaded poll by poll; the readings they add."""
-    store = TableStore(spark, run_folder(spark, "polls"), T.readings(spark, tables_dir))
+def poll_weather_into_readings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Recorded answers for active stations, loaded poll by poll; the readings they add.
+
+    Tables last between runs with the same ``store_dir``.
+    """
+    store = TableStore(spark, store_dir or run_folder(spark, "polls"), T.readings(spark, tables_dir))
     active = T.stations(spark, tables_dir).where("active").select("city")
     answers = T.api_responses(spark, tables_dir).join(active, "city", "left_semi")
     return load_answers(store, answers, load_rules(T.rule_suite(spark, tables_dir)))
@@ -118,20 +121,25 @@ def poll_weather_into_readings(spark: SparkSession, tables_dir: str) -> DataFram
 def poll_weather(
     spark: SparkSession,
     tables_dir: str,
-    store: TableStore,
+    store: TableStore | str,
     transport: W.Transport = W.urllib_transport,
     base_url: str = WEATHER_BASE_URL,
     api_key: str | None = None,
+    retry_after_s: float = 60.0,
 ) -> DataFrame:
     """Ask the weather service about every active station now and load what it answers.
 
-    Run it once per poll with the same ``store``.  Returns the readings added;
-    a failed request fails the poll, whose reasons the store keeps.
+    Run it once per poll with the same ``store``, or the folder of one, which is
+    created by the first poll.  Returns the readings added.  Failed requests are
+    tried once more after ``retry_after_s`` seconds; one that fails again fails
+    the poll, whose reasons the store keeps.
     """
+    if isinstance(store, str):
+        store = TableStore(spark, store, T.readings(spark, tables_dir))
     polled = F.lit(dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0))
     requests = S.station_requests(T.stations(spark, tables_dir), base_url)
     folder = run_folder(spark, "poll")
-    W.fetch_observations(requests, transport, api_key=api_key).withColumns(
+    W.fetch_observations(requests, transport, api_key=api_key, retry_after_s=retry_after_s).withColumns(
         {
             "response_id": F.monotonically_increasing_id(),
             "poll_ts": polled,

@@ -1,8 +1,9 @@
 """Landing-zone and loading jobs.
 
-Jobs that write (loads, cycle replays, exports) open a table store in a
-fresh folder under the session's checkpoint root, seeded with the given
-``readings`` table, and return what they wrote, read back.
+Jobs that write (loads, cycle replays, exports) open a table store, seeded with
+the given ``readings`` table, and return what they wrote, read back.  The store
+lies in ``store_dir``, where later runs find its tables again, or else in a fresh
+folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import ingest as I
-from pluvio.operators.hourly import hourly_first_reading
+from pluvio.operators.hourly import hourly_winners
 from pluvio.operators.quality import load_rules
 from pluvio.plans import cycles as C
 from pluvio.plans import legacy
@@ -24,10 +25,15 @@ from pluvio.sources import tables as T
 
 
 def _store(
-    spark: SparkSession, tables_dir: str, job: str, seeded: bool = True, grain: str = "month"
+    spark: SparkSession,
+    tables_dir: str,
+    job: str,
+    seeded: bool = True,
+    grain: str = "month",
+    store_dir: str | None = None,
 ) -> TableStore:
     base = T.readings(spark, tables_dir) if seeded else None
-    return TableStore(spark, run_folder(spark, job), base, grain=grain)
+    return TableStore(spark, store_dir or run_folder(spark, job), base, grain=grain)
 
 
 def read_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,25 +96,33 @@ def stamp_ingestion(spark: SparkSession, tables_dir: str, load_time: dt.datetime
     )
 
 
-def load_raw_zone(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+def load_raw_zone(
+    spark: SparkSession, tables_dir: str, grain: str = "month", store_dir: str | None = None
+) -> DataFrame:
     """Bulk-load the landing zone; returns the inserted keys, rounded for storage.
 
     ``grain`` is the partition grain of the written readings (``month`` or ``day``).
     """
-    store = _store(spark, tables_dir, "load-raw-zone", grain=grain)
+    store = _store(spark, tables_dir, "load-raw-zone", grain=grain, store_dir=store_dir)
     result = _load_raw_zone(store, T.landed_records(spark, tables_dir))
     return result.rows.select("city", "record_ts", "rainfall_mm")
 
 
-def append_readings(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+def append_readings(
+    spark: SparkSession, tables_dir: str, grain: str = "month", store_dir: str | None = None
+) -> DataFrame:
     """Insert-if-absent merge of the zone; the readings table after the load."""
-    store = _store(spark, tables_dir, "append-readings", grain=grain)
+    store = _store(spark, tables_dir, "append-readings", grain=grain, store_dir=store_dir)
     _load_raw_zone(store, T.landed_records(spark, tables_dir))
     return store.readings().select("city", "record_ts", "rainfall_mm")
 
 
 def ingest_cycle(
-    spark: SparkSession, tables_dir: str, max_cycles: int | None = None, grain: str = "month"
+    spark: SparkSession,
+    tables_dir: str,
+    max_cycles: int | None = None,
+    grain: str = "month",
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Load, validate, gate and publish per 10-minute landing cycle, in order.
 
@@ -116,7 +130,7 @@ def ingest_cycle(
     With ``max_cycles`` the pending cycles are committed in chunks of that
     many, each recorded before the next starts.
     """
-    store = _store(spark, tables_dir, "ingest-cycle", grain=grain)
+    store = _store(spark, tables_dir, "ingest-cycle", grain=grain, store_dir=store_dir)
     rules = load_rules(T.rule_suite(spark, tables_dir))
     landed = T.landed_records(spark, tables_dir)
     while True:
@@ -276,7 +290,7 @@ def merge_legacy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether each was moved.
     """
     store = _store(spark, tables_dir, "legacy-history")
-    store.publish_hourly(hourly_first_reading(store.readings()))
+    store.publish_hourly(hourly_winners(store.readings()))
     merged = legacy.merge_legacy_history(store, T.stations(spark, tables_dir))
     return merged.select("id", "city", "record_ts", "rainfall_mm", "moved")
 

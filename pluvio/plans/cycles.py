@@ -339,7 +339,7 @@ def run_cycles(
     summary = spark.read.parquet(f"{stage}/summary")
     # One file (a row per cycle), so that a run is recorded whole or not at all.
     summary.coalesce(1).write.mode("append").parquet(store.path("cycles_log"))
-    store.merge_batches(open_batch=next_batch(store))
+    store.merge_batches()
     if resumed and not max_cycles:
         rest = run_cycles(store, landed, rules, minutes, hours, validate=validate)
         return CycleRun(summary.unionByName(rest.cycles), rest.published_version or version)

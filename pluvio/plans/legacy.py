@@ -41,7 +41,7 @@ def merge_legacy_history(store: TableStore, stations: DataFrame) -> DataFrame:
     outdated.selectExpr("explode(array(city, station)) AS city").distinct().write.parquet(f"{folder}/cities")
     cities = spark.read.parquet(f"{folder}/cities")
     if not cities.isEmpty():
-        rows = H.hourly_first_reading(store.readings().join(cities, "city", "left_semi"))
+        rows = H.hourly_winners(store.readings().join(cities, "city", "left_semi"))
         rows.write.parquet(f"{folder}/hourly")
         store.replace_hourly_stations(spark.read.parquet(f"{folder}/hourly"), cities)
     return kept.drop("kept")

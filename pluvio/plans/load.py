@@ -98,6 +98,7 @@ def load_raw_zone(
         stamped = I.stamp_ingestion(insert, store.last_id(exclude_batch=batch), load_time)
         store.write_batch(batch, stamped)
     store.commit_batch(batch, n, attempted=attempted)
+    store.merge_batches()
     return LoadResult(batch, attempted, n, store.batch_rows(batch))
 
 

@@ -107,4 +107,5 @@ def load_answers(store: TableStore, answers: DataFrame, rules: list[Rule]) -> Da
                 stored.select(*taken.columns).unionByName(taken),
                 held=[batch],
             )
+    store.merge_batches()
     return added.select("city", "record_ts", "rainfall_mm", "poll_ts", "response_id")

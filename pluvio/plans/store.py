@@ -204,20 +204,25 @@ class TableStore:
             LOG_SCHEMA,
         ).write.mode("append").parquet(self.path("readings_log"))
 
-    def merge_batches(self, at_once: int = 10, open_batch: str | None = None) -> None:
+    def merge_batches(self, at_once: int = 10) -> None:
         """Merge batches of about equal size whenever there are ``at_once`` of them.
 
         A merged batch counts among larger ones, so a reading is written again
         only a few times (the logarithm of the number of loads), and after any
         number of loads few batches are in use.  The merged ones stay where
-        they are, for readers that have opened them.  ``open_batch`` is left
-        alone.
+        they are, for readers that have opened them.
+
+        The latest batch of each kind of load (its name up to the last hyphen)
+        is left alone: a load that stopped after its commit may still need it.
         """
         while True:
-            sizes = {row["batch"]: row["rows"] for row in self.committed_batches().collect()}
+            log = sorted(self.committed_batches().collect(), key=lambda row: row["committed_ts"])
+            sizes = {row["batch"]: row["rows"] for row in log}
+            latest = {row["batch"].rsplit("-", 1)[0]: row["batch"] for row in log if not row["replaces"]}
             tiers: dict[int, list[str]] = {}
-            for batch in self.current_batches(open_batch):
-                tiers.setdefault(int(math.log(sizes[batch], at_once) + 1e-9), []).append(batch)
+            for batch in self._in_use(log):
+                if batch not in latest.values():
+                    tiers.setdefault(int(math.log(sizes[batch], at_once) + 1e-9), []).append(batch)
             full = [tier for tier in sorted(tiers) if len(tiers[tier]) >= at_once]
             if not full:
                 return

@@ -90,3 +90,18 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
         "raw_name", "city", "record_ts", "rainfall_mm"
     )
 
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of landed JSON files as rows ``[raw_name, modified_ts, body]``.
+
+    Names and times come from the folder's listing.  A file is opened only when
+    its ``body`` is asked for, and not at all if a filter on ``modified_ts``
+    leaves it out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        F.regexp_extract("path", "[^/]+$", 0).alias("raw_name"),
+        F.col("modificationTime").alias("modified_ts"),
+        F.col("content").cast("string").alias("body"),
+    )

@@ -9,6 +9,7 @@ or text, no ``dt``, not JSON, an HTTP error) is an error, never dry weather.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -104,6 +105,7 @@ def fetch_observations(
     api_key: str | None = None,
     timeout_s: float = 10.0,
     concurrency: int = 16,
+    retry_after_s: float | None = None,
 ) -> DataFrame:
     """Call the service once per request row on executors: ``[city, url, http_status, body]``.
 
@@ -111,21 +113,26 @@ def fetch_observations(
     are spread over ``concurrency`` partitions, which bounds the number of
     calls in flight; each task calls ``transport(url, timeout_s)`` for its
     rows and gets back ``(status, body)``.  The access key is appended only
-    inside the task, so it never enters a column.  Side effects must not be
+    inside the task, so it never enters a column.  With ``retry_after_s``, a task
+    tries its failed calls once more after that time.  Side effects must not be
     repeated by a second action: write the result once and read it back.
     """
     key_part = f"&appid={api_key}" if api_key else ""
 
+    def ask(url: str) -> tuple[int, str | None]:
+        try:
+            status, body = transport(url + key_part, timeout_s)
+        except Exception as exc:  # no answer at all: recorded, then fails the batch
+            status, body = -1, type(exc).__name__  # its text may hold the key
+        return int(status), body
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            statuses, bodies = [], []
-            for url in pdf["url"]:
-                try:
-                    status, body = transport(url + key_part, timeout_s)
-                except Exception as exc:  # no answer at all: recorded, then fails the batch
-                    status, body = -1, type(exc).__name__  # its text may hold the key
-                statuses.append(int(status))
-                bodies.append(body)
+            answers = [ask(url) for url in pdf["url"]]
+            if retry_after_s is not None and any(status != 200 for status, _ in answers):
+                time.sleep(retry_after_s)
+                answers = [a if a[0] == 200 else ask(url) for a, url in zip(answers, pdf["url"])]
+            statuses, bodies = zip(*answers) if answers else ((), ())
             yield pd.DataFrame(
                 {"city": pdf["city"], "url": pdf["url"], "http_status": statuses, "body": bodies}
             )

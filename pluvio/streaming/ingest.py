@@ -73,6 +73,7 @@ class LandingLoader:
             self._load(name, parsed, as_of, stage)
         if self.rules is not None:
             self._gate(name, as_of)
+        self.store.merge_batches()
 
     def _load(self, name: str, parsed: DataFrame, as_of: dt.datetime, stage: str) -> None:
         """Insert the micro-batch's new keys; set its bad records aside."""

@@ -8,11 +8,11 @@ reading never replaces a newer latest value.
 
 Each micro-batch emits the keys it changed (update mode); ``foreachBatch``
 upserts them into a result table.  Hourly and daily tables are partitioned
-by month and only the touched months are rewritten (dynamic partition
-overwrite), so the cost of a micro-batch follows the partitions (months)
-it touches, not the size of the table.  Rewriting a partition from (old rows
-minus updated keys) plus updates gives the same partition when a
-micro-batch is replayed.
+by month and a change writes only the touched months, as a new version of the
+table, so the cost of a micro-batch follows the months it touches, not the size
+of the table.  A micro-batch that stopped halfway has changed nothing that
+readers see, and when it is repeated, (old rows minus updated keys) plus updates
+gives the same table.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.functions import hour_start, partition_of, utc_day
-from pluvio.plans.store import read_or_empty
-from pluvio.sources.tables import balanced
+from pluvio.plans.versions import VersionedTable, read_or_empty
+from pluvio.sources.tables import HOURLY_SCHEMA
 
-HOURLY_SCHEMA = "city STRING, hour_ts TIMESTAMP, rainfall_mm DECIMAL(6,2), part DATE"
-DAILY_SCHEMA = "city STRING, day DATE, total_mm DECIMAL(16,2), hours INT, part DATE"
+DAILY_SCHEMA = "city STRING, day DATE, total_mm DECIMAL(16,2), hours INT"
 LATEST_SCHEMA = "city STRING, latest_ts TIMESTAMP, latest_mm DECIMAL(6,2)"
 
 
@@ -45,19 +44,6 @@ def latest_updates(readings: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite_parts(spark: SparkSession, path: str, rows: DataFrame, stage: str) -> None:
-    """Stage rows, then overwrite only their partitions of the table at ``path``."""
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        balanced(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(path)
-    )
-
-
 class HourlyUpserter:
     """Upsert changed hours into the hourly table; optionally refresh daily totals."""
 
@@ -65,20 +51,14 @@ class HourlyUpserter:
         self.spark = spark
         self.root = root.rstrip("/")
         self.with_daily = with_daily
-
-    @property
-    def hourly_path(self) -> str:
-        return f"{self.root}/hourly"
-
-    @property
-    def daily_path(self) -> str:
-        return f"{self.root}/daily"
+        self._hourly = VersionedTable(spark, f"{self.root}/hourly", HOURLY_SCHEMA, ["city", "hour_ts"])
+        self._daily = VersionedTable(spark, f"{self.root}/daily", DAILY_SCHEMA, ["city", "day"])
 
     def hourly(self) -> DataFrame:
-        return read_or_empty(self.spark, self.hourly_path, HOURLY_SCHEMA)
+        return self._hourly.read()
 
     def daily(self) -> DataFrame:
-        return read_or_empty(self.spark, self.daily_path, DAILY_SCHEMA)
+        return self._daily.read()
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         stage = f"{self.root}/staging/{batch_id:010d}"
@@ -88,19 +68,15 @@ class HourlyUpserter:
         changed = self.spark.read.parquet(f"{stage}/updates")
         if changed.isEmpty():
             return
-        # One row per touched month: bounded by the calendar span.
-        parts = F.broadcast(changed.select("part").distinct())
-        old = self.hourly().join(parts, "part", "left_semi")
-        kept = old.join(changed.select("city", "hour_ts"), ["city", "hour_ts"], "left_anti")
-        merged = kept.unionByName(changed.select("city", "hour_ts", "rainfall_mm", "part"))
-        _rewrite_parts(self.spark, self.hourly_path, merged, f"{stage}/hourly")
+        self._hourly.upsert(changed, ["city", "hour_ts"])
         if self.with_daily:
-            fresh = self.hourly().join(parts, "part", "left_semi")
+            fresh, _ = self._hourly.split(changed)
             totals = fresh.groupBy("city", utc_day("hour_ts").alias("day"), "part").agg(
                 F.sum("rainfall_mm").cast("decimal(16,2)").alias("total_mm"),
                 F.count(F.lit(1)).cast("int").alias("hours"),
             )
-            _rewrite_parts(self.spark, self.daily_path, totals, f"{stage}/daily")
+            _, kept = self._daily.split(changed)
+            self._daily.publish(totals, kept)
 
 
 class LatestUpserter:

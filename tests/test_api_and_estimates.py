@@ -339,5 +339,5 @@ def test_a_poll_goes_from_stations_to_stored_readings(spark, small_dir, tmp_path
     added = A.poll_weather(spark, small_dir, store, service, api_key="made-up-key")
     active = T.stations(spark, small_dir).where("active").count()
     assert added.count() == active == store.readings().count() == store.hourly().count()
-    assert A.poll_weather(spark, small_dir, store, lambda u, t: (500, None)).count() == 0
+    assert A.poll_weather(spark, small_dir, store, lambda u, t: (500, None), retry_after_s=0).count() == 0
     assert spark.read.parquet(store.path("failed_polls")).count() == 1
