@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pluvio.functions import cycle_start
 from pluvio.operators import ingest as I
 from pluvio.operators.hourly import hourly_winners
 from pluvio.operators.quality import load_rules
@@ -155,6 +157,32 @@ def rebuild_readings_from_zone(
     return store.readings().select("city", "record_ts", "rainfall_mm")
 
 
+def landing_stragglers(
+    spark: SparkSession, tables_dir: str, run_after: int = 9, store_dir: str | None = None
+) -> DataFrame:
+    """Load every ten minutes, ``run_after`` minutes into the slot; late files come with the next run.
+
+    Returns the log of batches: those of a slot's own files, and those of
+    stragglers, which landed in the slot after its run.
+    """
+    store = _store(spark, tables_dir, "landing-stragglers", store_dir=store_dir)
+    C.run_cycles(store, T.landed_records(spark, tables_dir), None, validate=False, run_after=run_after)
+    slot = cycle_start("cycle_ts")
+    return C.cycles_log(store).select(
+        slot.alias("slot_ts"),
+        (F.col("cycle_ts") > slot).alias("straggler"),
+        C.run_time("cycle_ts", run_after=run_after).alias("run_ts"),
+        "attempted",
+        "inserted",
+        "rejected",
+    )
+
+
+def reconcile_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare stored readings with the landed files, both ways, per station and day."""
+    return I.reconcile(I.parse_landed(T.landed_records(spark, tables_dir)), T.readings(spark, tables_dir))
+
+
 # DuckDB statements stating what the landing-zone jobs return, over the
 # tables registered as views under their names.  The first part parses each
 # landed body the same way the jobs do: a JSON object, "city" text,
@@ -281,6 +309,39 @@ FROM cyc SEMI JOIN accepted USING (cycle)
 GROUP BY 1, 2
 """
 
+LANDING_STRAGGLERS_SQL = f"""
+WITH {_PARSED_CTE},
+late AS (SELECT *, make_timestamp(CAST(floor(epoch(modified_ts) / 600) * 600000000 AS BIGINT)) AS slot_ts,
+                epoch(modified_ts) % 600 >= 540 AS straggler
+         FROM checked),
+batches AS (SELECT slot_ts, straggler, count(*) AS attempted, count(reason) > 0 AS rejected FROM late GROUP BY 1, 2),
+firsts_kept AS (SELECT city, record_ts, arg_min({{'s': slot_ts, 'l': straggler}}, (modified_ts, raw_name, rainfall_mm)) AS b
+           FROM late SEMI JOIN (FROM batches WHERE NOT rejected) k
+             ON k.slot_ts = late.slot_ts AND k.straggler = late.straggler
+           GROUP BY 1, 2),
+new AS (SELECT b.s AS slot_ts, b.l AS straggler, count(*) AS inserted
+        FROM firsts_kept f ANTI JOIN readings r ON r.city = f.city AND timezone('UTC', r.record_ts) = f.record_ts
+        GROUP BY 1, 2)
+SELECT slot_ts, straggler, slot_ts + CASE WHEN straggler THEN INTERVAL 19 MINUTES ELSE INTERVAL 9 MINUTES END AS run_ts,
+       attempted, coalesce(inserted, 0) AS inserted, rejected
+FROM batches LEFT JOIN new USING (slot_ts, straggler)
+"""
+
+RECONCILE_RAW_ZONE_SQL = f"""
+WITH {_PARSED_CTE},
+files AS (SELECT city, record_ts, list(CASE WHEN abs(amount) <= 9999.99 THEN amount END) AS amounts FROM checked
+          WHERE city IS NOT NULL AND record_ts IS NOT NULL AND rainfall_mm IS NOT NULL GROUP BY 1, 2),
+stored AS (SELECT city, timezone('UTC', record_ts) AS record_ts, list(rainfall_mm) AS amounts FROM readings
+           WHERE city IS NOT NULL AND record_ts IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT city, CAST(record_ts AS DATE) AS day, f.amounts IS NOT NULL AS landed, s.amounts IS NOT NULL AS kept,
+                coalesce(list_has_any(f.amounts, s.amounts), false) AS same
+         FROM files f FULL JOIN stored s USING (city, record_ts))
+SELECT city, day, count(*) FILTER (WHERE same) AS same,
+       count(*) FILTER (WHERE landed AND kept AND NOT same) AS altered,
+       count(*) FILTER (WHERE NOT kept) AS not_stored, count(*) FILTER (WHERE NOT landed) AS no_file
+FROM keys GROUP BY 1, 2
+"""
+
 
 def merge_legacy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings under a bare legacy name move to the station that alone has the name.

@@ -14,6 +14,7 @@ from pluvio.functions import instant, utc_day
 
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
+from pluvio.plans import repair
 from pluvio.plans.publish import publish_if_valid, refresh_days_since, store_run
 from pluvio.plans.store import TableStore
 from pluvio.session import run_folder
@@ -173,6 +174,24 @@ FROM f WHERE len(failed_rules) > 0
 """
 
 
+def repair_bad_readings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Move readings that break a rule to quarantine; the hourly values that this corrects."""
+    store = TableStore(spark, store_dir or run_folder(spark, "repair-readings"), T.readings(spark, tables_dir))
+    return repair.repair_bad_readings(store, _rules(spark, tables_dir))
+
+
+REPAIR_BAD_READINGS_SQL = """
+WITH r AS (SELECT id, city, timezone('UTC', record_ts) AS ts, rainfall_mm,
+                  city IS NULL OR rainfall_mm IS NULL OR record_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+                    OR rainfall_mm < 0 OR rainfall_mm > 500 AS bad
+           FROM readings WHERE record_ts IS NOT NULL)
+SELECT city, date_trunc('hour', ts) AS hour_ts, (arg_min({'v': rainfall_mm}, (ts, id))).v AS old_mm,
+       (arg_min({'v': rainfall_mm}, (ts, id)) FILTER (WHERE NOT bad)).v AS new_mm,
+       count(*) FILTER (WHERE bad) AS removed
+FROM r GROUP BY 1, 2 HAVING arg_min(bad, (ts, id))
+"""
+
+
 def rule_violations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Range-rule violations per event day across the whole history."""
     return Q.rule_violations_by_day(T.readings(spark, tables_dir))

@@ -207,6 +207,39 @@ def duplicate_key_conflicts(good: DataFrame, stored: DataFrame) -> DataFrame:
     return out.where(F.col("distinct_values") >= 2)
 
 
+# Reasons that keep a record out of the table although its key and value can be read.
+UNSTORABLE = ("city_too_long", "overflow")
+
+
+def reconcile(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Landed files against stored readings, both ways: keys per station and day.
+
+    ``[city, day, same, altered, not_stored, no_file]``: keys stored with a value
+    that one of their files has, with a value that none has, landed but not
+    stored, and stored without a file.  Both sides are reduced to one row per key
+    and value and added up, so there is no join and repeated files don't count.
+    """
+    readable = F.col("reason").isNull() | F.col("reason").isin(*UNSTORABLE)
+    landed = parsed.where(readable).select(*KEY, to_amount("rainfall_mm").alias("v"), F.lit(True).alias("landed"))
+    known = stored.where("city IS NOT NULL AND record_ts IS NOT NULL")
+    both = landed.unionByName(known.select(*KEY, F.col("rainfall_mm").alias("v"), F.lit(False).alias("landed")))
+    per_value = both.groupBy(*KEY, "v").agg(F.max("landed").alias("landed"), F.min("landed").alias("only_landed"))
+    per_key = per_value.groupBy(*KEY).agg(
+        F.max("landed").alias("landed"),
+        (~F.min("only_landed")).alias("stored"),
+        F.max(F.col("landed") & ~F.col("only_landed") & F.col("v").isNotNull()).alias("same"),
+    )
+    counts = {
+        "same": F.col("same"),
+        "altered": F.col("landed") & F.col("stored") & ~F.col("same"),
+        "not_stored": ~F.col("stored"),
+        "no_file": ~F.col("landed"),
+    }
+    return per_key.groupBy("city", F.to_date("record_ts").alias("day")).agg(
+        *(F.count_if(kind).alias(name) for name, kind in counts.items())
+    )
+
+
 def raw_name_collisions(landed: DataFrame) -> DataFrame:
     """File names landed more than once with differing content.
 

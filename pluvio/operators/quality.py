@@ -95,18 +95,20 @@ def trailing_window(readings: DataFrame, as_of, hours: int = 24) -> DataFrame:
     return readings.where(F.col("record_ts") >= lo)
 
 
-def validate(scope: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One result row per rule over ``scope``, from a single aggregate pass.
+def rule_counts(scope: DataFrame, rules: list[Rule], *keys) -> DataFrame:
+    """Rows, and per rule breaking rows and the divisor, in one pass: ``[*keys, n, bad_<id>, div_<id>]``.
 
-    ``[rule_id, rule_type, column_name, element_count, unexpected_count,
-    unexpected_percent, success]``; the percentage is over non-null values
-    for range rules and over all rows for not-null rules, null when that is 0.
+    The counts add up: those of parts of a scope sum to those of the scope.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for r in rules:
         aggs.append(F.count_if(r.breaks()).alias(f"bad_{r.rule_id}"))
         aggs.append(r.divisor().alias(f"div_{r.rule_id}"))
-    counts = scope.agg(*aggs)
+    return scope.groupBy(*keys).agg(*aggs)
+
+
+def rule_results(counts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One result row per rule from the counts of a scope (see :func:`validate`)."""
     rows = [
         F.struct(
             F.lit(r.rule_id).cast("int").alias("rule_id"),
@@ -125,6 +127,16 @@ def validate(scope: DataFrame, rules: list[Rule]) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def validate(scope: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One result row per rule over ``scope``, from a single aggregate pass.
+
+    ``[rule_id, rule_type, column_name, element_count, unexpected_count,
+    unexpected_percent, success]``; the percentage is over non-null values
+    for range rules and over all rows for not-null rules, null when that is 0.
+    """
+    return rule_results(rule_counts(scope, rules), rules)
+
+
 def column_check(readings: DataFrame, rules: list[Rule]) -> DataFrame:
     """Whole-table checks keyed by column: ``[column_name, element_count, ...]``."""
     return validate(readings, rules).select(
@@ -169,14 +181,16 @@ def stamp_results(results: DataFrame, as_of) -> DataFrame:
     )
 
 
+def failed_rules(rules: list[Rule]) -> Column:
+    """Ids of the rules that a row breaks, ascending."""
+    ids = [F.when(r.breaks(), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id)]
+    return F.filter(F.array(*ids), lambda x: x.isNotNull()).cast("array<int>")
+
+
 def quarantine_failed_readings(readings: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every reading breaking at least one rule, with the broken rule ids ascending."""
-    ids = F.filter(
-        F.array(*[F.when(r.breaks(), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id)]),
-        lambda x: x.isNotNull(),
-    )
     return readings.select(
-        "id", "city", "record_ts", "rainfall_mm", ids.cast("array<int>").alias("failed_rules")
+        "id", "city", "record_ts", "rainfall_mm", failed_rules(rules).alias("failed_rules")
     ).where(F.size("failed_rules") > 0)
 
 

@@ -228,8 +228,35 @@ def cycle_results(sweep: DataFrame, rules: list[Rule], delay: int = 10) -> DataF
     )
 
 
+def landing_batch(ts, minutes: int = 10, run_after: int | None = None) -> Column:
+    """The time that names the batch a landed file belongs to: the start of its slot.
+
+    With a run ``run_after`` minutes into each slot, files that land after it
+    form a batch of their own, named after the time of that run.
+    """
+    slot = cycle_start(ts, minutes)
+    if run_after is None:
+        return slot
+    run = slot + F.expr(f"INTERVAL {run_after} MINUTES")
+    return F.when(F.col(ts) >= run, run).otherwise(slot)
+
+
+def run_time(batch_ts, minutes: int = 10, run_after: int | None = None) -> Column:
+    """When a batch named by :func:`landing_batch` is loaded; by default at the end of its slot."""
+    slot = cycle_start(batch_ts, minutes)
+    after = minutes if run_after is None else run_after
+    own = slot + F.expr(f"INTERVAL {after} MINUTES")
+    return F.when(F.col(batch_ts) == slot, own).otherwise(own + F.expr(f"INTERVAL {minutes} MINUTES"))
+
+
 def _load(
-    store: TableStore, landed: DataFrame, batch: str, stage: str, minutes: int, max_cycles: int | None
+    store: TableStore,
+    landed: DataFrame,
+    batch: str,
+    stage: str,
+    minutes: int,
+    max_cycles: int | None,
+    run_after: int | None,
 ) -> bool:
     """Stage the pending cycles and commit their readings; false when none is pending.
 
@@ -237,7 +264,7 @@ def _load(
     """
     spark = store.spark
     rows = I.parse_landed(pending_files(landed, store, minutes, max_cycles))
-    rows = rows.withColumn("cycle_ts", cycle_start("modified_ts", minutes))
+    rows = rows.withColumn("cycle_ts", landing_batch("modified_ts", minutes, run_after))
     rows.drop("body").write.mode("overwrite").parquet(f"{stage}/rows")
     rows = spark.read.parquet(f"{stage}/rows")
     if rows.isEmpty():
@@ -253,8 +280,8 @@ def _load(
     inserted.write.mode("overwrite").parquet(f"{stage}/inserted")
     inserted = spark.read.parquet(f"{stage}/inserted")
 
-    # Ids ascend in load order; each row's load time is the end of its cycle.
-    load_ts = F.col("cycle_ts") + F.expr(f"INTERVAL {minutes} MINUTES")
+    # Ids ascend in load order; each row's load time is that of its cycle's run.
+    load_ts = run_time("cycle_ts", minutes, run_after)
     last_id = store.last_id(exclude_batch=batch)
     ordered = inserted.orderBy("cycle_ts", "modified_ts", "raw_name", "city", "record_ts")
     stamped = ordered.select(
@@ -276,20 +303,27 @@ def run_cycles(
     hours: int = 24,
     max_cycles: int | None = None,
     validate: bool = True,
+    run_after: int | None = None,
 ) -> CycleRun:
     """Process the pending landing cycles (all of them, or the next ``max_cycles``).
 
     With ``validate=False`` only the loads run (the cycles still commit in
     order with the all-or-nothing rule); no rule results or hourly versions
     are written.  The batch of a stopped run counts as one chunk.
+
+    By default a cycle runs when its slot has ended.  With ``run_after``, it runs
+    that many minutes into the slot; files that land later wait for the next run,
+    which loads them first, as a cycle of their own (:func:`landing_batch`).
     """
+    if validate and run_after is not None:
+        raise ValueError("cycles that run inside their slot are only loaded: pass validate=False")
     spark: SparkSession = store.spark
     store.ensure_tables()
     batch = next_batch(store)
     stage = f"{store.root}/staging/{batch}"
     # Readings that are visible stay as they are: only the later steps are open.
     resumed = store.is_committed(batch)
-    if not resumed and not _load(store, landed, batch, stage, minutes, max_cycles):
+    if not resumed and not _load(store, landed, batch, stage, minutes, max_cycles, run_after):
         return CycleRun(spark.createDataFrame([], CYCLES_LOG_SCHEMA), None)
     rows, outcomes, inserted = (spark.read.parquet(f"{stage}/{t}") for t in ("rows", "outcomes", "inserted"))
     first = rows.agg(F.min("cycle_ts")).first()[0]
@@ -341,7 +375,7 @@ def run_cycles(
     summary.coalesce(1).write.mode("append").parquet(store.path("cycles_log"))
     store.merge_batches()
     if resumed and not max_cycles:
-        rest = run_cycles(store, landed, rules, minutes, hours, validate=validate)
+        rest = run_cycles(store, landed, rules, minutes, hours, validate=validate, run_after=run_after)
         return CycleRun(summary.unionByName(rest.cycles), rest.published_version or version)
     return CycleRun(summary, version)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pluvio.operators import hourly as H
 from pluvio.operators import quality as Q
 from pluvio.plans.store import TableStore
+from pluvio.plans.summaries import validate_recent
 
 
 @dataclass
@@ -37,7 +38,7 @@ def store_run(store: TableStore, results: DataFrame, as_of) -> DataFrame:
 def validate_and_store(store: TableStore, rules: list[Q.Rule], as_of) -> tuple[str, int, int, bool]:
     """Run the suite on the store's last day of readings and keep the per-rule results."""
     store.ensure_tables()
-    results = Q.validate(Q.trailing_window(store.readings(), as_of), rules)
+    results = validate_recent(store, rules, as_of)
     summary = store_run(store, results, as_of).first()
     return summary["run_name"], summary["evaluated"], summary["rules_failed"], summary["success"]
 

@@ -14,6 +14,7 @@ Layout under one root folder (on storage every executor can reach):
   loaded later can be merged into it without those loaded before.
 - ``validation_results/batch=<id>/``: every validation run's per-rule results.
 - ``quarantine``: landed records or readings that broke a rule, with reasons.
+- ``summaries/<name>/``: small totals of each batch (:mod:`pluvio.plans.summaries`).
 
 The readings a store serves are the base table it was opened on plus its
 committed batches, without those that a later batch replaces.
@@ -36,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions import partition_of, utc_day
+from pluvio.operators.hourly import hourly_winners
 from pluvio.plans.versions import LOG_SCHEMA as VERSIONS_SCHEMA
 from pluvio.plans.versions import VersionedTable, read_or_empty
 from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA, balanced
@@ -114,8 +116,12 @@ class TableStore:
 
     def _read_batches(self, batches: list[str], spans: list[tuple] | None = None) -> DataFrame:
         """Rows of the named batches; no other folder is listed."""
+        return self.batch_readings(batches, spans).select(*READINGS_COLUMNS)
+
+    def batch_readings(self, batches: list[str], spans: list[tuple] | None = None) -> DataFrame:
+        """Rows of the named batches, each with its ``batch``."""
         if not batches:
-            return self.spark.createDataFrame([], READINGS_SCHEMA)
+            return self.spark.createDataFrame([], READINGS_SCHEMA + ", batch STRING")
         root = self.path("readings")
         reader = self.spark.read.schema(READINGS_SCHEMA + ", batch STRING, part DATE").option("basePath", root)
         rows = reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
@@ -125,7 +131,7 @@ class TableStore:
                 for lo, hi in spans
             ]
             rows = rows.where(reduce(Column.__or__, months, F.lit(False))).where(_within(spans))
-        return rows.select(*READINGS_COLUMNS)
+        return rows.select(*READINGS_COLUMNS, "batch")
 
     def current_batches(self, exclude_batch: str | None = None) -> list[str]:
         """Batches with rows that no later one replaces.  The log has a short row for each load."""
@@ -136,9 +142,17 @@ class TableStore:
         return [row["batch"] for row in log if row["rows"] and row["batch"] not in replaced]
 
     def snapshot(self) -> tuple[DataFrame, list[str]]:
-        """The readings table as it stands, and the names of the batches that it consists of."""
+        """The readings table as it stands, and the names of the batches that it consists of.
+
+        ``BASE`` among them stands for the base table.
+        """
         log = self.committed_batches().collect()
-        return self._readings(log), [BASE, *self._in_use(log)]
+        return self._readings(log), self.table_batches(log)
+
+    def table_batches(self, log: list | None = None) -> list[str]:
+        """Names of the batches that the readings table consists of (see :meth:`snapshot`)."""
+        log = self.committed_batches().collect() if log is None else log
+        return [BASE] * self._uses_base(log) + self._in_use(log)
 
     def readings(self, exclude_batch: str | None = None, spans: list[tuple] | None = None) -> DataFrame:
         """The readings table: base rows plus committed batches (optionally some time spans)."""
@@ -148,13 +162,16 @@ class TableStore:
         self, log: list, exclude_batch: str | None = None, spans: list[tuple] | None = None
     ) -> DataFrame:
         appended = self._read_batches(self._in_use(log, exclude_batch), spans)
-        if self.base is None or any(BASE in (row["replaces"] or ()) for row in log):
+        if not self._uses_base(log):
             return appended
         base = self.base.select(*READINGS_COLUMNS)
         if spans is not None:
             base = base.where(_within(spans))
         return base.unionByName(appended)
 
+    def _uses_base(self, log: list) -> bool:
+        return self.base is not None and not any(BASE in (row["replaces"] or ()) for row in log)
+
     def is_committed(self, batch: str) -> bool:
         return not self.committed_batches().where(F.col("batch") == batch).isEmpty()
 
@@ -291,6 +308,19 @@ class TableStore:
         )
         return self._hourly.publish(merged, kept, held)
 
+    def replace_hourly_parts(self, readings: DataFrame, parts: list[dt.date], batches: list[str]) -> int:
+        """Publish the hourly table with some partitions computed anew from ``readings``.
+
+        The partitions of readings that wait for a publish are added, so none of
+        ``batches``, which the readings come from, waits any longer.
+        """
+        waiting = self._unpublished()
+        pending = self._read_batches(waiting).select(partition_of("record_ts", self.grain).alias("part")).distinct()
+        parts = sorted({*parts, *(row["part"] for row in pending.where("part IS NOT NULL").collect())})
+        rows = self._hours(hourly_winners(readings.where(partition_of("record_ts", self.grain).isin(parts))))
+        kept = {part: version for part, version in self._hourly.folders().items() if part not in parts}
+        return self._hourly.publish(rows, kept, [batch for batch in waiting if batch not in batches])
+
     def replace_hourly_days(self, rows: DataFrame, days: DataFrame) -> int:
         """Publish the hourly table with the given days replaced and all others kept.
 

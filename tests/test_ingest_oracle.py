@@ -18,6 +18,8 @@ CASES = [
     (J.load_raw_zone, J.LOAD_RAW_ZONE_SQL),
     (J.append_readings, J.APPEND_READINGS_SQL),
     (J.rebuild_readings_from_zone, J.REBUILD_READINGS_FROM_ZONE_SQL),
+    (J.landing_stragglers, J.LANDING_STRAGGLERS_SQL),
+    (J.reconcile_raw_zone, J.RECONCILE_RAW_ZONE_SQL),
     (J.merge_legacy_history, J.MERGE_LEGACY_HISTORY_SQL),
 ]
 

@@ -22,6 +22,7 @@ CASES = [
     (partial(Q.validate_readings, as_of=AS_OF), Q.VALIDATE_READINGS_SQL),
     (Q.quality_gate, Q.QUALITY_GATE_SQL),
     (Q.quarantine_failed_readings, Q.QUARANTINE_FAILED_READINGS_SQL),
+    (Q.repair_bad_readings, Q.REPAIR_BAD_READINGS_SQL),
     (Q.rule_violations_by_day, Q.RULE_VIOLATIONS_BY_DAY_SQL),
     (partial(Q.validate_recent_readings, as_of=AS_OF), Q.VALIDATE_RECENT_READINGS_SQL),
     (partial(Q.publish_hourly, as_of=AS_OF), Q.PUBLISH_HOURLY_SQL),
