@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import stations as S
 from pluvio.operators.quality import load_rules
-from pluvio.plans.polling import load_answers
+from pluvio.plans.polling import load_answers, polls_log, run_due_polls
 from pluvio.plans.store import TableStore
 from pluvio.session import run_folder
 from pluvio.sources import raw_zone as Z
@@ -118,6 +119,29 @@ def poll_weather_into_readings(spark: SparkSession, tables_dir: str, store_dir:
     return load_answers(store, answers, load_rules(T.rule_suite(spark, tables_dir)))
 
 
+def recurring_polls(
+    spark: SparkSession,
+    tables_dir: str,
+    ask_again: Callable[[DataFrame], DataFrame],
+    store_dir: str | None = None,
+    retry_after_s: float = 60.0,
+) -> DataFrame:
+    """Load recorded answers day by day, each UTC midnight those of all polls since the last job.
+
+    The tables last between jobs, and between runs with the same ``store_dir``; a
+    run repeated on them adds nothing.  ``ask_again`` asks the weather service
+    once more for the answers of failed polls.  Returns the log of polls.
+    """
+    store = TableStore(spark, store_dir or run_folder(spark, "recurring-polls"), T.readings(spark, tables_dir))
+    answers, rules = T.api_responses(spark, tables_dir), load_rules(T.rule_suite(spark, tables_dir))
+    new = answers.join(polls_log(store), "poll_ts", "left_anti")
+    days = new.select(F.to_date("poll_ts").alias("day")).distinct().where("day IS NOT NULL").orderBy("day").collect()
+    for row in days:
+        midnight = dt.datetime.combine(row["day"], dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+        run_due_polls(store, answers, rules, midnight, ask_again, retry_after_s)
+    return polls_log(store)
+
+
 def poll_weather(
     spark: SparkSession,
     tables_dir: str,
