@@ -17,6 +17,8 @@ READINGS = "readings"
 LANDED_RECORDS = "landed_records"
 API_RESPONSES = "api_responses"
 RULE_SUITE = "rule_suite"
+NETWORK_STATIONS = "network_stations"
+NETWORK_READINGS = "network_readings"
 
 # Declared schemas: nothing is inferred from the data.
 READINGS_SCHEMA = (
@@ -65,6 +67,14 @@ def rule_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, RULE_SUITE)
 
 
+def network_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, NETWORK_STATIONS)
+
+
+def network_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, NETWORK_READINGS)
+
+
 def balanced(rows: DataFrame) -> DataFrame:
     """Bring the rows of a ``part`` together for writing, in tasks of about equal size.
 
