@@ -1,11 +1,12 @@
 """Dashboard and reporting jobs over the stored readings.
 
 Each job takes ``(spark, tables_dir)`` plus optional parameters and returns a
-lazy DataFrame.  The default reporting period is December 2026, the last
-month of the readings history; the default profile day is 30 December 2026.
+lazy DataFrame.  Reports cover the last 30 days unless told otherwise, profiles
+of a single day today (UTC).
 
 Beside each job is a DuckDB statement computing the same answer over the
-tables registered as views under their names; the tests compare the two.
+tables registered as views under their names, for December 2026 or the 30th of
+that month; the tests compare the two.
 """
 
 from __future__ import annotations
@@ -20,10 +21,6 @@ from pluvio.plans.report import daily_rainfall_report as _daily_rainfall_report
 from pluvio.session import run_folder
 from pluvio.sources import tables as T
 
-REPORT_START = "2026-12-01"
-REPORT_END = "2026-12-31"
-PROFILE_DAY = "2026-12-30"
-
 # DuckDB: one trusted value per station and UTC clock hour (earliest reading).
 HOURLY_FIRST_READING_SQL = """
 SELECT city,
@@ -57,9 +54,10 @@ GROUP BY 1, 2 ORDER BY city, day
 
 
 def daily_totals(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Rain per station and UTC day over a closed date range, ordered by city, day."""
+    start, end = H.report_range(start, end)
     hourly = H.hourly_for_range(T.readings(spark, tables_dir), start, end)
     return D.daily_totals(hourly).orderBy("city", "day")
 
@@ -76,9 +74,10 @@ LEFT JOIN daily ON daily.city = c.city AND daily.day = d.day
 
 
 def fill_missing_days(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Gap-filled daily series: every station with readings x every day in range."""
+    start, end = H.report_range(start, end)
     readings = T.readings(spark, tables_dir)
     daily = D.daily_sums(H.hourly_for_range(readings, start, end)).select("city", "day", "total_mm")
     return D.fill_missing_days(daily, D.station_keys(readings), start, end)
@@ -94,9 +93,10 @@ FROM (SELECT DISTINCT city FROM readings) c LEFT JOIN sums USING (city)
 
 
 def period_total(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Total rain per station over the range, with two-decimal display text."""
+    start, end = H.report_range(start, end)
     readings = T.readings(spark, tables_dir)
     return D.period_total(H.hourly_for_range(readings, start, end), D.station_keys(readings))
 
@@ -112,9 +112,10 @@ FROM (SELECT DISTINCT city FROM readings) c LEFT JOIN counts USING (city)
 
 
 def dry_wet_days(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Observed dry and wet days per station over the range."""
+    start, end = H.report_range(start, end)
     readings = T.readings(spark, tables_dir)
     daily = D.daily_sums(H.hourly_for_range(readings, start, end))
     return D.dry_wet_days(daily, D.station_keys(readings))
@@ -131,7 +132,7 @@ SELECT city, 'Dry days' AS type, CAST(dry AS BIGINT) AS count FROM counts WHERE
 
 
 def dry_wet_breakdown(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Dry/wet day counts as two rows per station, for charting."""
     return D.dry_wet_breakdown(dry_wet_days(spark, tables_dir, start, end))
@@ -148,8 +149,9 @@ GROUP BY 1
 """
 
 
-def series_peak(spark: SparkSession, tables_dir: str, day=PROFILE_DAY) -> DataFrame:
+def series_peak(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Peak hourly value per station on one UTC day and the chart ceiling."""
+    day = day or H.report_range()[1]
     return D.series_peak(H.hourly_for_day(T.readings(spark, tables_dir), day))
 
 
@@ -163,9 +165,10 @@ FROM totals ORDER BY rank LIMIT 10
 
 
 def station_rain_ranking(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, top: int = 10
+    spark: SparkSession, tables_dir: str, start=None, end=None, top: int = 10
 ) -> DataFrame:
     """The ``top`` wettest stations over the range."""
+    start, end = H.report_range(start, end)
     return D.station_rain_ranking(H.hourly_for_range(T.readings(spark, tables_dir), start, end), top)
 
 
@@ -202,9 +205,10 @@ FROM lab WHERE cur OR prior GROUP BY 1
 
 
 def year_over_year_totals(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Rain over the range beside the same dates one year earlier."""
+    start, end = H.report_range(start, end)
     return D.year_over_year_totals(T.readings(spark, tables_dir), start, end)
 
 
@@ -287,12 +291,13 @@ ORDER BY city, hour_ts
 """
 
 
-def hourly_day_profile(spark: SparkSession, tables_dir: str, day=PROFILE_DAY) -> DataFrame:
+def hourly_day_profile(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """One UTC day's hourly values per station, labelled with the hour they cover.
 
     A value covers the hour ending at ``hour_ts``: the 00:00 value is
     labelled 23 -> 0 and still belongs to the day it starts.
     """
+    day = day or H.report_range()[1]
     hourly = H.hourly_for_day(T.readings(spark, tables_dir), day)
     return hourly.select(
         "city",
@@ -318,9 +323,10 @@ def live_rain_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rainfall_report(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END, csv_dir=None
+    spark: SparkSession, tables_dir: str, start=None, end=None, csv_dir=None
 ) -> DataFrame:
     """Per station: days, period total, peak day and chart ceiling; exports CSVs."""
+    start, end = H.report_range(start, end)
     return _daily_rainfall_report(spark, T.readings(spark, tables_dir), start, end, csv_dir)
 
 
@@ -340,9 +346,10 @@ FROM filled GROUP BY 1
 
 
 def daily_rainfall_report_csv(
-    spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END
+    spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     """Export one CSV file per station; its lines as read back: ``[city, line, text]``."""
+    start, end = H.report_range(start, end)
     folder = f"{run_folder(spark, 'daily-csv')}/csv"
     _daily_rainfall_report(spark, T.readings(spark, tables_dir), start, end, folder)
     files = spark.read.schema("value STRING, city STRING").text(folder, wholetext=True)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import stations as S
 from pluvio.sources import tables as T
 
-STALE_AS_OF = "2026-12-31 00:00:00"
-
 
 def station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations to poll this cycle: active stations as display name and country."""
@@ -84,8 +84,9 @@ FROM l LEFT JOIN stations s ON s.name = l.legacy_key
 """
 
 
-def stale_stations(spark: SparkSession, tables_dir: str, as_of=STALE_AS_OF) -> DataFrame:
-    """Active stations silent for the last hour before ``as_of``, or never heard from."""
+def stale_stations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Active stations silent for the last hour before ``as_of`` (default: now), or never heard from."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return S.stale_stations(T.stations(spark, tables_dir), T.readings(spark, tables_dir), as_of)
 
 

@@ -1,6 +1,8 @@
 """Validation, gating and publication jobs.
 
-A run time ``as_of`` is UTC and defaults to now.
+A run time ``as_of`` is UTC and defaults to now; what was loaded "since" a time
+is by default what was loaded in the day before now.  The statements beside the
+jobs are for runs at the end of December 2026.
 """
 
 from __future__ import annotations
@@ -20,11 +22,6 @@ from pluvio.plans.store import TableStore
 from pluvio.session import run_folder
 from pluvio.sources import tables as T
 
-SINCE = "2026-12-30 00:00:00"
-LAST_PUBLISH = "2026-12-29 12:00:00"
-GATE_FIRST_RUN = "2026-12-01 00:00:00"
-GATE_LAST_RUN = "2026-12-31 00:00:00"
-
 
 def _rules(spark: SparkSession, tables_dir: str) -> list[Q.Rule]:
     return Q.load_rules(T.rule_suite(spark, tables_dir))
@@ -34,6 +31,11 @@ def _run_time(as_of) -> str | dt.datetime:
     return as_of or dt.datetime.now(dt.timezone.utc)
 
 
+def _days_before(as_of, days: int) -> dt.datetime:
+    run = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    return (run if run.tzinfo else run.replace(tzinfo=dt.timezone.utc)) - dt.timedelta(days=days)
+
+
 def trailing_window(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Readings a validation run at ``as_of`` checks (last 24 h, no upper bound)."""
     return Q.trailing_window(T.readings(spark, tables_dir), _run_time(as_of))
@@ -120,9 +122,14 @@ FROM c
 
 
 def quality_gate(
-    spark: SparkSession, tables_dir: str, first_run=GATE_FIRST_RUN, last_run=GATE_LAST_RUN
+    spark: SparkSession, tables_dir: str, first_run=None, last_run=None
 ) -> DataFrame:
-    """Gate decision for every hourly run time of the month."""
+    """Gate decision for every hourly run time from ``first_run`` to ``last_run``.
+
+    By default these are the runs of the last 30 days, at full hours.
+    """
+    last_run = last_run or _run_time(None).replace(minute=0, second=0, microsecond=0)
+    first_run = first_run or _days_before(last_run, 30)
     return Q.quality_gate(
         spark, T.readings(spark, tables_dir), _rules(spark, tables_dir), first_run, last_run
     )
@@ -259,11 +266,12 @@ def refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.hourly()
 
 
-def refresh_hourly_by_day(spark: SparkSession, tables_dir: str, since=SINCE) -> DataFrame:
+def refresh_hourly_by_day(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
     """Publish the hourly table as of ``since``, then refresh the days loaded into since then.
 
     Returns the rows of the refreshed days, as readers of the table see them.
     """
+    since = since or _days_before(_run_time(None), 1)
     readings = T.readings(spark, tables_dir)
     store = TableStore(spark, run_folder(spark, "refresh-by-day"), readings)
     store.publish_hourly(H.hourly_first_reading(readings.where(F.col("ingestion_ts") < instant(since))))
@@ -285,9 +293,9 @@ GROUP BY 1, 2
 """
 
 
-def hourly_revisions(spark: SparkSession, tables_dir: str, since=SINCE) -> DataFrame:
+def hourly_revisions(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
     """Hours whose trusted value changed because of readings loaded since ``since``."""
-    return H.hourly_revisions(T.readings(spark, tables_dir), since)
+    return H.hourly_revisions(T.readings(spark, tables_dir), since or _days_before(_run_time(None), 1))
 
 
 HOURLY_REVISIONS_SQL = """
@@ -303,8 +311,9 @@ WHERE b.old_mm IS NULL OR b.old_mm <> a.new_mm
 """
 
 
-def pending_refresh_days(spark: SparkSession, tables_dir: str, last_publish=LAST_PUBLISH) -> DataFrame:
+def pending_refresh_days(spark: SparkSession, tables_dir: str, last_publish=None) -> DataFrame:
     """Days needing republication because readings were loaded into them since the last publish."""
+    last_publish = last_publish or _days_before(_run_time(None), 1)
     return H.pending_refresh_days(T.readings(spark, tables_dir), last_publish)
 
 

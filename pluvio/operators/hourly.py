@@ -181,6 +181,12 @@ def default_range(as_of=None, days: int = 30) -> tuple:
     return end - dt.timedelta(days=days), end
 
 
+def report_range(start=None, end=None) -> tuple:
+    """The given dates; a missing end is today (UTC), a missing start lies 30 days before the end."""
+    earliest, latest = default_range(str(end) if end else None)
+    return start or earliest, end or latest
+
+
 def filter_date_range(hourly: DataFrame, start=None, end=None, as_of=None, ts_col: str = "hour_ts") -> DataFrame:
     """Keep ``start`` 00:00 up to, not including, ``end`` + 1 day (both dates included).
 

@@ -21,7 +21,7 @@ def plan(df) -> str:
 
 
 def test_date_range_reaches_the_scan(spark, small_dir):
-    text = plan(analytics.daily_totals(spark, small_dir))
+    text = plan(analytics.daily_totals(spark, small_dir, "2026-12-01", "2026-12-31"))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(record_ts,2026-12-01 00:00:00" in p for p in pushed)
     assert any("LessThan(record_ts,2027-01-01 00:00:00" in p for p in pushed)
