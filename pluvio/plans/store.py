@@ -40,6 +40,7 @@ from pluvio.functions import partition_of, utc_day
 from pluvio.operators.hourly import hourly_winners
 from pluvio.plans.versions import LOG_SCHEMA as VERSIONS_SCHEMA
 from pluvio.plans.versions import VersionedTable, read_or_empty
+from pluvio.sources.layout import by_station_and_time
 from pluvio.sources.tables import HOURLY_SCHEMA, READINGS_SCHEMA, balanced
 
 READINGS_COLUMNS = ["id", "city", "record_ts", "rainfall_mm", "ingestion_ts"]
@@ -190,15 +191,11 @@ class TableStore:
 
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         """Write one batch folder whole (replacing an unrecorded earlier attempt)."""
-        (
-            balanced(
-                rows.select(*READINGS_COLUMNS).withColumn("part", partition_of("record_ts", self.grain))
-            )
-            .sortWithinPartitions("part", "city", "record_ts")
-            .write.mode("overwrite")
-            .partitionBy("part")
-            .parquet(f"{self.path('readings')}/batch={batch}")
-        )
+        rows = rows.select(*READINGS_COLUMNS).withColumn("part", partition_of("record_ts", self.grain))
+        self._write_parts(batch, balanced(rows).sortWithinPartitions("part", "city", "record_ts"))
+
+    def _write_parts(self, batch: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.path('readings')}/batch={batch}")
 
     def commit_batch(
         self,
@@ -227,7 +224,8 @@ class TableStore:
         A merged batch counts among larger ones, so a reading is written again
         only a few times (the logarithm of the number of loads), and after any
         number of loads few batches are in use.  The merged ones stay where
-        they are, for readers that have opened them.
+        they are, for readers that have opened them.  A merged batch is laid out
+        so that one station's or one day's readings lie in few of its pages.
 
         The latest batch of each kind of load (its name up to the last hyphen)
         is left alone: a load that stopped after its commit may still need it.
@@ -244,7 +242,7 @@ class TableStore:
             if not full:
                 return
             merged = f"merged-{uuid.uuid4().hex[:12]}"
-            self.write_batch(merged, self._read_batches(tiers[full[0]]))
+            self._write_parts(merged, by_station_and_time(self._read_batches(tiers[full[0]]), self.grain))
             self.commit_batch(merged, replaces=tiers[full[0]])
 
     def batch_rows(self, batch: str) -> DataFrame:
