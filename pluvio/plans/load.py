@@ -39,14 +39,18 @@ def event_spans(rows: DataFrame, grain: str) -> list[tuple]:
 
 
 def stored_in_span(store: TableStore, rows: DataFrame, exclude_batch: str | None = None) -> DataFrame:
-    """Stored readings within the event-time spans of ``rows`` (for key lookups).
+    """Stored readings with a key of ``rows``, looked for within their event-time spans.
 
     Only stored keys inside the incoming spans can collide with it, so the
-    stored side of the anti join is cut to them: ranges on ``record_ts`` that
-    the Parquet scan uses to skip row groups, plus the same bounds on the
-    store's partition column, which skip whole folders.
+    stored side is cut to them: ranges on ``record_ts`` that the Parquet scan
+    uses to skip row groups, plus the same bounds on the store's partition
+    column, which skip whole folders.  The stored readings, usually far more
+    than the incoming ones, are then looked up in a hash table of the incoming
+    keys, so they needn't be sorted.  ``rows`` should be a stored table, as it
+    is read twice.
     """
-    return store.readings(exclude_batch, spans=event_spans(rows, store.grain))
+    stored = store.readings(exclude_batch, spans=event_spans(rows, store.grain))
+    return stored.join(rows.select(*I.KEY).distinct().hint("shuffle_hash"), I.KEY, "left_semi")
 
 
 @dataclass

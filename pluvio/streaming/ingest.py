@@ -29,7 +29,7 @@ from pluvio.operators import quality as Q
 from pluvio.plans.load import stored_in_span
 from pluvio.plans.publish import publish_loaded
 from pluvio.plans.store import TableStore, read_or_empty
-from pluvio.sources.tables import API_RESPONSES_SCHEMA, LANDED_SCHEMA
+from pluvio.sources.tables import API_RESPONSES_SCHEMA, LANDED_SCHEMA, dealt_out
 from pluvio.sources import weather_api as W
 
 GATE_LOG_SCHEMA = "batch STRING, as_of TIMESTAMP, success BOOLEAN, rules_failed INT"
@@ -64,7 +64,8 @@ class LandingLoader:
         if not self.gate_log().where(F.col("batch") == name).isEmpty():
             return  # a repeat of a micro-batch that is done
         stage = f"{self.store.root}/staging/{name}"
-        I.parse_landed(batch).write.mode("overwrite").parquet(f"{stage}/parsed")
+        # A micro-batch doesn't tell how few files it comes from.
+        I.parse_landed(dealt_out(batch)).write.mode("overwrite").parquet(f"{stage}/parsed")
         parsed = spark.read.parquet(f"{stage}/parsed")
         as_of = parsed.agg(F.max("modified_ts")).first()[0]
         if as_of is None:

@@ -41,3 +41,17 @@ def test_spread_only_splits_coarse_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many) is many
+
+
+def test_spread_deals_out_a_file_that_one_task_would_read(spark, tmp_path):
+    """A file with a single row group has many splits, all but one of them empty."""
+    spark.range(100_000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        one = spark.read.parquet(str(tmp_path / "one"))
+        assert one.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        tasks = spread(one).groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks >= spark.sparkContext.defaultParallelism

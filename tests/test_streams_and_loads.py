@@ -11,7 +11,7 @@ from pluvio.jobs import streams as S
 from pluvio.operators import hourly as H
 from pluvio.operators import ingest as I
 from pluvio.operators import quality as Q
-from pluvio.plans.load import load_raw_zone
+from pluvio.plans.load import load_raw_zone, stored_in_span
 from pluvio.plans.store import TableStore
 from pluvio.sources import tables as T
 from pluvio.streaming import ingest as SI
@@ -94,6 +94,27 @@ def test_landing_stream_equals_batch_load_and_survives_restart(spark, small_dir,
     assert set(before) <= set(hourly)
 
 
+def test_micro_batch_of_one_file_is_parsed_by_all_cores(spark, small_dir, tmp_path):
+    source = str(tmp_path / "landed")
+    T.landed_records(spark, small_dir).coalesce(1).write.parquet(source)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # many splits, of which one has the row group
+    try:
+        store = S.ingest_landing_stream(spark, source, T.readings(spark, small_dir), None, str(tmp_path / "stream"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    parsed = spark.read.parquet(f"{store.root}/staging/{SI.batch_name('stream', 0)}/parsed")
+    assert len(parsed.inputFiles()) >= spark.sparkContext.defaultParallelism
+
+
+def test_stored_readings_are_looked_up_by_key(spark, small_dir, tmp_path):
+    base = T.readings(spark, small_dir)
+    store = TableStore(spark, str(tmp_path / "store"), base)
+    some = base.where("id % 50 = 0").select("city", "record_ts")
+    sent_twice = some.union(some).union(some.withColumn("city", F.lit("Nowhere,XX")))
+    assert rows(stored_in_span(store, sent_twice), ["id"]) == rows(base.where("id % 50 = 0"), ["id"])
+
+
 def test_readings_streams_equal_batch(spark, small_dir, tmp_path):
     readings = T.readings(spark, small_dir)
     source = split_by_time(readings, "id", 5, str(tmp_path / "readings"))
